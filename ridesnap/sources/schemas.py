@@ -81,3 +81,17 @@ LEGACY_TRIP_SCHEMA = (
 def schema_of(name: str) -> StructType:
     """The declared schema of a landed table as a StructType."""
     return StructType.fromDDL(SCHEMAS[name])
+
+
+def column_names(name: str) -> list[str]:
+    """Top-level column names of a declared schema, without a Spark session."""
+    names, depth, start, ddl = [], 0, 0, SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0])
+            start = i + 1
+    return names
