@@ -24,7 +24,7 @@ def parse_json(body: Column | str) -> Column:
 
 def is_json_object(body: Column | str, parsed: Column) -> Column:
     """True when ``body`` is valid JSON whose top level is an object."""
-    return F.coalesce(parsed.isNotNull() & F.ltrim(_col(body)).startswith("{"), F.lit(False))
+    return F.coalesce(parsed.isNotNull() & _col(body).rlike(r"^\s*\{"), F.lit(False))
 
 
 def get_path(parsed: Column, path: str, type_ddl: str) -> Column:
