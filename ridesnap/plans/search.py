@@ -554,3 +554,38 @@ SELECT scrape_date, request_id, page_no, try_no, origin_dept, dest_dept, fetched
        CAST(length(body) AS INT) AS body_length
 FROM search_pages
 """
+
+
+# ----------------------------------------------------------- legacy payload
+
+LEGACY_COLUMNS = ["url", "from_lat", "from_lon", "to_lat", "to_lon", "car_comfort", "car_maker",
+                  "dep_date", "distance", "duration", "price", "seats"]
+
+
+def legacy_trip_rows(trips: DataFrame, column: str = "trip") -> DataFrame:
+    """Flatten trips in the older search payload shape into twelve columns.
+
+    ``column`` holds one trip as JSON text in the older shape (``links``,
+    ``departure_place``, ``arrival_place``, optional ``car``, ``distance``,
+    ``duration``, ``price_with_commission``, ``seats``).  A trip without a
+    car gives NULL car fields, so ``car_comfort`` stays numeric.  Other
+    columns of ``trips`` are kept in front.
+    """
+    from ridesnap.sources.schemas import LEGACY_TRIP_SCHEMA
+
+    t = F.from_json(F.col(column), LEGACY_TRIP_SCHEMA)
+    keep = [c for c in trips.columns if c != column]
+    return trips.withColumn("_t", t).select(
+        *keep,
+        F.col("_t.links._front").alias("url"),
+        F.col("_t.departure_place.latitude").alias("from_lat"),
+        F.col("_t.departure_place.longitude").alias("from_lon"),
+        F.col("_t.arrival_place.latitude").alias("to_lat"),
+        F.col("_t.arrival_place.longitude").alias("to_lon"),
+        F.col("_t.car.comfort_nb_star").alias("car_comfort"),
+        F.col("_t.car.make").alias("car_maker"),
+        F.col("_t.departure_date").alias("dep_date"),
+        F.col("_t.distance.value").alias("distance"),
+        F.col("_t.duration.value").alias("duration"),
+        F.col("_t.price_with_commission.value").alias("price"),
+        F.col("_t.seats").alias("seats"))
