@@ -7,8 +7,10 @@ row (HTTP statuses, exception name, raw ride body) and each ratings page a
 retried, and reduce the settled attempts to one wide row per ride.
 
 Copies of a landed row share their key (``attempt_seq``, or ``attempt_seq``
-and ``page_no``) and are identical, so they are removed with a keyed
-``dropDuplicates`` before anything is counted.
+and ``page_no``) and are identical.  Jobs that count project the columns
+they need and take ``distinct`` rows (a hash aggregate on compact rows);
+jobs that only pick the latest attempt per key need no de-duplication,
+since a copy can never change which row is the latest.
 """
 
 from __future__ import annotations
@@ -46,20 +48,32 @@ def attempt_status(session_ok: Column | str = "session_ok",
             .otherwise("ok"))
 
 
-def classify_attempts(attempts: DataFrame) -> DataFrame:
-    """Distinct attempts with their ``status``."""
-    return attempts.dropDuplicates(["attempt_seq"]).withColumn("status", attempt_status())
+STATUS_INPUTS = ["session_ok", "landing_status", "ride_status", "error"]
+
+
+def classify_attempts(attempts: DataFrame, columns: list[str] | None = None,
+                      distinct: bool = True) -> DataFrame:
+    """Attempts with their ``status``, restricted to ``columns`` (default all).
+
+    With ``distinct`` the landed copies are dropped on the projected rows.
+    """
+    cols = list(columns or attempts.columns)
+    rows = attempts.select(*dict.fromkeys(cols + STATUS_INPUTS))
+    if distinct:
+        rows = rows.distinct()
+    return rows.withColumn("status", attempt_status()).select(*cols, "status")
 
 
 def attempt_outcomes(attempts: DataFrame) -> DataFrame:
     """One row per attempt with its status."""
-    return classify_attempts(attempts).select("attempt_seq", "scrape_date", "trip_id", "round",
-                                              "status")
+    return classify_attempts(attempts, ["attempt_seq", "scrape_date", "trip_id", "round"])
 
 
 def settled_attempts(attempts: DataFrame) -> DataFrame:
     """Per trip and day, the last attempt that fetched the ride or found it deleted."""
-    settled = classify_attempts(attempts).where(F.col("status").isin(*SETTLED))
+    cols = ["scrape_date", "trip_id", "attempt_seq", "round", "web_scrape_time"]
+    settled = classify_attempts(attempts, cols, distinct=False).where(
+        F.col("status").isin(*SETTLED))
     return latest_per_key(settled, ["scrape_date", "trip_id"], ["attempt_seq"],
                           payload=["attempt_seq", "status", "round", "web_scrape_time"])
 
@@ -69,8 +83,9 @@ def detail_retry_worklist(attempts: DataFrame) -> DataFrame:
 
     A trip whose latest attempt is ok or deleted is never retried.
     """
+    cols = ["scrape_date", "trip_id", "attempt_seq", "round"]
     latest = latest_per_key(
-        classify_attempts(attempts), ["scrape_date", "trip_id"], ["attempt_seq"],
+        classify_attempts(attempts, cols), ["scrape_date", "trip_id"], ["attempt_seq"],
         payload=["attempt_seq", "status"],
         extra={"attempts": F.count(F.lit(1)), "next_round": F.max("round") + 1})
     return (latest.where(F.col("status") == "failed")
@@ -81,7 +96,7 @@ def detail_retry_worklist(attempts: DataFrame) -> DataFrame:
 
 def detail_retry_progress(attempts: DataFrame) -> DataFrame:
     """Per day and round: trips tried, settled in that round, and still pending."""
-    per_trip = (classify_attempts(attempts)
+    per_trip = (classify_attempts(attempts, ["scrape_date", "round", "trip_id"])
                 .groupBy("scrape_date", "round", "trip_id")
                 .agg(F.max(F.col("status").isin(*SETTLED)).alias("settled")))
     return (per_trip.groupBy("scrape_date", "round")
@@ -91,8 +106,9 @@ def detail_retry_progress(attempts: DataFrame) -> DataFrame:
 
 def detail_status_daily(attempts: DataFrame) -> DataFrame:
     """Trips per day by the status of their latest attempt."""
+    cols = ["scrape_date", "trip_id", "attempt_seq", "round"]
     latest = latest_per_key(
-        classify_attempts(attempts), ["scrape_date", "trip_id"], ["attempt_seq"],
+        classify_attempts(attempts, cols), ["scrape_date", "trip_id"], ["attempt_seq"],
         payload=["status"], extra={"n": F.count(F.lit(1)), "max_round": F.max("round")})
     return (latest.groupBy("scrape_date", F.col("status").alias("final_status"))
             .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("n").alias("n_attempts"),
@@ -112,14 +128,15 @@ def parse_rating_pages(rating_pages: DataFrame) -> DataFrame:
     A page without ratings or pager (a driver nobody rated) or a failed
     page adds nothing and never erases the other pages.
     """
-    pages = rating_pages.dropDuplicates(["attempt_seq", "page_no"])
-    return (pages.withColumn("_v", parse_json("body"))
+    return (rating_pages.withColumn("_v", parse_json("body"))
             .withColumn("ratings", F.when(is_json_object("body", F.col("_v")),
                                           get_path(F.col("_v"), "$.ratings", RATING_TYPE)))
             .withColumn("counted", F.coalesce((F.col("http_status") == 200)
                                               & F.col("ratings").isNotNull(), F.lit(False)))
             .withColumn("total", get_path(F.col("_v"), "$.pager.total", "int"))
-            .drop("_v", "body"))
+            .select("attempt_seq", "trip_id", "page_no", "http_status", "counted", "ratings",
+                    "total")
+            .distinct())
 
 
 def rating_lists(rating_pages: DataFrame) -> DataFrame:
@@ -148,7 +165,9 @@ REQUIRED_PARTS = ("multimodal_id", "driver", "vehicle", "seats")
 def chosen_attempts(attempts: DataFrame) -> DataFrame:
     """Per trip, the settled attempt with the highest ``attempt_seq``, with its
     parsed body and the reason it yields no ride row (NULL when it does)."""
-    settled = classify_attempts(attempts).where(F.col("status").isin(*SETTLED))
+    cols = ["trip_id", "scrape_date", "attempt_seq", "ride_body", "web_scrape_time"]
+    settled = classify_attempts(attempts, cols, distinct=False).where(
+        F.col("status").isin(*SETTLED))
     chosen = latest_per_key(settled, ["trip_id"], ["attempt_seq"],
                             payload=["scrape_date", "attempt_seq", "status", "ride_body",
                                      "web_scrape_time"])
@@ -231,7 +250,8 @@ def write_detail_dump(attempts: DataFrame, path: str) -> None:
 
 def attempt_outcomes_full(attempts: DataFrame) -> DataFrame:
     """Distinct attempts with status, in the detail-dump columns."""
-    return classify_attempts(attempts).select(
+    cols = ["attempt_seq", "scrape_date", "trip_id", "round", "ride_body", "web_scrape_time"]
+    return classify_attempts(attempts, cols).select(
         "attempt_seq", "scrape_date", "trip_id", "round", "status", "ride_body",
         "web_scrape_time")
 
@@ -251,7 +271,8 @@ def detail_coverage(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
     matching attempt with the highest ``attempt_seq``.
     """
     worklist = daily_worklist(snapshots).select("scrape_date", "num_id")
-    att = classify_attempts(attempts).withColumn("num_id", num_id_before_dash("trip_id"))
+    att = (classify_attempts(attempts, ["scrape_date", "trip_id", "attempt_seq"], distinct=False)
+           .withColumn("num_id", num_id_before_dash("trip_id")))
     last = latest_per_key(att.where(F.col("num_id").isNotNull()), ["scrape_date", "num_id"],
                           ["attempt_seq"], payload=["status"])
     covered = (worklist.join(last, ["scrape_date", "num_id"], "left")
@@ -281,7 +302,8 @@ def driver_rating_summary(attempts: DataFrame, rating_pages: DataFrame) -> DataF
         .alias("five_star"),
         F.min_by("total", "page_no").alias("reported_total"))
     v = parse_json("ride_body")
-    drivers = (classify_attempts(attempts).where(F.col("status") == "ok")
+    drivers = (classify_attempts(attempts, ["attempt_seq", "ride_body"], distinct=False)
+               .where(F.col("status") == "ok")
                .select("attempt_seq", F.when(is_json_object("ride_body", v),
                                              get_path(v, "$.driver.id", "string"))
                        .alias("driver_id"))

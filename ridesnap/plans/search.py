@@ -98,18 +98,20 @@ def _trip_struct(t: Column) -> Column:
 
 
 def parse_search_pages(search_pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``outcome``, ``n_trips``, ``has_next`` and typed ``trips``.
+    """Every landed page parsed once: ``outcome``, ``n_trips``, ``has_next``, ``trips``.
 
     ``ok``: a JSON object whose ``trips`` is an array (empty counts);
     ``api_error``: valid JSON without a trips array (quota errors);
-    ``decode_error``: not JSON at all (HTML error pages).
+    ``decode_error``: not JSON at all (HTML error pages).  The body is
+    dropped after parsing; ``trips`` keeps only the fields the snapshot
+    needs.  Copies of a landed page are identical, so they stay identical
+    after parsing and are removed by the consumers on these compact rows.
     """
-    pages = search_pages.dropDuplicates(["request_id", "page_no"])
     v = F.col("_v")
     raw_trips = F.when(is_json_object("body", v), get_path(v, "$.trips", "array<variant>"))
     outcome = (F.when(v.isNull(), "decode_error")
                .when(raw_trips.isNull(), "api_error").otherwise("ok"))
-    parsed = (pages.withColumn("_v", parse_json("body"))
+    parsed = (search_pages.withColumn("_v", parse_json("body"))
               .withColumn("_t", raw_trips)
               .withColumn("outcome", outcome))
     ok = F.col("outcome") == "ok"
@@ -120,36 +122,47 @@ def parse_search_pages(search_pages: DataFrame) -> DataFrame:
             .drop("_v", "_t", "body"))
 
 
+OUTCOME_COLUMNS = ["request_id", "page_no", "scrape_date", "run_ts", "origin_dept", "dest_dept",
+                   "try_no", "fetched_at", "outcome", "n_trips", "has_next"]
+
+
 def search_page_outcomes(search_pages: DataFrame) -> DataFrame:
     """Every distinct landed page with its outcome."""
-    return parse_search_pages(search_pages).select(
-        "request_id", "page_no", "scrape_date", "run_ts", "origin_dept", "dest_dept",
-        "try_no", "fetched_at", "outcome", "n_trips", "has_next")
+    return parse_search_pages(search_pages).select(*OUTCOME_COLUMNS).distinct()
 
 
-def search_request_results(search_pages: DataFrame) -> DataFrame:
-    """Each request's trip links in page order, and whether every page was ok.
+def assembled_requests(search_pages: DataFrame) -> DataFrame:
+    """One row per request: envelope, ``ok`` (every page ok), ``n_pages``,
+    ``finished_at`` and ``pages`` (distinct parsed pages sorted by page_no).
 
-    The output holds one list per request, so pages are grouped by request;
-    only the links travel, not the page bodies.
+    Pages are grouped by request with ``collect_set`` of compact parsed
+    pages, which drops landed copies and pre-aggregates in every map task;
+    bodies never cross the shuffle.  A request is one cursor chain of one
+    route and poll, so a group is bounded by the API's result list for one
+    search, not by the data volume.
     """
-    pages = parse_search_pages(search_pages)
-    ok = F.col("outcome") == "ok"
-    links = F.transform("trips", lambda t: t["link"])
-    grouped = pages.groupBy("request_id").agg(
+    parsed = parse_search_pages(search_pages)
+    page = F.struct("page_no", "outcome", "fetched_at", "n_trips", "trips")
+    grouped = parsed.groupBy("request_id").agg(
         *[F.any_value(c).alias(c) for c in ENVELOPE[1:]],
-        F.bool_and(ok).alias("_ok"),
-        F.count(F.lit(1)).cast("int").alias("n_pages"),
-        F.collect_list(F.when(ok, F.struct("page_no", links.alias("links")))).alias("_p"),
-        F.max("fetched_at").alias("finished_at"))
-    trip_links = F.when(F.col("_ok"), F.flatten(F.transform(F.array_sort("_p"),
-                                                            lambda p: p["links"])))
-    return (grouped.withColumn("trip_links", trip_links)
-            .select(*ENVELOPE, F.when(F.col("_ok"), "ok").otherwise("failed").alias("outcome"),
-                    "n_pages", F.size("trip_links").alias("n_trips_raw"), "trip_links",
-                    "finished_at")
-            .withColumn("n_trips", F.when(F.col("outcome") == "ok", F.col("n_trips_raw")))
-            .select(*ENVELOPE, "outcome", "n_pages", "n_trips", "trip_links", "finished_at"))
+        F.array_sort(F.collect_set(page)).alias("pages"))
+    return grouped.select(
+        *ENVELOPE,
+        F.forall("pages", lambda p: p["outcome"] == "ok").alias("ok"),
+        F.size("pages").cast("int").alias("n_pages"),
+        F.array_max(F.transform("pages", lambda p: p["fetched_at"])).alias("finished_at"),
+        "pages")
+
+
+def search_request_results(search_pages: DataFrame) -> DataFrame:
+    """Each request's trip links in page order, and whether every page was ok."""
+    req = assembled_requests(search_pages)
+    links = F.flatten(F.transform("pages", lambda p: F.transform(p["trips"],
+                                                                  lambda t: t["link"])))
+    trip_links = F.when(F.col("ok"), links)
+    return req.select(*ENVELOPE, F.when(F.col("ok"), "ok").otherwise("failed").alias("outcome"),
+                      "n_pages", F.when(F.col("ok"), F.size(links)).alias("n_trips"),
+                      trip_links.alias("trip_links"), "finished_at")
 
 
 def poll_run_counters(search_pages: DataFrame) -> DataFrame:
@@ -163,34 +176,19 @@ def poll_run_counters(search_pages: DataFrame) -> DataFrame:
 
 
 def _snapshot_rows(places: DataFrame, search_pages: DataFrame) -> DataFrame:
-    pages = parse_search_pages(search_pages)
-    meta = pages.select(*ENVELOPE, "page_no", "fetched_at",
-                        (F.col("outcome") == "ok").alias("ok"),
-                        F.coalesce("n_trips", F.lit(0)).alias("n"))
-    whole = Window.partitionBy("request_id")
-    before = whole.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    meta = (meta.withColumn("req_ok", F.min("ok").over(whole))
-            .withColumn("req_trips", F.sum("n").over(whole))
-            .withColumn("finished_at", F.max("fetched_at").over(whole))
-            .withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .withColumn("first_page", F.row_number().over(whole.orderBy("page_no")) == 1))
-    trips = (pages.where(F.col("outcome") == "ok")
-             .select("request_id", "page_no", F.posexplode("trips").alias("idx", "t")))
-    listed = (trips.join(meta.where("req_ok"), ["request_id", "page_no"])
-              .select(*ENVELOPE, (F.col("offset") + F.col("idx")).cast("int").alias("pos"),
-                      "finished_at", "t"))
-    empty = (meta.where(F.col("first_page") & (~F.col("req_ok") | (F.col("req_trips") == 0)))
-             .select(*ENVELOPE, F.lit(None).cast("int").alias("pos"), "finished_at",
-                     F.lit(None).cast(listed.schema["t"].dataType).alias("t")))
-    rows = listed.unionByName(empty)
+    req = assembled_requests(search_pages)
+    trips = F.flatten(F.transform("pages", lambda p: p["trips"]))
+    listed = F.when(F.col("ok") & (F.size(trips) > 0), trips)
+    rows = req.select(*ENVELOPE, "finished_at",
+                      F.posexplode_outer(listed).alias("pos", "t"))
     counters = poll_run_counters(search_pages).select("scrape_date", "run_ts", "day_counter")
     clean = places_clean(places).select(F.col("dept_num").alias("origin_dept"), "commune",
                                         "coord")
     trip_id = extract_trip_id(F.col("t.link"))
     return (rows.join(counters, ["scrape_date", "run_ts"], "left")
             .join(clean, "origin_dept", "left")
-            .select("request_id", "pos", "scrape_date", "run_ts", "day_counter", "origin_dept",
-                    "commune", "coord", "dest_dept", "try_no",
+            .select("request_id", F.col("pos").cast("int").alias("pos"), "scrape_date", "run_ts",
+                    "day_counter", "origin_dept", "commune", "coord", "dest_dept", "try_no",
                     F.col("finished_at").alias("api_scrape_time"),
                     F.col("t.link").alias("link"), trip_id.alias("trip_id"),
                     extract_num_id(trip_id).alias("num_id"),
@@ -284,26 +282,24 @@ def search_retry_progress(search_pages: DataFrame) -> DataFrame:
 
 def poll_coverage(search_pages: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Per poll: routes asked, answered and only failed, pages, trips, late pages."""
-    pages = parse_search_pages(search_pages)
-    ok = F.col("outcome") == "ok"
-    per_request = pages.groupBy("request_id").agg(
-        F.any_value("scrape_date").alias("scrape_date"), F.any_value("run_ts").alias("run_ts"),
-        F.any_value("origin_dept").alias("origin_dept"),
-        F.any_value("dest_dept").alias("dest_dept"),
-        F.bool_and(ok).alias("req_ok"), F.sum(F.coalesce("n_trips", F.lit(0))).alias("n"))
+    req = assembled_requests(search_pages)
+    cutoff = F.col("run_ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")
+    per_request = req.select(
+        "scrape_date", "run_ts", "origin_dept", "dest_dept", "ok", "n_pages",
+        F.when(F.col("ok"), F.aggregate(F.transform("pages", lambda p: p["n_trips"]),
+                                        F.lit(0).cast("bigint"), lambda a, x: a + x))
+        .otherwise(0).alias("n"),
+        F.size(F.filter("pages", lambda p: p["fetched_at"] > cutoff)).alias("late"))
     per_route = per_request.groupBy("scrape_date", "run_ts", "origin_dept", "dest_dept").agg(
-        F.max("req_ok").alias("route_ok"),
-        F.sum(F.when(F.col("req_ok"), F.col("n")).otherwise(0)).alias("trips"))
-    routes = per_route.groupBy("scrape_date", "run_ts").agg(
+        F.max("ok").alias("route_ok"), F.sum("n").alias("trips"),
+        F.sum("n_pages").alias("pages"), F.sum("late").alias("late_pages"))
+    return (per_route.groupBy("scrape_date", "run_ts").agg(
         F.count(F.lit(1)).alias("routes"), F.count_if("route_ok").alias("routes_ok"),
-        F.sum("trips").cast("bigint").alias("trips"))
-    late = F.col("fetched_at") > F.col("run_ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")
-    page_counts = pages.groupBy("scrape_date", "run_ts").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(late).alias("late_pages"))
-    return (routes.join(page_counts, ["scrape_date", "run_ts"])
-            .select("scrape_date", "run_ts", "routes", "routes_ok",
-                    (F.col("routes") - F.col("routes_ok")).alias("routes_failed"),
-                    "pages", "trips", "late_pages"))
+        F.sum("pages").cast("bigint").alias("pages"), F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("late_pages").cast("bigint").alias("late_pages"))
+        .select("scrape_date", "run_ts", "routes", "routes_ok",
+                (F.col("routes") - F.col("routes_ok")).alias("routes_failed"),
+                "pages", "trips", "late_pages"))
 
 
 # ------------------------------------------------------------- response log

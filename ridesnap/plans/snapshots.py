@@ -202,19 +202,30 @@ def label_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """
     copy_no = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
     return snapshots.withColumn("_copy", copy_no).withColumn(
-        "reason",
-        F.when(F.col("_copy") > 1, "repeat")
-        .when(F.col("trip_id").isNull(), "empty_route")
-        .when(F.col("num_id").isNull(), "bad_id")
-        .when(parse_local_datetime("start_date_time").isNull(), "bad_time")
-        .when(F.col("price").isNull(), "bad_price")
-        .otherwise("ok")).drop("_copy")
+        "reason", F.when(F.col("_copy") > 1, "repeat").otherwise(_first_reason())).drop("_copy")
+
+
+def _first_reason() -> Column:
+    return (F.when(F.col("trip_id").isNull(), "empty_route")
+            .when(F.col("num_id").isNull(), "bad_id")
+            .when(parse_local_datetime("start_date_time").isNull(), "bad_time")
+            .when(F.col("price").isNull(), "bad_price")
+            .otherwise("ok"))
 
 
 def snapshot_validation(snapshots: DataFrame) -> DataFrame:
-    """Row counts per day and problem; the counts of a day sum to its rows."""
-    return (label_snapshot_rows(snapshots).groupBy("scrape_date", "reason")
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+    """Row counts per day and problem; the counts of a day sum to its rows.
+
+    Identical copies are counted with a hash aggregate over the checked
+    columns: the first copy gets its problem, the others are ``repeat``.
+    """
+    checked = ["seq", "scrape_date", "trip_id", "num_id", "start_date_time", "price"]
+    copies = snapshots.groupBy(*checked).agg(F.count(F.lit(1)).alias("n"))
+    parts = F.array(F.struct(_first_reason().alias("reason"), F.lit(1).cast("bigint").alias("k")),
+                    F.struct(F.lit("repeat").alias("reason"), (F.col("n") - 1).alias("k")))
+    return (copies.select("scrape_date", F.inline(parts))
+            .where(F.col("k") > 0)
+            .groupBy("scrape_date", "reason").agg(F.sum("k").alias("n_rows")))
 
 
 def write_quarantine(labelled: DataFrame, path: str) -> None:
@@ -231,7 +242,7 @@ def late_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     suffix minimum over the poll order is a cheap window and the join back
     to the rows is broadcast by adaptive execution.
     """
-    rows = snapshots.select("seq", "scrape_date", "day_counter").dropDuplicates(["seq"])
+    rows = snapshots.select("seq", "scrape_date", "day_counter").distinct()
     polls = rows.groupBy("scrape_date", "day_counter").agg(F.min("seq").alias("min_seq"))
     later = Window.orderBy("scrape_date", "day_counter").rowsBetween(1, Window.unboundedFollowing)
     polls = polls.withColumn("later_min_seq", F.min("min_seq").over(later)).drop("min_seq")

@@ -114,7 +114,7 @@ def multi_route_trips(snapshots: DataFrame) -> DataFrame:
 
     The canonical id is the suffix seen on most rows (ties: smallest id).
     """
-    rows = (trip_rows(snapshots).dropDuplicates(["seq"])
+    rows = (trip_rows(snapshots).select("seq", "num_id", "dest_dept", "trip_id").distinct()
             .withColumn("base_id", strip_query_suffix("trip_id")))
     per_id = rows.groupBy("num_id", "base_id").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("dest_dept").alias("dests"))

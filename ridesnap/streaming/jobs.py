@@ -87,7 +87,9 @@ def attempt_status_updates(attempts: DataFrame) -> DataFrame:
     Copies of an attempt are dropped by a streaming de-duplication on
     ``attempt_seq`` before counting.
     """
-    distinct = attempts.dropDuplicates(["attempt_seq"]).withColumn("status", attempt_status())
+    distinct = (attempts.select("attempt_seq", "trip_id", "scrape_date", "session_ok",
+                                "landing_status", "ride_status", "error")
+                .dropDuplicates(["attempt_seq"]).withColumn("status", attempt_status()))
     agg = distinct.groupBy("trip_id").agg(
         F.max("attempt_seq").alias("last_attempt_seq"),
         F.max_by(F.struct("status", "scrape_date"), F.col("attempt_seq")).alias("r"),
@@ -110,8 +112,14 @@ OUTCOME_COLUMNS = ["scrape_date", "run_ts", "outcome", "pages"]
 
 
 def search_outcome_updates(pages: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct pages per poll and outcome."""
-    parsed = parse_search_pages(pages)
+    """Streaming aggregate: distinct pages per poll and outcome.
+
+    Landed copies of a page are dropped by a streaming de-duplication on
+    ``(request_id, page_no)`` after parsing, so only compact rows are kept.
+    """
+    parsed = (parse_search_pages(pages)
+              .select("request_id", "page_no", "scrape_date", "run_ts", "outcome")
+              .dropDuplicates(["request_id", "page_no"]))
     return parsed.groupBy("scrape_date", "run_ts", "outcome").agg(
         F.count(F.lit(1)).alias("pages"))
 
