@@ -44,3 +44,23 @@ def epoch_seconds(ts: Column | str) -> Column:
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end`` (both TIMESTAMP_NTZ)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / 3_600_000_000.0
+
+
+# A calendar date written anywhere in a file path, e.g. archive/2024-02-09/.
+DATE_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
+def file_date_of(path: Column | str) -> Column:
+    """The first ``dddd-dd-dd`` anywhere in a path, as a date (NULL if invalid).
+
+    A dated archive folder therefore wins over the date in the file name.
+    """
+    found = F.regexp_extract(_col(path), DATE_IN_PATH, 1)
+    return F.when(found != "", found).try_cast("date")
+
+
+def run_stamps(ts: Column | str) -> Column:
+    """Run date, ``yyyyMMdd_HH`` label and rounded epoch seconds of a run time."""
+    t = _col(ts)
+    return F.struct(F.to_date(t).alias("run_date"), run_label(t).alias("run_label"),
+                    epoch_seconds(t).alias("epoch_seconds"))

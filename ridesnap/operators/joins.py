@@ -32,3 +32,28 @@ def skip_ids(df: DataFrame, ids: DataFrame, key: str = "user_id") -> DataFrame:
     """
     clean = ids.select(key).where(F.col(key).isNotNull())
     return df.join(clean, on=key, how="left_anti")
+
+
+def skip_stored_assets(people: DataFrame, inventory: DataFrame, key: str = "user_id") -> DataFrame:
+    """People whose image is not in the store inventory."""
+    return skip_ids(people, inventory, key)
+
+
+def skip_blocked_ids(people: DataFrame, blocklist: DataFrame | None,
+                     key: str = "user_id") -> DataFrame:
+    """People not on the blocklist; a missing list (None) counts as empty."""
+    if blocklist is None:
+        return people
+    return skip_ids(people, blocklist, key)
+
+
+def attach_origin(origins: DataFrame, results: DataFrame, key: str = "origin_dept") -> DataFrame:
+    """Left equi-join of origin attributes onto search results by department."""
+    return results.join(origins, on=key, how="left")
+
+
+def pending_origins(origins: DataFrame, completed: DataFrame,
+                    key: str = "origin_dept") -> DataFrame:
+    """Origins with no finished result yet (a left anti join on the department)."""
+    return origins.join(completed.select(key).where(F.col(key).isNotNull()), on=key,
+                        how="left_anti")

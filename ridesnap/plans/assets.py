@@ -50,15 +50,6 @@ def asset_inventory(asset_files: DataFrame) -> DataFrame:
                  F.max("modification_time").alias("last_modified")))
 
 
-def list_asset_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """List the thumbnail store (path, length, modification time) without
-    reading file contents; zero-length files are skipped by the source."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            .load(store_dir).select("path", "length",
-                                    F.col("modificationTime").cast("timestamp_ntz")
-                                    .alias("modification_time")))
-
-
 def asset_worklist(rides: DataFrame, stored_users: DataFrame, blocked_users: DataFrame,
                    roles: Sequence[str] | None = None) -> DataFrame:
     """Thumbnails still to download, one row per user.

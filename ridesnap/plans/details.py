@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ridesnap.functions.ids import num_id_before_dash
 from ridesnap.functions.jsonbody import get_path, has_value, is_json_object, parse_json
 from ridesnap.operators.dedup import latest_per_key
+from ridesnap.operators.filters import REQUIRED_PARTS, filter_settled
 from ridesnap.plans.snapshots import daily_worklist
 from ridesnap.session import run_folder
 from ridesnap.sources.tables import read_table
@@ -72,8 +73,7 @@ def attempt_outcomes(attempts: DataFrame) -> DataFrame:
 def settled_attempts(attempts: DataFrame) -> DataFrame:
     """Per trip and day, the last attempt that fetched the ride or found it deleted."""
     cols = ["scrape_date", "trip_id", "attempt_seq", "round", "web_scrape_time"]
-    settled = classify_attempts(attempts, cols, distinct=False).where(
-        F.col("status").isin(*SETTLED))
+    settled = filter_settled(classify_attempts(attempts, cols, distinct=False))
     return latest_per_key(settled, ["scrape_date", "trip_id"], ["attempt_seq"],
                           payload=["attempt_seq", "status", "round", "web_scrape_time"])
 
@@ -159,15 +159,11 @@ def rating_lists(rating_pages: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- rides
 
-REQUIRED_PARTS = ("multimodal_id", "driver", "vehicle", "seats")
-
-
 def chosen_attempts(attempts: DataFrame) -> DataFrame:
     """Per trip, the settled attempt with the highest ``attempt_seq``, with its
     parsed body and the reason it yields no ride row (NULL when it does)."""
     cols = ["trip_id", "scrape_date", "attempt_seq", "ride_body", "web_scrape_time"]
-    settled = classify_attempts(attempts, cols, distinct=False).where(
-        F.col("status").isin(*SETTLED))
+    settled = filter_settled(classify_attempts(attempts, cols, distinct=False))
     chosen = latest_per_key(settled, ["trip_id"], ["attempt_seq"],
                             payload=["scrape_date", "attempt_seq", "status", "ride_body",
                                      "web_scrape_time"])

@@ -17,36 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridesnap.functions.ids import num_id_before_dash
+from ridesnap.functions.times import file_date_of
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.plans.snapshots import trip_rows
 from ridesnap.sources.schemas import column_names
 from ridesnap.sources.tables import read_table
 
-DATE_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
-
-
-def file_date_of(path: Column | str) -> Column:
-    """The first ``dddd-dd-dd`` anywhere in a path, as a date (NULL if invalid).
-
-    A dated archive folder therefore wins over the date in the file name.
-    """
-    p = F.col(path) if isinstance(path, str) else path
-    found = F.regexp_extract(p, DATE_IN_PATH, 1)
-    return F.when(found != "", found).try_cast("date")
-
-
-def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read parsed ride files (Parquet) with the path each row came from.
-
-    ``source_file`` is taken from the file metadata when the files do not
-    carry it; ``row_no`` must be stored in the files.
-    """
-    df = spark.read.parquet(path)
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df
-
-
 def with_file_date(rides: DataFrame) -> DataFrame:
     """Rides tagged with ``file_date`` and the numeric trip number ``num_id``."""
     return (rides.withColumn("file_date", file_date_of("source_file"))

@@ -27,7 +27,8 @@ from ridesnap.functions.jsonbody import get_path, has_value, is_json_object, par
 from ridesnap.functions.text import ascii_fold, coord_key
 from ridesnap.functions.times import local_date
 from ridesnap.operators.dedup import latest_per_key
-from ridesnap.operators.joins import route_pairs
+from ridesnap.operators.filters import filter_numeric_dept, filter_origin_cities
+from ridesnap.operators.joins import attach_origin, route_pairs
 from ridesnap.session import run_folder
 from ridesnap.sources.tables import read_table
 
@@ -35,34 +36,22 @@ from ridesnap.sources.tables import read_table
 ORIGIN_CITIES = ("Paris", "Marseille", "Lyon", "Toulouse", "Nice", "Rennes", "Lille",
                  "Bordeaux", "Strasbourg", "Limoges")
 
-PLACES_CSV_SCHEMA = ("dept_code STRING, dept_name STRING, commune STRING, site_name STRING, "
-                     "lat DOUBLE, lon DOUBLE")
-
-
 # ------------------------------------------------------------------- places
 
-def read_places_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read the ``;``-separated place list with a header; codes stay text."""
-    return (spark.read.schema(PLACES_CSV_SCHEMA).option("header", True)
-            .option("sep", sep).option("enforceSchema", False).csv(path))
-
-
 def places_clean(places: DataFrame, below: int = 100) -> DataFrame:
     """Departments with a numeric code under ``below``, folded names, coordinate key.
 
     The code must read as a whole as an integer ('01' gives 1; '2A', '2B'
     and three-digit overseas codes drop out).
     """
-    num = F.col("dept_code").try_cast("int")
-    return (places.where(num < below)
-            .select(num.alias("dept_num"), "dept_name",
-                    ascii_fold("commune").alias("commune"),
+    return (filter_numeric_dept(places, below)
+            .select("dept_num", "dept_name", ascii_fold("commune").alias("commune"),
                     coord_key("lat", "lon").alias("coord")))
 
 
 def _route_pairs(places: DataFrame, cities: Sequence[str]) -> DataFrame:
     clean = places_clean(places).select("dept_num", "commune", "coord")
-    origins = clean.where(F.col("commune").isin(*cities))
+    origins = filter_origin_cities(clean, cities)
     return route_pairs(origins, clean, key="dept_num")
 
 
@@ -75,7 +64,12 @@ def planned_routes(places: DataFrame, cities: Sequence[str] = ORIGIN_CITIES) ->
 def search_request_plan(places: DataFrame, day: dt.date | str,
                         cities: Sequence[str] = ORIGIN_CITIES, currency: str = "EUR") -> DataFrame:
     """One search request per route: each origin city to every other department."""
-    pairs = _route_pairs(places, cities)
+    return build_search_requests(_route_pairs(places, cities), day, currency)
+
+
+def build_search_requests(pairs: DataFrame, day: dt.date | str,
+                          currency: str = "EUR") -> DataFrame:
+    """One request row per route pair: both coordinates, the date and the currency."""
     return pairs.select(
         F.col("origin_dept_num").alias("origin_dept"),
         F.col("origin_commune"), F.col("origin_coord").alias("from_coordinate"),
@@ -185,8 +179,7 @@ def _snapshot_rows(places: DataFrame, search_pages: DataFrame) -> DataFrame:
     clean = places_clean(places).select(F.col("dept_num").alias("origin_dept"), "commune",
                                         "coord")
     trip_id = extract_trip_id(F.col("t.link"))
-    return (rows.join(counters, ["scrape_date", "run_ts"], "left")
-            .join(clean, "origin_dept", "left")
+    return (attach_origin(clean, rows.join(counters, ["scrape_date", "run_ts"], "left"))
             .select("request_id", F.col("pos").cast("int").alias("pos"), "scrape_date", "run_ts",
                     "day_counter", "origin_dept", "commune", "coord", "dest_dept", "try_no",
                     F.col("finished_at").alias("api_scrape_time"),

@@ -17,14 +17,12 @@ moved to the next day in a later poll drops out.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridesnap.functions.times import local_date, parse_local_datetime, run_label
 from ridesnap.operators.dedup import first_per_key, latest_per_key
-from ridesnap.sources.schemas import schema_of
+from ridesnap.operators.filters import filter_departing_on
 from ridesnap.sources.tables import read_table
 
 DAY_KEY = ["scrape_date", "num_id"]
@@ -64,11 +62,15 @@ def latest_trip_versions(snapshots: DataFrame, day: dt.date | str | None = None)
                          "start_date_time", "price")
 
 
-def _departing(latest: DataFrame, horizon_days: int) -> Column:
-    dep = local_date("start_date_time")
-    if horizon_days == 0:
-        return dep == F.col("scrape_date")
-    return dep.between(F.col("scrape_date"), F.date_add("scrape_date", horizon_days))
+def first_seen_iteration(snapshots: DataFrame) -> DataFrame:
+    """Every trip row with ``iter_found``, the first poll of the day that listed it."""
+    day_trip = Window.partitionBy("scrape_date", "num_id")
+    return trip_rows(snapshots).withColumn("iter_found", F.min("day_counter").over(day_trip))
+
+
+def latest_per_trip(snapshots: DataFrame) -> DataFrame:
+    """The full row of each trip's last poll per day (highest day_counter, then seq)."""
+    return latest_per_key(trip_rows(snapshots), DAY_KEY, LATEST_ORDER)
 
 
 def daily_worklist(snapshots: DataFrame, day: dt.date | str | None = None,
@@ -84,7 +86,7 @@ def daily_worklist(snapshots: DataFrame, day: dt.date | str | None = None,
         _for_day(trip_rows(snapshots), day), DAY_KEY, LATEST_ORDER,
         payload=["trip_id", "day_counter", "price", "start_date_time"],
         extra={"iter_found": F.min("day_counter")})
-    out = latest.where(_departing(latest, horizon_days))
+    out = filter_departing_on(latest, horizon_days=horizon_days)
     cols = ["scrape_date", "num_id", "trip_id", "day_counter", "iter_found", "price"]
     if horizon_days:
         out = out.withColumn("dep_date", local_date("start_date_time"))
@@ -103,7 +105,7 @@ def worklist_price_drift(snapshots: DataFrame, day: dt.date | str | None = None)
         payload=["price", "start_date_time"],
         extra={"first": F.min_by(F.struct("day_counter", "price"),
                                  F.struct("day_counter", "seq"))})
-    out = latest.where(_departing(latest, 0))
+    out = filter_departing_on(latest)
     return out.select(
         "scrape_date", "num_id",
         F.col("first.day_counter").alias("first_counter"),
@@ -160,39 +162,6 @@ def snapshots_for_day(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     return snapshots.where(F.col("scrape_date") == F.lit(day).cast("date"))
 
 
-def read_snapshot_store(spark: SparkSession, path: str, day: dt.date | str | None = None) -> DataFrame:
-    """Read a snapshot store written partitioned by ``scrape_date``.
-
-    Parquet binds columns by name and ``mergeSchema`` unions the file
-    schemas, so files that order their columns differently line up and a
-    column missing from a file is NULL for its rows.  A ``day`` filter
-    prunes to that day's partition folder.
-    """
-    df = spark.read.option("mergeSchema", True).parquet(path)
-    if day is not None:
-        df = df.where(F.col("scrape_date") == F.lit(day).cast("date"))
-    return df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
-                       else F.lit(None).cast(f.dataType).alias(f.name)
-                       for f in schema_of("snapshots").fields])
-
-
-def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read snapshot CSV files whose headers may name columns in any order.
-
-    Spark's CSV reader binds columns by position, so each file is read with
-    its own header and the frames are combined by name; values are then
-    cast to the declared snapshot schema.
-    """
-    from ridesnap.operators.reshape import union_by_name
-
-    frames = [spark.read.option("header", True).csv(p) for p in paths]
-    merged = union_by_name(frames)
-    return merged.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
-                           if f.name in merged.columns
-                           else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in schema_of("snapshots").fields])
-
-
 def label_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """Every snapshot row with the first problem that applies, or ``ok``.
 

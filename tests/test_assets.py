@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridesnap.plans import assets as A
+from ridesnap.sources.files import scan_asset_inventory
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -81,6 +82,6 @@ def test_store_listing_skips_contents(spark, tmp_folder):
                        ("u4.jpeg", b""), ("old/u1.jpeg", b"yy")]:
         with open(f"{tmp_folder}/store/{name}", "wb") as f:
             f.write(data)
-    listing = A.list_asset_store(spark, f"{tmp_folder}/store")
+    listing = scan_asset_inventory(spark, f"{tmp_folder}/store")
     inv = {r.user_id: (r.n_files, r.total_bytes) for r in A.asset_inventory(listing).collect()}
     assert inv == {"u1": (2, 3)}

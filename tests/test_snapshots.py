@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridesnap.plans import snapshots as S
+from ridesnap.sources import files
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -87,7 +88,7 @@ def test_store_aligns_columns_by_name(spark, tmp_folder):
     df.select("trip_id", "seq", "num_id").withColumn("seq", F.lit(2).cast("bigint")).write.parquet(
         f"{tmp_folder}/store/scrape_date=2024-03-01/part-b")
     df.select("seq", "trip_id").write.parquet(f"{tmp_folder}/store/scrape_date=2024-03-02/x")
-    out = S.read_snapshot_store(spark, f"{tmp_folder}/store", "2024-03-01")
+    out = files.scan_snapshots_for_day(spark, f"{tmp_folder}/store", "2024-03-01")
     got = sorted((r.seq, r.trip_id, r.price, r.num_id) for r in out.collect())
     assert got == [(1, "7-a-b", 10.0, None), (2, "7-a-b", None, 7)]
 
@@ -99,7 +100,7 @@ def test_csv_files_aligned_by_header(spark, tmp_folder):
         f.write("seq,trip_id,price\n1,7-a-b,10.5\n")
     with open(b, "w") as f:
         f.write("price,seq,trip_id\n11.5,2,8-a-b\n")
-    out = S.read_snapshot_csvs(spark, [a, b])
+    out = files.read_snapshot_csvs(spark, [a, b])
     assert sorted((r.seq, r.trip_id, r.price) for r in out.collect()) == [
         (1, "7-a-b", 10.5), (2, "8-a-b", 11.5)]
 
