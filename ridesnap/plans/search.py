@@ -295,6 +295,29 @@ def poll_coverage(search_pages: DataFrame, late_after_hours: int = 1) -> DataFra
                 "pages", "trips", "late_pages"))
 
 
+def poll_fetch_span(search_pages: DataFrame) -> DataFrame:
+    """Per poll: how long its pages took to land after the poll started.
+
+    ``first_fetched_at`` and ``last_fetched_at`` bound the landing of the
+    poll's distinct pages; ``span_minutes`` is the time between them and
+    ``avg_lag_minutes``/``max_lag_minutes`` the mean and largest delay
+    from the poll start to a page's fetch.  A growing span means the
+    collector no longer finishes a poll before the next one starts.
+    """
+    pages = search_pages.select("request_id", "page_no", "scrape_date", "run_ts",
+                                "fetched_at").distinct()
+    lag = F.timestamp_diff("MICROSECOND", F.col("run_ts"), F.col("fetched_at")) / 60_000_000.0
+    return (pages.groupBy("scrape_date", "run_ts")
+            .agg(F.count(F.lit(1)).alias("pages"),
+                 F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at"),
+                 F.avg(lag).alias("avg_lag_minutes"), F.max(lag).alias("max_lag_minutes"))
+            .withColumn("span_minutes", F.timestamp_diff(
+                "MICROSECOND", F.col("first_fetched_at"), F.col("last_fetched_at")) / 60_000_000.0)
+            .select("scrape_date", "run_ts", "pages", "first_fetched_at", "last_fetched_at",
+                    "span_minutes", "avg_lag_minutes", "max_lag_minutes"))
+
+
 # ------------------------------------------------------------- response log
 
 LOG_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -381,6 +404,10 @@ def run_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_coverage(_pages(spark, data_dir))
 
 
+def run_poll_fetch_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return poll_fetch_span(_pages(spark, data_dir))
+
+
 def run_response_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed pages to a fresh log folder and read the log back."""
     path = run_folder(spark, "response_log")
@@ -578,3 +605,13 @@ def legacy_trip_rows(trips: DataFrame, column: str = "trip") -> DataFrame:
         F.col("_t.duration.value").alias("duration"),
         F.col("_t.price_with_commission.value").alias("price"),
         F.col("_t.seats").alias("seats"))
+
+POLL_FETCH_SPAN_SQL = r"""
+SELECT scrape_date, run_ts, count(*) AS pages, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at,
+       date_diff('microsecond', min(fetched_at), max(fetched_at)) / 60000000.0 AS span_minutes,
+       avg(date_diff('microsecond', run_ts, fetched_at) / 60000000.0) AS avg_lag_minutes,
+       max(date_diff('microsecond', run_ts, fetched_at) / 60000000.0) AS max_lag_minutes
+FROM (SELECT DISTINCT request_id, page_no, scrape_date, run_ts, fetched_at FROM search_pages)
+GROUP BY scrape_date, run_ts
+"""

@@ -177,6 +177,24 @@ def new_listings_per_poll(snapshots: DataFrame) -> DataFrame:
                     F.coalesce("n_gone", F.lit(0)).cast("bigint").alias("n_gone")))
 
 
+def route_price_trend(snapshots: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per route and day: trips on offer and the spread of their latest price.
+
+    Uses the latest version of each trip that day (as in the latest-version
+    table) with a price, so a trip listed in several polls counts once.
+    ``p10``, ``p50`` and ``p90`` are approximate percentiles from a bounded
+    summary merged across tasks (rank error at most n / ``accuracy``).
+    """
+    latest = latest_trip_versions(snapshots).where(F.col("price").isNotNull())
+    q = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
+    return (latest.groupBy("scrape_date", "origin_dept", "dest_dept")
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.avg("price").alias("avg_price"),
+                 q.alias("q"))
+            .select("scrape_date", "origin_dept", "dest_dept", "n_trips", "avg_price",
+                    F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
+                    F.col("q")[2].alias("p90")))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +233,10 @@ def run_price_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataFram
     return price_quantiles_by_route(_snapshots(spark, data_dir))
 
 
+def run_route_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_price_trend(_snapshots(spark, data_dir))
+
+
 def run_distinct_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_trips_approx(_snapshots(spark, data_dir))
 

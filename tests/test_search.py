@@ -25,6 +25,7 @@ CASES = [
     (Q.run_search_retry_progress, Q.SEARCH_RETRY_PROGRESS_SQL),
     (Q.run_poll_coverage, Q.POLL_COVERAGE_SQL),
     (Q.run_response_log, Q.RESPONSE_LOG_SQL),
+    (Q.run_poll_fetch_span, Q.POLL_FETCH_SPAN_SQL),
 ]
 
 

@@ -58,3 +58,21 @@ def test_quantiles_within_rank_tolerance(spark, sf_dir):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, "quantile must be one of the prices"
             assert min(abs(k - target) for k in ranks) <= tol
+
+
+def test_route_price_trend_percentiles(spark, sf_dir):
+    got = T.run_route_price_trend(spark, sf_dir).collect()
+    prices = (S.latest_trip_versions(S._snapshots(spark, sf_dir))
+              .where(F.col("price").isNotNull())
+              .groupBy("scrape_date", "origin_dept", "dest_dept")
+              .agg(F.array_sort(F.collect_list("price")).alias("p")).collect())
+    by_key = {(r.scrape_date, r.origin_dept, r.dest_dept): r.p for r in prices}
+    assert len(got) == len(by_key)
+    for r in got:
+        values = by_key[(r.scrape_date, r.origin_dept, r.dest_dept)]
+        assert r.n_trips == len(values)
+        assert abs(r.avg_price - sum(values) / len(values)) < 1e-9
+        assert r.p10 <= r.p50 <= r.p90 and r.p50 in values
+        target = math.ceil(0.5 * len(values))
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.p50]
+        assert min(abs(k - target) for k in ranks) <= math.ceil(0.01 * len(values))
