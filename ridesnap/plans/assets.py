@@ -62,11 +62,15 @@ def asset_worklist(rides: DataFrame, stored_users: DataFrame, blocked_users: Dat
     """
     chosen = check_roles(roles)
     cand = role_candidates(rides, chosen).where(F.col("thumbnail").isNotNull())
-    cand = skip_ids(skip_ids(cand, stored_users), blocked_users)
+    # Stored and blocked users lose all their candidates, so the best
+    # candidate per user can be picked first: the anti joins then see one
+    # row per user, and a busy user never skews them.
     best = latest_per_key(cand, ["user_id"],
                           ["file_date", "role_rank", "source_file", "row_no", "pos"],
                           payload=["thumbnail", "role", "file_date"])
-    return best
+    keyed = best.where(F.col("user_id").isNotNull())
+    remaining = skip_ids(skip_ids(keyed, stored_users), blocked_users)
+    return remaining.unionByName(best.where(F.col("user_id").isNull()))
 
 
 def stored_from_fetches(fetches: DataFrame) -> DataFrame:

@@ -278,7 +278,11 @@ def detail_coverage(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
                     F.count_if(F.col("status") == "ok").alias("ok"),
                     F.count_if(F.col("status") == "deleted").alias("deleted"),
                     F.count_if(F.col("status") == "failed").alias("failed")))
-    unmatched = (att.join(worklist, ["scrape_date", "num_id"], "left_anti")
+    # Attempts without a trip number match nothing; they bypass the join so
+    # their NULL key never piles into one shuffle partition.
+    keyed = att.where(F.col("num_id").isNotNull())
+    unmatched = (keyed.join(worklist, ["scrape_date", "num_id"], "left_anti")
+                 .unionByName(att.where(F.col("num_id").isNull()))
                  .groupBy("scrape_date")
                  .agg(F.count_distinct("trip_id").alias("unmatched_trips")))
     return (covered.join(unmatched, "scrape_date", "left")

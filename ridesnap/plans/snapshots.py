@@ -63,9 +63,16 @@ def latest_trip_versions(snapshots: DataFrame, day: dt.date | str | None = None)
 
 
 def first_seen_iteration(snapshots: DataFrame) -> DataFrame:
-    """Every trip row with ``iter_found``, the first poll of the day that listed it."""
-    day_trip = Window.partitionBy("scrape_date", "num_id")
-    return trip_rows(snapshots).withColumn("iter_found", F.min("day_counter").over(day_trip))
+    """Every trip row with ``iter_found``, the first poll of the day that listed it.
+
+    The first poll is a partial aggregate per trip and day joined back to
+    the rows, rather than a window, so a trip with a very large share of
+    the rows is pre-aggregated in every map task and its side of the join
+    can be split by adaptive skew handling.
+    """
+    rows = trip_rows(snapshots)
+    first = rows.groupBy(*DAY_KEY).agg(F.min("day_counter").alias("iter_found"))
+    return rows.join(first, DAY_KEY).select(*rows.columns, "iter_found")
 
 
 def latest_per_trip(snapshots: DataFrame) -> DataFrame:
@@ -162,18 +169,6 @@ def snapshots_for_day(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     return snapshots.where(F.col("scrape_date") == F.lit(day).cast("date"))
 
 
-def label_snapshot_rows(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot row with the first problem that applies, or ``ok``.
-
-    ``repeat`` marks each copy of a row after the first (copies share a
-    ``seq``); then ``empty_route`` (no trip id), ``bad_id`` (no number),
-    ``bad_time`` (departure not readable) and ``bad_price``.
-    """
-    copy_no = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
-    return snapshots.withColumn("_copy", copy_no).withColumn(
-        "reason", F.when(F.col("_copy") > 1, "repeat").otherwise(_first_reason())).drop("_copy")
-
-
 def _first_reason() -> Column:
     return (F.when(F.col("trip_id").isNull(), "empty_route")
             .when(F.col("num_id").isNull(), "bad_id")
@@ -197,10 +192,25 @@ def snapshot_validation(snapshots: DataFrame) -> DataFrame:
             .groupBy("scrape_date", "reason").agg(F.sum("k").alias("n_rows")))
 
 
-def write_quarantine(labelled: DataFrame, path: str) -> None:
-    """Append every row whose reason is not ``ok`` to a quarantine table."""
-    (labelled.where(F.col("reason") != "ok").write.mode("append")
-     .partitionBy("scrape_date").parquet(path))
+def quarantine_rows(snapshots: DataFrame) -> DataFrame:
+    """Every problem row with its reason and ``n_rows``, the landed copies it stands for.
+
+    Identical copies are collapsed by a hash aggregate (partial in every
+    map task, so a row landed a great many times costs one row per task):
+    the first copy carries its own problem, the other ``n - 1`` copies are
+    one ``repeat`` row.  Rows whose first copy is ``ok`` keep only their
+    ``repeat`` entry.
+    """
+    copies = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.array(F.struct(_first_reason().alias("reason"), F.lit(1).cast("bigint").alias("n_rows")),
+                    F.struct(F.lit("repeat").alias("reason"), (F.col("_n") - 1).alias("n_rows")))
+    return (copies.select(*snapshots.columns, F.inline(parts))
+            .where((F.col("n_rows") > 0) & (F.col("reason") != "ok")))
+
+
+def write_quarantine(snapshots: DataFrame, path: str) -> None:
+    """Append the problem rows (with reason and copy count) to a quarantine table."""
+    quarantine_rows(snapshots).write.mode("append").partitionBy("scrape_date").parquet(path)
 
 
 def late_snapshot_rows(snapshots: DataFrame) -> DataFrame:

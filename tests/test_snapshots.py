@@ -112,3 +112,21 @@ def test_route_sightings_csv_round_trip(spark, tmp_folder, sf_dir):
     back = spark.read.option("header", True).csv(path)
     assert back.columns == sightings.columns
     assert back.count() == sightings.count()
+
+
+def test_quarantine_counts_match_validation(spark, sf_dir, tmp_folder):
+    snaps = S._snapshots(spark, sf_dir)
+    S.write_quarantine(snaps, f"{tmp_folder}/quarantine")
+    back = spark.read.parquet(f"{tmp_folder}/quarantine")
+    got = {(r.scrape_date, r.reason): r.n for r in
+           back.groupBy("scrape_date", "reason").agg(F.sum("n_rows").alias("n")).collect()}
+    expected = {(r.scrape_date, r.reason): r.n_rows for r in
+                S.snapshot_validation(snaps).where(F.col("reason") != "ok").collect()}
+    assert got == expected
+
+
+def test_a_row_landed_many_times_is_one_repeat_entry(spark):
+    rows = [snap(1, 0, 7, "2024-03-01T20:00:00")] * 50 + [snap(2, 0, None, None)]
+    out = S.quarantine_rows(spark.createDataFrame(rows, SNAP)).collect()
+    assert sorted((r.seq, r.reason, r.n_rows) for r in out) == [(1, "repeat", 49),
+                                                                (2, "empty_route", 1)]
