@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ridesnap.functions.ids import num_id_before_dash
 from ridesnap.functions.times import file_date_of
 from ridesnap.operators.dedup import first_per_key, latest_per_key
+from ridesnap.operators.sequence import previous_in_key
 from ridesnap.plans.snapshots import trip_rows
 from ridesnap.sources.schemas import column_names
 from ridesnap.sources.tables import read_table
@@ -146,22 +147,22 @@ def passenger_additions(rides: DataFrame) -> DataFrame:
     """Passengers present in a parse of a ride but not in its previous parse.
 
     Parses of a trip are ordered by ``web_scrape_time``, ``source_file``,
-    ``row_no``; the previous parse's passenger ids come from ``lag``.  A
-    trip is parsed a handful of times, so the window partitions are small.
+    ``row_no``.  The previous parse's passenger ids come from
+    :func:`ridesnap.operators.sequence.previous_in_key`, which splits a trip
+    with very many parses over several tasks.
     """
     ids = F.transform(F.filter("passengers", lambda p: p.isNotNull()), lambda p: p["id"])
-    order = Window.partitionBy("trip_id").orderBy("web_scrape_time", "source_file", "row_no")
-    parses = (rides.select("trip_id", "web_scrape_time", "source_file", "row_no",
-                           F.coalesce(F.transform("passengers", lambda p: p["id"]),
-                                      F.array().cast("array<string>")).alias("all_ids"),
-                           F.coalesce(ids, F.array().cast("array<string>")).alias("ids"),
-                           _non_null_count("passengers").alias("new_count"))
-              .withColumn("prev_ids", F.lag("ids").over(order))
-              .withColumn("prev_count", F.lag("new_count").over(order))
-              .where(F.col("prev_ids").isNotNull()))
+    parses = rides.select("trip_id", "web_scrape_time", "source_file", "row_no",
+                          F.coalesce(F.transform("passengers", lambda p: p["id"]),
+                                     F.array().cast("array<string>")).alias("all_ids"),
+                          F.coalesce(ids, F.array().cast("array<string>")).alias("ids"),
+                          _non_null_count("passengers").alias("new_count"))
+    parses = previous_in_key(parses, ["trip_id"], ["web_scrape_time", "source_file", "row_no"],
+                             ["ids", "new_count"]).where(F.col("prev_ids").isNotNull())
     added = F.array_except(F.filter("ids", lambda x: x.isNotNull()), F.col("prev_ids"))
     out = parses.select("trip_id", F.col("web_scrape_time").alias("parse_time"), "all_ids",
-                        "prev_count", "new_count", F.explode(added).alias("user_id"))
+                        F.col("prev_new_count").alias("prev_count"), "new_count",
+                        F.explode(added).alias("user_id"))
     return out.select("trip_id", "parse_time", "user_id",
                       (F.array_position("all_ids", F.col("user_id")) - 1).cast("int").alias("pos"),
                       F.col("prev_count").cast("int"), F.col("new_count").cast("int"))

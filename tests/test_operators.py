@@ -196,3 +196,16 @@ def test_first_seen_and_latest_per_trip(spark, sf_dir):
     assert latest.count() == versions.count()
     assert latest.select("scrape_date", "num_id", "seq").exceptAll(
         versions.select("scrape_date", "num_id", "seq")).count() == 0
+
+
+def test_previous_in_key_splits_a_hot_key(spark):
+    from ridesnap.operators.sequence import previous_in_key
+
+    rows = [("hot", t, f"v{t}") for t in range(300)] + [("cold", t, f"c{t}") for t in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    out = previous_in_key(df, ["k"], ["t"], ["v"], partitions=7).collect()
+    got = {(r.k, r.t): r.prev_v for r in out}
+    assert len(got) == 303
+    assert got[("hot", 0)] is None and got[("cold", 0)] is None
+    assert all(got[("hot", t)] == f"v{t - 1}" for t in range(1, 300))
+    assert all(got[("cold", t)] == f"c{t - 1}" for t in range(1, 3))
