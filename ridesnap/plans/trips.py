@@ -157,24 +157,33 @@ def departure_hour_profile(snapshots: DataFrame) -> DataFrame:
 
 
 def new_listings_per_poll(snapshots: DataFrame) -> DataFrame:
-    """Per route and poll: trips listed, newly listed that day, and gone since the last poll."""
-    route_poll = ["scrape_date", "day_counter", "origin_dept", "dest_dept"]
-    present = trip_rows(snapshots).select(*route_poll, "num_id").distinct()
-    trip_on_route = Window.partitionBy("scrape_date", "origin_dept", "dest_dept", "num_id")
-    ordered = trip_on_route.orderBy("day_counter")
-    marked = (present
-              .withColumn("is_new", F.col("day_counter") == F.min("day_counter").over(trip_on_route))
-              .withColumn("next_counter", F.lead("day_counter").over(ordered)))
-    listed = marked.groupBy(*route_poll).agg(
-        F.count(F.lit(1)).alias("n_listed"), F.count_if("is_new").alias("n_new"))
-    gone = (marked.where(F.col("next_counter").isNull()
-                         | (F.col("next_counter") != F.col("day_counter") + 1))
-            .groupBy("scrape_date", (F.col("day_counter") + 1).alias("day_counter"),
-                     "origin_dept", "dest_dept")
-            .agg(F.count(F.lit(1)).alias("n_gone")))
-    return (listed.join(gone, route_poll, "left")
-            .select(*route_poll, "n_listed", "n_new",
-                    F.coalesce("n_gone", F.lit(0)).cast("bigint").alias("n_gone")))
+    """Per route and poll: trips listed, newly listed that day, and gone since the last poll.
+
+    Each trip on a route and day is reduced to the set of polls that listed
+    it (at most the day's polls).  From that set every listing poll gets
+    one ``listed`` mark (and ``new`` on the trip's first poll), and every
+    poll that follows a listing poll without listing the trip gets one
+    ``gone`` mark; a single aggregation then counts the marks per route and
+    poll.  No window or self-join is needed.
+    """
+    route = ["scrape_date", "origin_dept", "dest_dept"]
+    per_trip = (trip_rows(snapshots).groupBy(*route, "num_id")
+                .agg(F.array_sort(F.collect_set("day_counter")).alias("polls")))
+    first = F.array_min("polls")
+    listed = F.transform("polls", lambda c: F.struct(
+        c.alias("day_counter"), F.lit(1).alias("listed"),
+        (c == first).cast("int").alias("new"), F.lit(0).alias("gone")))
+    gone = F.transform(
+        F.filter("polls", lambda c: ~F.array_contains(F.col("polls"), c + 1)),
+        lambda c: F.struct((c + 1).alias("day_counter"), F.lit(0).alias("listed"),
+                           F.lit(0).alias("new"), F.lit(1).alias("gone")))
+    marks = per_trip.select(*route, F.inline(F.concat(listed, gone)))
+    counts = marks.groupBy("scrape_date", "day_counter", "origin_dept", "dest_dept").agg(
+        F.sum("listed").alias("n_listed"), F.sum("new").alias("n_new"),
+        F.sum("gone").alias("n_gone"))
+    return (counts.where(F.col("n_listed") > 0)
+            .select("scrape_date", "day_counter", "origin_dept", "dest_dept",
+                    *[F.col(c).cast("bigint") for c in ("n_listed", "n_new", "n_gone")]))
 
 
 def route_price_trend(snapshots: DataFrame, accuracy: int = 10_000) -> DataFrame:
