@@ -121,40 +121,46 @@ RATING_TYPE = ("array<struct<sender_uuid: string, sender_display_name: string, "
                "sender_profil_picture: string, global_rating: double>>")
 
 
-def parse_rating_pages(rating_pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``counted`` (a 200 whose body has a ratings array),
-    the typed ``ratings`` and the pager ``total``.
+def parse_rating_pages(rating_pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Pages with ``counted`` (a 200 whose body has a ratings array), the typed
+    ``ratings`` and the pager ``total``; bodies are parsed once and dropped.
 
     A page without ratings or pager (a driver nobody rated) or a failed
-    page adds nothing and never erases the other pages.
+    page adds nothing and never erases the other pages.  With ``distinct``
+    landed copies are dropped on the compact parsed rows.
     """
-    return (rating_pages.withColumn("_v", parse_json("body"))
-            .withColumn("ratings", F.when(is_json_object("body", F.col("_v")),
-                                          get_path(F.col("_v"), "$.ratings", RATING_TYPE)))
-            .withColumn("counted", F.coalesce((F.col("http_status") == 200)
-                                              & F.col("ratings").isNotNull(), F.lit(False)))
-            .withColumn("total", get_path(F.col("_v"), "$.pager.total", "int"))
-            .select("attempt_seq", "trip_id", "page_no", "http_status", "counted", "ratings",
-                    "total")
-            .distinct())
+    pages = (rating_pages.withColumn("_v", parse_json("body"))
+             .withColumn("ratings", F.when(is_json_object("body", F.col("_v")),
+                                           get_path(F.col("_v"), "$.ratings", RATING_TYPE)))
+             .withColumn("counted", F.coalesce((F.col("http_status") == 200)
+                                               & F.col("ratings").isNotNull(), F.lit(False)))
+             .withColumn("total", get_path(F.col("_v"), "$.pager.total", "int"))
+             .select("attempt_seq", "trip_id", "page_no", "http_status", "counted", "ratings",
+                     "total"))
+    return pages.distinct() if distinct else pages
 
 
 def rating_lists(rating_pages: DataFrame) -> DataFrame:
-    """Each attempt's reviewers over its counted pages, in page order."""
-    pages = parse_rating_pages(rating_pages)
-    counted = F.col("counted")
-    ids = F.transform("ratings", lambda r: r["sender_uuid"])
-    grouped = pages.groupBy("attempt_seq").agg(
+    """Each attempt's reviewers over its counted pages, in page order.
+
+    Pages are grouped per attempt with ``collect_set`` of compact parsed
+    pages, which also drops landed copies before the shuffle.
+    """
+    parsed = parse_rating_pages(rating_pages, distinct=False)
+    page = F.struct("page_no", "counted",
+                    F.transform("ratings", lambda r: r["sender_uuid"]).alias("ids"), "total")
+    grouped = parsed.groupBy("attempt_seq").agg(
         F.any_value("trip_id").alias("trip_id"),
-        F.collect_list(F.when(counted, F.struct(F.col("page_no"), ids.alias("ids")))).alias("_p"),
-        F.count_if(counted).cast("int").alias("pages_ok"),
-        F.count_if(~counted).cast("int").alias("pages_failed"),
-        F.min_by(F.col("total"), F.when(counted, F.col("page_no"))).alias("reported_total"))
-    reviewers = F.flatten(F.transform(F.array_sort("_p"), lambda p: p["ids"]))
-    return (grouped.withColumn("reviewer_ids", reviewers)
-            .select("attempt_seq", "trip_id", "reviewer_ids",
-                    F.size("reviewer_ids").alias("n_ratings"), "pages_ok", "pages_failed",
-                    "reported_total"))
+        F.array_sort(F.collect_set(page)).alias("_p"))
+    counted = F.filter("_p", lambda p: p["counted"])
+    reviewers = F.coalesce(F.flatten(F.transform(counted, lambda p: p["ids"])),
+                           F.array().cast("array<string>"))
+    return grouped.select(
+        "attempt_seq", "trip_id", reviewers.alias("reviewer_ids"),
+        F.size(reviewers).alias("n_ratings"),
+        F.size(counted).cast("int").alias("pages_ok"),
+        (F.size("_p") - F.size(counted)).cast("int").alias("pages_failed"),
+        F.get(counted, 0)["total"].alias("reported_total"))
 
 
 # -------------------------------------------------------------------- rides
