@@ -21,8 +21,14 @@ def extract_trip_id(link: Column | str) -> Column:
     return F.when(extracted != "", extracted)
 
 
-def extract_num_id(trip_id: Column | str) -> Column:
-    """The first run of digits anywhere in a trip id, as a bigint; else NULL."""
+def extract_num_id(trip_id: Column | str, before_dash: bool = False) -> Column:
+    """The first run of digits anywhere in a trip id, as a bigint; else NULL.
+
+    With ``before_dash`` the digits must sit right before the first ``-``
+    (see :func:`num_id_before_dash`).
+    """
+    if before_dash:
+        return num_id_before_dash(trip_id)
     digits = F.regexp_extract(_col(trip_id), r"([0-9]+)", 1)
     return F.when(digits != "", digits).try_cast("bigint")
 
