@@ -380,8 +380,10 @@ def run_poll_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_run_counters(_pages(spark, data_dir))
 
 
-def run_search_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_snapshot(_places(spark, data_dir), _pages(spark, data_dir))
+def run_search_snapshot(spark: SparkSession, data_dir: str,
+                        day: dt.date | str | None = None) -> DataFrame:
+    """The snapshot of one landed day, or of every landed day when ``day`` is None."""
+    return search_snapshot(_places(spark, data_dir), _pages(spark, data_dir), day=day)
 
 
 def run_search_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

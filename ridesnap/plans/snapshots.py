@@ -239,8 +239,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshots")
 
 
-def run_daily_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_worklist(_snapshots(spark, data_dir))
+def run_daily_worklist(spark: SparkSession, data_dir: str,
+                       day: dt.date | str | None = None) -> DataFrame:
+    """The worklist of one scrape date, or of every landed date when ``day`` is None."""
+    return daily_worklist(_snapshots(spark, data_dir), day=day)
 
 
 def run_daily_worklist_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
