@@ -92,3 +92,48 @@ def test_ride_stream_equals_batch_upsert(spark, small_dir, tmp_folder):
     got = J.rides_stream_upsert(spark, f"{tmp_folder}/rides/*", f"{tmp_folder}/w",
                                 max_files_per_trigger=1)
     assert sorted(got.collect()) == sorted(P.rides_upsert(rides).collect())
+
+
+def test_ride_stream_restart_and_file_seen_twice(spark, small_dir, tmp_folder):
+    rides = read_table(spark, small_dir, "rides")
+    staged = f"{tmp_folder}/staged"
+    land_in_chunks(rides, staged, 3, ["source_file", "row_no"])
+    landing = f"{tmp_folder}/landing"
+    os.makedirs(landing)
+    parts = sorted(os.listdir(staged))
+    names = []
+    for name in parts:
+        for f in os.listdir(f"{staged}/{name}"):
+            if f.endswith(".parquet"):
+                names.append((f"{staged}/{name}/{f}", f"{landing}/{name}-{f}"))
+    work = f"{tmp_folder}/work"
+    shutil.copy(*names[0])
+    J.rides_stream_upsert(spark, landing, work)
+    for src, dst in names[1:]:
+        shutil.copy(src, dst)
+    J.rides_stream_upsert(spark, landing, work)
+    # The first file lands again under another name: its rows change nothing.
+    shutil.copy(names[0][0], f"{landing}/again.parquet")
+    got = J.rides_stream_upsert(spark, landing, work)
+    assert sorted(got.collect()) == sorted(P.rides_upsert(rides).collect())
+
+
+def test_late_rows_update_their_own_day(spark, tmp_folder):
+    schema = ("seq bigint, scrape_date date, day_counter int, origin_dept int, commune string, "
+              "coord string, dest_dept int, api_scrape_time timestamp_ntz, link string, "
+              "trip_id string, num_id bigint, start_date_time string, end_date_time string, "
+              "price double")
+    import datetime as dt
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 3)
+    t = dt.datetime(2024, 3, 1, 6)
+    first = [(1, d1, 0, 1, "P", "c", 2, t, None, "7-a-b", 7, "2024-03-01T20:00:00", None, 10.0),
+             (2, d2, 0, 1, "P", "c", 2, t, None, "7-a-b", 7, "2024-03-03T20:00:00", None, 30.0)]
+    late = [(3, d1, 3, 1, "P", "c", 2, t, None, "7-a-b", 7, "2024-03-01T21:00:00", None, 12.0)]
+    landing = f"{tmp_folder}/landing"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/a")
+    work = f"{tmp_folder}/work"
+    J.incremental_latest(spark, f"{landing}/*", work)
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{landing}/b")
+    got = {(r.scrape_date, r.num_id): (r.day_counter, r.iter_found, r.price)
+           for r in J.incremental_latest(spark, f"{landing}/*", work).collect()}
+    assert got == {(d1, 7): (3, 0, 12.0), (d2, 7): (0, 0, 30.0)}
