@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridesnap.functions.times import local_date, parse_local_datetime, run_label
+from ridesnap.functions.times import local_date, parse_local_datetime
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.operators.filters import filter_departing_on
 from ridesnap.sources.tables import read_table

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridesnap.functions.ids import strip_query_suffix
-from ridesnap.functions.times import hours_between, local_date, parse_local_datetime
+from ridesnap.functions.times import hours_between, parse_local_datetime
 from ridesnap.operators.dedup import latest_per_key
 from ridesnap.plans.snapshots import latest_trip_versions, trip_rows
 from ridesnap.sources.tables import read_table

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridesnap.plans import assets as A
 from ridesnap.sources.files import scan_asset_inventory
