@@ -94,13 +94,24 @@ def stored_assets(fetches: DataFrame) -> DataFrame:
                        F.length("content").alias("n_bytes"), "content")
 
 
-def write_assets(assets: DataFrame, path: str) -> None:
-    """Write the image table keyed by user, replacing earlier versions.
+def write_assets(assets: DataFrame, path: str, run_id: str) -> None:
+    """Append one run's images as the ``run_id`` version of the image table.
 
     ``assets`` must come from the written fetch outcomes (see
-    :func:`fetch_assets`), never from a fresh download.
+    :func:`fetch_assets`), never from a fresh download.  Earlier versions
+    are kept on disk; :func:`read_assets` returns each user's latest image,
+    so a newer image replaces the older one for readers.
     """
-    assets.repartition("user_id").write.mode("overwrite").parquet(path)
+    (assets.withColumn("run_id", F.lit(run_id)).repartition("user_id")
+     .write.mode("append").partitionBy("run_id").parquet(path))
+
+
+def read_assets(spark: SparkSession, path: str) -> DataFrame:
+    """The image table: per user, the latest successful download over all versions."""
+    versions = spark.read.parquet(path).drop("run_id")
+    best = latest_per_key(versions, ["user_id"], ["fetched_at", "n_bytes", "content"],
+                          payload=["thumbnail", "fetched_at", "n_bytes", "content"])
+    return best.select("user_id", "thumbnail", "fetched_at", "n_bytes", "content")
 
 
 def blocklist_update(blocklist: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -220,13 +220,11 @@ def ride_details(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
 
 
 def write_rides(rides: DataFrame, path: str, run_id: str) -> None:
-    """Write one run's ride table partitioned by ``scrape_date`` and ``run_id``.
+    """Append one run's ride table partitioned by ``scrape_date`` and ``run_id``.
 
-    Partition overwrite is dynamic, so rerunning a run replaces only its own
-    folders and earlier runs stay as they are.
+    Earlier runs stay as they are; give every run its own ``run_id``.
     """
-    (rides.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (rides.withColumn("run_id", F.lit(run_id)).write.mode("append")
      .partitionBy("scrape_date", "run_id").parquet(path))
 
 

@@ -62,8 +62,9 @@ def merge_rides(spark: SparkSession, table_dir: str, new_rides: DataFrame) -> st
 
     The table folder holds ``version=N`` sub-folders; a merge reads the
     newest version, keeps the newest parse per trip over it and the new
-    rows, and writes version N+1.  Merging rows that are already in the
-    table gives the same rows again.  Returns the folder written.
+    rows, and writes version N+1 next to it; no version is ever replaced.
+    Merging rows that are already in the table gives the same rows again.
+    Returns the folder written.
     """
     latest = latest_version(spark, table_dir)
     merged = new_rides.select(*SCHEMA_COLUMNS)
@@ -74,7 +75,7 @@ def merge_rides(spark: SparkSession, table_dir: str, new_rides: DataFrame) -> st
                              ["web_scrape_time", "file_date", "source_file", "row_no"],
                              payload=[c for c in SCHEMA_COLUMNS if c != "trip_id"])
     target = f"{table_dir}/version={0 if latest is None else latest + 1}"
-    reduced.select(*SCHEMA_COLUMNS).write.mode("overwrite").parquet(target)
+    reduced.select(*SCHEMA_COLUMNS).write.mode("errorifexists").parquet(target)
     return target
 
 

@@ -208,13 +208,14 @@ def search_snapshot(places: DataFrame, search_pages: DataFrame,
     return _snapshot_rows(places, search_pages).select(*SNAPSHOT_COLUMNS)
 
 
-def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write the snapshot partitioned by ``scrape_date`` (no row index column).
+def write_snapshot(snapshot: DataFrame, path: str, run_id: str) -> None:
+    """Append one run's snapshot partitioned by ``scrape_date`` and ``run_id``.
 
-    Dynamic partition overwrite replaces only the days written.
+    No row index column is written and nothing already stored is replaced;
+    readers take the latest run of a day.
     """
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scrape_date").parquet(path))
+    (snapshot.withColumn("run_id", F.lit(run_id)).write.mode("append")
+     .partitionBy("scrape_date", "run_id").parquet(path))
 
 
 def search_worklist(places: DataFrame, search_pages: DataFrame) -> DataFrame:

@@ -145,23 +145,23 @@ def route_first_sightings(snapshots: DataFrame, day: dt.date | str | None = None
 def write_route_sightings(sightings: DataFrame, base_dir: str, run_ts: dt.datetime) -> str:
     """Store the route table as CSV with a header, labelled ``yyyyMMdd_HH``.
 
-    Returns the folder written.  No row index column is written.
+    Returns the folder written.  No row index column is written.  An
+    existing folder for the same hour is an error rather than replaced.
     """
     path = f"{base_dir.rstrip('/')}/route_sightings_{run_ts.strftime('%Y%m%d_%H')}"
-    (sightings.write.mode("overwrite").option("header", True)
+    (sightings.write.mode("errorifexists").option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
     return path
 
 
-def write_worklist(worklist: DataFrame, path: str) -> None:
-    """Write the worklist partitioned by ``scrape_date``.
+def write_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
+    """Append one run's worklist partitioned by ``scrape_date`` and ``run_id``.
 
-    Dynamic partition overwrite replaces only the days being written, so
-    re-running one day leaves the others untouched.
+    Nothing already stored is replaced; the detail fetcher reads the
+    latest run of its day.
     """
-    (worklist.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scrape_date").parquet(path))
+    (worklist.withColumn("run_id", F.lit(run_id)).write.mode("append")
+     .partitionBy("scrape_date", "run_id").parquet(path))
 
 
 def snapshots_for_day(snapshots: DataFrame, day: dt.date | str) -> DataFrame:

@@ -127,9 +127,10 @@ def _csv_safe(df: DataFrame) -> DataFrame:
 def write_snapshots_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table as CSV with a header; nested columns are written as JSON text.
 
-    No row index column is written.
+    No row index column is written; an existing folder is an error rather
+    than replaced.
     """
-    writer = (_csv_safe(df).write.mode("overwrite").option("header", True)
+    writer = (_csv_safe(df).write.mode("errorifexists").option("header", True)
               .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,11 +1,13 @@
 """A keyed result table fed by a streaming aggregation.
 
 Each micro-batch of an update-mode aggregation carries the new full value
-of every key it touched.  ``foreachBatch`` writes that batch to its own
-folder ``_batch=<id>`` (overwriting it, so a batch replayed after a failure
-writes the same folder again and nothing is counted twice).  The current
+of every key it touched.  ``foreachBatch`` appends that batch under its
+own folder ``_batch=<id>``.  A batch replayed after a failure appends the
+same rows again under the same id; since rows hold full values, not
+increments, the copies agree and nothing is counted twice.  The current
 table is the newest batch's row per key.  Together with the query's
-checkpoint this gives exactly-once results across stops and restarts.
+checkpoint this gives exactly-once results across stops and restarts,
+and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def start_keyed_sink(updates: DataFrame, table_dir: str, checkpoint_dir: str,
     """Start writing an update-mode streaming aggregation into ``table_dir``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/_batch={batch_id}")
+        batch.write.mode("append").parquet(f"{table_dir}/_batch={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

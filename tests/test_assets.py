@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridesnap.plans import assets as A
 from ridesnap.sources.files import scan_asset_inventory
@@ -64,6 +65,13 @@ def test_download_round_then_nothing_settled_is_fetched_again(spark, tmp_folder)
     assert states["c"][0] == "pending" and states["d"] == ("pending", "ConnectionError")
     stored = A.stored_assets(fetched).collect()
     assert [(r.user_id, r.n_bytes) for r in stored] == [("a", len(b"\xff\xd8fake-jpeg-bytes"))]
+    A.write_assets(A.stored_assets(fetched), f"{tmp_folder}/assets", "r1")
+    newer = fetched.where("user_id = 'a'").withColumn(
+        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY")).withColumn(
+        "content", F.lit(b"\xff\xd8newer"))
+    A.write_assets(A.stored_assets(newer), f"{tmp_folder}/assets", "r2")
+    images = A.read_assets(spark, f"{tmp_folder}/assets").collect()
+    assert [(r.user_id, bytes(r.content)) for r in images] == [("a", b"\xff\xd8newer")]
     empty = spark.createDataFrame([], "user_id string")
     update = A.blocklist_update(empty, fetched).collect()
     assert [(r.user_id, r.is_new) for r in update] == [("b", True)]

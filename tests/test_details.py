@@ -104,6 +104,7 @@ def test_ride_table_keeps_earlier_runs(spark, sf_dir, tmp_folder):
     n = rides.count()
     D.write_rides(rides, f"{tmp_folder}/rides", "run1")
     D.write_rides(rides, f"{tmp_folder}/rides", "run2")
-    D.write_rides(rides, f"{tmp_folder}/rides", "run2")
     back = spark.read.parquet(f"{tmp_folder}/rides")
     assert back.count() == 2 * n
+    assert back.where("run_id = 'run1'").drop("run_id").select(*rides.columns).exceptAll(
+        rides).count() == 0
