@@ -61,3 +61,59 @@ def test_merge_is_idempotent_and_order_free(spark, sf_dir, tmp_folder):
     merged = P.rides_upsert(spark.read.parquet(out))
     expected = P.rides_upsert(rides)
     assert sorted(merged.collect()) == sorted(expected.collect())
+
+
+RIDES = ("trip_id string, source_file string, row_no int, comment string, flags array<string>, "
+         "driver_id string, driver_display_name string, driver_gender string, "
+         "driver_thumbnail string, vehicle_make string, vehicle_model string, seats_total int, "
+         "web_scrape_time bigint, "
+         "passengers array<struct<id: string, display_name: string, gender: string, "
+         "thumbnail: string>>, "
+         "ratings array<struct<sender_uuid: string, sender_display_name: string, "
+         "sender_profil_picture: string>>")
+FILE = "2024-02-05_parsed_trip_results.pkl"
+
+
+def ride(trip, row, driver="d1", thumb="x", passengers=None, ratings=None, wst=100, file=FILE):
+    return (trip, file, row, None, None, driver, "Dee", "F", thumb, None, None, 3, wst,
+            passengers, ratings)
+
+
+def test_driver_with_two_thumbnails(spark):
+    df = spark.createDataFrame([ride("1-a-b", 0, thumb="x"), ride("2-a-b", 1, thumb="x"),
+                                ride("3-a-b", 2, thumb="y")], RIDES)
+    got = sorted((r.driver_thumbnail, r.trip_id) for r in P.driver_profiles(df).collect())
+    assert got == [("x", "1-a-b"), ("y", "3-a-b")]
+
+
+def test_passenger_rows_keep_positions(spark):
+    p = ("p1", "Pat", "M", "t")
+    df = spark.createDataFrame([ride("1-a-b", 0, passengers=[None, p]),
+                                ride("2-a-b", 1, passengers=[p]),
+                                ride("3-a-b", 2, passengers=None), ride("4-a-b", 3, passengers=[])],
+                               RIDES)
+    got = sorted((r.trip_id, r.pos, r.user_id) for r in P.passenger_manifest(df).collect())
+    assert got == [("1-a-b", 1, "p1"), ("2-a-b", 0, "p1")]
+
+
+def test_reviewer_keeps_the_later_name(spark):
+    df = spark.createDataFrame([ride("1-a-b", 0, ratings=[("r1", "Old", "a.jpeg"), None]),
+                                ride("2-a-b", 1, ratings=[("r1", "New", "b.jpeg"),
+                                                          (None, "x", "y")])], RIDES)
+    got = [(r.user_id, r.display_name, r.thumbnail, r.row_no) for r in
+           P.reviewer_profiles(df).collect()]
+    assert got == [("r1", "New", "b.jpeg", 1)]
+
+
+def test_worklist_prefers_driver_role(spark):
+    from ridesnap.plans.assets import asset_worklist
+
+    df = spark.createDataFrame([ride("1-a-b", 0, driver="u1", thumb="drv.jpeg"),
+                                ride("2-a-b", 1, driver="d2", thumb="z.jpeg",
+                                     ratings=[("u1", "U", "rev.jpeg")])], RIDES)
+    none = spark.createDataFrame([], "user_id string")
+    got = {r.user_id: (r.role, r.thumbnail) for r in asset_worklist(df, none, none).collect()}
+    assert got["u1"] == ("driver", "drv.jpeg")
+    stored = spark.createDataFrame([("u1",)], "user_id string")
+    again = {r.user_id for r in asset_worklist(df, stored, none).collect()}
+    assert again == {"d2"}

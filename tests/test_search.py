@@ -100,3 +100,13 @@ def test_outcome_classes(spark):
     out = {r.request_id: r.outcome for r in Q.search_page_outcomes(
         spark.createDataFrame(rows, PAGES)).collect()}
     assert out == {1: "ok", 2: "api_error", 3: "decode_error"}
+
+
+def test_run_counters_per_day(spark):
+    day2 = dt.date(2024, 3, 5)
+    rows = [page(1, 1, "{}"), page(2, 1, "{}"), page(3, 1, "{}")]
+    rows = [(r[0], r[1], dt.datetime(2024, 3, 4, h), *r[3:]) for r, h in zip(rows, (6, 11, 16))]
+    rows.append((4, day2, dt.datetime(2024, 3, 5, 6), 75, 69, 1, 1, dt.datetime(2024, 3, 5, 6), "{}"))
+    rows.append(rows[0])
+    out = Q.poll_run_counters(spark.createDataFrame(rows, PAGES)).orderBy("run_ts").collect()
+    assert [(r.day_counter, r.n_requests) for r in out] == [(0, 1), (1, 1), (2, 1), (0, 1)]
