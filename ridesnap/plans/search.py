@@ -179,7 +179,11 @@ def _snapshot_rows(places: DataFrame, search_pages: DataFrame) -> DataFrame:
     clean = places_clean(places).select(F.col("dept_num").alias("origin_dept"), "commune",
                                         "coord")
     trip_id = extract_trip_id(F.col("t.link"))
-    return (attach_origin(clean, rows.join(counters, ["scrape_date", "run_ts"], "left"))
+    # Both lookups are small dimension tables: one row per poll, and the
+    # place list (about a hundred departments); they are broadcast so the
+    # trip rows are never shuffled for them.
+    with_counter = rows.join(F.broadcast(counters), ["scrape_date", "run_ts"], "left")
+    return (attach_origin(F.broadcast(clean), with_counter)
             .select("request_id", F.col("pos").cast("int").alias("pos"), "scrape_date", "run_ts",
                     "day_counter", "origin_dept", "commune", "coord", "dest_dept", "try_no",
                     F.col("finished_at").alias("api_scrape_time"),

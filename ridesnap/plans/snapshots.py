@@ -217,16 +217,18 @@ def late_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """Per poll, the rows that landed after a later poll had begun landing.
 
     A row is late when some row of a later poll has a smaller ``seq``.  The
-    per-poll minimum ``seq`` is a tiny table (one row per poll), so its
-    suffix minimum over the poll order is a cheap window and the join back
-    to the rows is broadcast by adaptive execution.
+    per-poll minimum ``seq`` is a tiny table (one row per poll, so bounded
+    by the calendar days times the polls per day), so its suffix minimum
+    over the poll order is a cheap window and it is broadcast to the rows;
+    the rows are never shuffled by poll, which would put each whole poll in
+    one task.
     """
     rows = snapshots.select("seq", "scrape_date", "day_counter").distinct()
     polls = rows.groupBy("scrape_date", "day_counter").agg(F.min("seq").alias("min_seq"))
     later = Window.orderBy("scrape_date", "day_counter").rowsBetween(1, Window.unboundedFollowing)
     polls = polls.withColumn("later_min_seq", F.min("min_seq").over(later)).drop("min_seq")
     late = F.col("seq") > F.col("later_min_seq")
-    return (rows.join(polls, ["scrape_date", "day_counter"])
+    return (rows.join(F.broadcast(polls), ["scrape_date", "day_counter"])
             .groupBy("scrape_date", "day_counter")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(late).alias("n_late"),

@@ -101,7 +101,8 @@ def vanished_trips(snapshots: DataFrame) -> DataFrame:
     days = spans.select(
         "num_id", "last_seen", "departure",
         F.explode(F.sequence(F.to_date("last_seen"), F.to_date("departure"))).alias("poll_day"))
-    missed = (days.join(polls, "poll_day")
+    # One row per poll: bounded by the calendar days times the polls per day.
+    missed = (days.join(F.broadcast(polls), "poll_day")
               .where((F.col("poll_time") > F.col("last_seen"))
                      & (F.col("poll_time") < F.col("departure")))
               .groupBy("num_id", "last_seen", "departure")
