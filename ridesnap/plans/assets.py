@@ -73,6 +73,12 @@ def asset_worklist(rides: DataFrame, stored_users: DataFrame, blocked_users: Dat
     return remaining.unionByName(best.where(F.col("user_id").isNull()))
 
 
+def write_asset_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
+    """Append the worklist for the download step under its ``run_id``."""
+    worklist.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(
+        "run_id").parquet(path)
+
+
 def stored_from_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status") == 200).select("user_id")
 

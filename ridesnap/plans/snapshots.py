@@ -164,6 +164,27 @@ def write_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
      .partitionBy("scrape_date", "run_id").parquet(path))
 
 
+def reconcile_day(snapshots: DataFrame, day: dt.date | str, out_dir: str,
+                  run_ts: dt.datetime, run_id: str) -> dict[str, str]:
+    """The daily reconciliation run: worklist and route sightings of one day.
+
+    Both outputs come from one scan of the day's trip rows, kept with
+    ``persist`` for the two writes and released afterwards.  The worklist
+    is appended under ``run_id``; the route table is written as
+    hour-labelled CSV.  Returns the folders written.
+    """
+    from pyspark import StorageLevel
+
+    rows = trip_rows(_for_day(snapshots, day)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        worklist_dir = f"{out_dir.rstrip('/')}/worklist"
+        write_worklist(daily_worklist(rows), worklist_dir, run_id)
+        sightings_dir = write_route_sightings(route_first_sightings(rows), out_dir, run_ts)
+    finally:
+        rows.unpersist()
+    return {"worklist": worklist_dir, "route_sightings": sightings_dir}
+
+
 def snapshots_for_day(snapshots: DataFrame, day: dt.date | str) -> DataFrame:
     """Every snapshot row of one day, repeated rows kept."""
     return snapshots.where(F.col("scrape_date") == F.lit(day).cast("date"))

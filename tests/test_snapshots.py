@@ -130,3 +130,14 @@ def test_a_row_landed_many_times_is_one_repeat_entry(spark):
     out = S.quarantine_rows(spark.createDataFrame(rows, SNAP)).collect()
     assert sorted((r.seq, r.reason, r.n_rows) for r in out) == [(1, "repeat", 49),
                                                                 (2, "empty_route", 1)]
+
+
+def test_reconcile_day_writes_both_outputs(spark, sf_dir, tmp_folder):
+    snaps = S._snapshots(spark, sf_dir)
+    day = S.latest_day(snaps)
+    out = S.reconcile_day(snaps, day, tmp_folder, dt.datetime(2024, 3, 3, 18), "r1")
+    worklist = spark.read.parquet(out["worklist"])
+    assert worklist.count() == S.daily_worklist(snaps, day=day).count()
+    assert {r.scrape_date for r in worklist.select("scrape_date").distinct().collect()} == {day}
+    sightings = spark.read.option("header", True).csv(out["route_sightings"])
+    assert sightings.count() == S.route_first_sightings(snaps, day=day).count()
