@@ -125,18 +125,28 @@ def search_page_outcomes(search_pages: DataFrame) -> DataFrame:
     return parse_search_pages(search_pages).select(*OUTCOME_COLUMNS).distinct()
 
 
-def assembled_requests(search_pages: DataFrame) -> DataFrame:
+def assembled_requests(search_pages: DataFrame, content: str | None = "trips") -> DataFrame:
     """One row per request: envelope, ``ok`` (every page ok), ``n_pages``,
     ``finished_at`` and ``pages`` (distinct parsed pages sorted by page_no).
 
     Pages are grouped by request with ``collect_set`` of compact parsed
     pages, which drops landed copies and pre-aggregates in every map task;
-    bodies never cross the shuffle.  A request is one cursor chain of one
-    route and poll, so a group is bounded by the API's result list for one
-    search, not by the data volume.
+    bodies never cross the shuffle.  ``content`` says what each page
+    carries besides its outcome and counts: ``"trips"`` (the snapshot
+    fields of every trip), ``"links"`` (trip links only) or None, so jobs
+    that only count never shuffle trip data.  A request is one cursor chain
+    of one route and poll, so a group is bounded by the API's result list
+    for one search, not by the data volume.
     """
     parsed = parse_search_pages(search_pages)
-    page = F.struct("page_no", "outcome", "fetched_at", "n_trips", "trips")
+    fields = [F.col("page_no"), F.col("outcome"), F.col("fetched_at"), F.col("n_trips")]
+    if content == "trips":
+        fields.append(F.col("trips"))
+    elif content == "links":
+        fields.append(F.transform("trips", lambda t: t["link"]).alias("links"))
+    elif content is not None:
+        raise ValueError("content must be 'trips', 'links' or None")
+    page = F.struct(*fields)
     grouped = parsed.groupBy("request_id").agg(
         *[F.any_value(c).alias(c) for c in ENVELOPE[1:]],
         F.array_sort(F.collect_set(page)).alias("pages"))
@@ -150,15 +160,20 @@ def assembled_requests(search_pages: DataFrame) -> DataFrame:
 
 def search_request_results(search_pages: DataFrame) -> DataFrame:
     """Each request's trip links in page order, and whether every page was ok."""
-    req = assembled_requests(search_pages)
-    links = F.flatten(F.transform("pages", lambda p: F.transform(p["trips"],
-                                                                  lambda t: t["link"])))
+    req = assembled_requests(search_pages, content="links")
+    links = F.flatten(F.transform("pages", lambda p: p["links"]))
     trip_links = F.when(F.col("ok"), links)
     return req.select(*ENVELOPE, F.when(F.col("ok"), "ok").otherwise("failed").alias("outcome"),
                       "n_pages", F.when(F.col("ok"), F.size(links)).alias("n_trips"),
                       trip_links.alias("trip_links"), "finished_at")
 
 
+def request_outcomes(search_pages: DataFrame) -> DataFrame:
+    """Each request's envelope and ``outcome`` (ok when every page is ok), without trips."""
+    req = assembled_requests(search_pages, content=None)
+    return req.select(*ENVELOPE, F.when(F.col("ok"), "ok").otherwise("failed").alias("outcome"))
+
+
 def poll_run_counters(search_pages: DataFrame) -> DataFrame:
     """Number each day's polls from 0 in order of their start time."""
     polls = search_pages.groupBy("scrape_date", "run_ts").agg(
@@ -256,7 +271,7 @@ def search_retry_routes(places: DataFrame, search_pages: DataFrame) -> DataFrame
     """
     polls = search_pages.select("scrape_date", "run_ts").distinct()
     plan = planned_routes(places)
-    results = search_request_results(search_pages)
+    results = request_outcomes(search_pages)
     failed = F.col("outcome") == "failed"
     per_route = results.groupBy("scrape_date", "run_ts", "origin_dept", "dest_dept").agg(
         F.count_if(F.col("outcome") == "ok").alias("n_ok"),
@@ -271,7 +286,7 @@ def search_retry_routes(places: DataFrame, search_pages: DataFrame) -> DataFrame
 
 def search_retry_progress(search_pages: DataFrame) -> DataFrame:
     """Per poll and try number: requests made, succeeded and failed."""
-    results = search_request_results(search_pages)
+    results = request_outcomes(search_pages)
     return results.groupBy("scrape_date", "run_ts", "try_no").agg(
         F.count(F.lit(1)).alias("tried"),
         F.count_if(F.col("outcome") == "ok").alias("finished"),
@@ -280,7 +295,7 @@ def search_retry_progress(search_pages: DataFrame) -> DataFrame:
 
 def poll_coverage(search_pages: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Per poll: routes asked, answered and only failed, pages, trips, late pages."""
-    req = assembled_requests(search_pages)
+    req = assembled_requests(search_pages, content=None)
     cutoff = F.col("run_ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")
     per_request = req.select(
         "scrape_date", "run_ts", "origin_dept", "dest_dept", "ok", "n_pages",
