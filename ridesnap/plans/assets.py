@@ -218,17 +218,20 @@ def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`asset_inventory`."""
     return asset_inventory(read_table(spark, data_dir, "asset_files"))
 
 
 def run_asset_worklist(spark: SparkSession, data_dir: str,
                        roles: Sequence[str] | None = None) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`asset_worklist`."""
     chosen = check_roles(roles)
     return asset_worklist(read_table(spark, data_dir, "rides"), _inventory(spark, data_dir),
                           _blocklist(spark, data_dir), chosen)
 
 
 def run_asset_worklist_after_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`asset_worklist_after_fetch`."""
     fetches = read_table(spark, data_dir, "thumb_fetches")
     stored = _inventory(spark, data_dir).unionByName(stored_from_fetches(fetches))
     blocked = _blocklist(spark, data_dir).unionByName(blocked_from_fetches(fetches))
@@ -236,15 +239,18 @@ def run_asset_worklist_after_fetch(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_stored_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`stored_assets`."""
     return stored_assets(read_table(spark, data_dir, "thumb_fetches"))
 
 
 def run_blocklist_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`blocklist_update`."""
     return blocklist_update(_blocklist(spark, data_dir),
                             read_table(spark, data_dir, "thumb_fetches"))
 
 
 def run_asset_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`asset_fetch_outcomes`."""
     return asset_fetch_outcomes(read_table(spark, data_dir, "thumb_fetches"))
 
 

@@ -332,34 +332,42 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`attempt_outcomes`."""
     return attempt_outcomes(_attempts(spark, data_dir))
 
 
 def run_settled_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`settled_attempts`."""
     return settled_attempts(_attempts(spark, data_dir))
 
 
 def run_detail_retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`detail_retry_worklist`."""
     return detail_retry_worklist(_attempts(spark, data_dir))
 
 
 def run_detail_retry_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`detail_retry_progress`."""
     return detail_retry_progress(_attempts(spark, data_dir))
 
 
 def run_detail_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`detail_status_daily`."""
     return detail_status_daily(_attempts(spark, data_dir))
 
 
 def run_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`rating_lists`."""
     return rating_lists(_pages(spark, data_dir))
 
 
 def run_ride_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`ride_details`."""
     return ride_details(_attempts(spark, data_dir), _pages(spark, data_dir))
 
 
 def run_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`rejected_rides`."""
     return rejected_rides(_attempts(spark, data_dir))
 
 
@@ -371,10 +379,12 @@ def run_detail_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`detail_coverage`."""
     return detail_coverage(read_table(spark, data_dir, "snapshots"), _attempts(spark, data_dir))
 
 
 def run_driver_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`driver_rating_summary`."""
     return driver_rating_summary(_attempts(spark, data_dir), _pages(spark, data_dir))
 
 

@@ -285,50 +285,62 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rides_with_file_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`rides_with_file_date`."""
     return rides_with_file_date(_rides(spark, data_dir))
 
 
 def run_driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`driver_profiles`."""
     return driver_profiles(_rides(spark, data_dir))
 
 
 def run_passenger_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`passenger_manifest`."""
     return passenger_manifest(_rides(spark, data_dir))
 
 
 def run_reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`reviewer_profiles`."""
     return reviewer_profiles(_rides(spark, data_dir))
 
 
 def run_rides_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`rides_upsert`."""
     return rides_upsert(_rides(spark, data_dir))
 
 
 def run_passenger_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`passenger_additions`."""
     return passenger_additions(_rides(spark, data_dir))
 
 
 def run_ride_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`ride_occupancy`."""
     return ride_occupancy(_rides(spark, data_dir))
 
 
 def run_driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`driver_activity`."""
     return driver_activity(_rides(spark, data_dir))
 
 
 def run_reviewer_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`reviewer_roles`."""
     return reviewer_roles(_rides(spark, data_dir))
 
 
 def run_user_thumbnail_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`user_thumbnail_changes`."""
     return user_thumbnail_changes(_rides(spark, data_dir))
 
 
 def run_reviewer_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`reviewer_reach_approx`."""
     return reviewer_reach_approx(_rides(spark, data_dir))
 
 
 def run_ride_price_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`ride_price_occupancy`."""
     return ride_price_occupancy(_rides(spark, data_dir), read_table(spark, data_dir, "snapshots"))
 
 

@@ -377,6 +377,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_places_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`places_clean`."""
     return places_clean(_places(spark, data_dir))
 
 
@@ -389,14 +390,17 @@ def run_search_request_plan(spark: SparkSession, data_dir: str,
 
 
 def run_search_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`search_page_outcomes`."""
     return search_page_outcomes(_pages(spark, data_dir))
 
 
 def run_search_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`search_request_results`."""
     return search_request_results(_pages(spark, data_dir))
 
 
 def run_poll_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`poll_run_counters`."""
     return poll_run_counters(_pages(spark, data_dir))
 
 
@@ -407,26 +411,32 @@ def run_search_snapshot(spark: SparkSession, data_dir: str,
 
 
 def run_search_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`search_worklist`."""
     return search_worklist(_places(spark, data_dir), _pages(spark, data_dir))
 
 
 def run_search_route_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`search_route_supply`."""
     return search_route_supply(_places(spark, data_dir), _pages(spark, data_dir))
 
 
 def run_search_retry_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`search_retry_routes`."""
     return search_retry_routes(_places(spark, data_dir), _pages(spark, data_dir))
 
 
 def run_search_retry_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`search_retry_progress`."""
     return search_retry_progress(_pages(spark, data_dir))
 
 
 def run_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`poll_coverage`."""
     return poll_coverage(_pages(spark, data_dir))
 
 
 def run_poll_fetch_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`poll_fetch_span`."""
     return poll_fetch_span(_pages(spark, data_dir))
 
 

@@ -269,22 +269,27 @@ def run_daily_worklist(spark: SparkSession, data_dir: str,
 
 
 def run_daily_worklist_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`daily_worklist`."""
     return daily_worklist(_snapshots(spark, data_dir), horizon_days=1)
 
 
 def run_latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`latest_trip_versions`."""
     return latest_trip_versions(_snapshots(spark, data_dir))
 
 
 def run_worklist_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`worklist_price_drift`."""
     return worklist_price_drift(_snapshots(spark, data_dir))
 
 
 def run_iter_found_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`iter_found_distribution`."""
     return iter_found_distribution(daily_worklist(_snapshots(spark, data_dir)))
 
 
 def run_route_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`route_first_sightings`."""
     return route_first_sightings(_snapshots(spark, data_dir))
 
 
@@ -303,10 +308,12 @@ def run_snapshots_for_day(spark: SparkSession, data_dir: str,
 
 
 def run_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`snapshot_validation`."""
     return snapshot_validation(_snapshots(spark, data_dir))
 
 
 def run_late_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`late_snapshot_rows`."""
     return late_snapshot_rows(_snapshots(spark, data_dir))
 
 

@@ -212,50 +212,62 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trip_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`trip_price_history`."""
     return trip_price_history(_snapshots(spark, data_dir))
 
 
 def run_trip_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`trip_price_changes`."""
     return trip_price_changes(trip_price_history(_snapshots(spark, data_dir)))
 
 
 def run_route_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`route_supply_daily`."""
     return route_supply_daily(_snapshots(spark, data_dir))
 
 
 def run_top_routes_by_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`top_routes_by_supply`."""
     return top_routes_by_supply(route_supply_daily(_snapshots(spark, data_dir)))
 
 
 def run_trip_visibility_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`trip_visibility_span`."""
     return trip_visibility_span(_snapshots(spark, data_dir))
 
 
 def run_vanished_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`vanished_trips`."""
     return vanished_trips(_snapshots(spark, data_dir))
 
 
 def run_multi_route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`multi_route_trips`."""
     return multi_route_trips(_snapshots(spark, data_dir))
 
 
 def run_price_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`price_quantiles_by_route`."""
     return price_quantiles_by_route(_snapshots(spark, data_dir))
 
 
 def run_route_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`route_price_trend`."""
     return route_price_trend(_snapshots(spark, data_dir))
 
 
 def run_distinct_trips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`distinct_trips_approx`."""
     return distinct_trips_approx(_snapshots(spark, data_dir))
 
 
 def run_departure_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`departure_hour_profile`."""
     return departure_hour_profile(_snapshots(spark, data_dir))
 
 
 def run_new_listings_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`new_listings_per_poll`."""
     return new_listings_per_poll(_snapshots(spark, data_dir))
 
 

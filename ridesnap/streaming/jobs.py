@@ -161,21 +161,29 @@ def rides_stream_upsert(spark: SparkSession, source: str, work_dir: str,
 # ---------------------------------------------------------------- entry points
 
 def run_incremental_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed table of ``data_dir`` through :func:`incremental_latest` with a fresh
+    checkpoint under the shared folder, and return the final keyed table."""
     return incremental_latest(spark, single_file_glob(data_dir, "snapshots"),
                               run_folder(spark, "incremental_latest"))
 
 
 def run_streaming_attempt_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed table of ``data_dir`` through :func:`streaming_attempt_status` with a fresh
+    checkpoint under the shared folder, and return the final keyed table."""
     return streaming_attempt_status(spark, single_file_glob(data_dir, "attempts"),
                                     run_folder(spark, "streaming_attempt_status"))
 
 
 def run_streaming_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed table of ``data_dir`` through :func:`streaming_search_outcomes` with a fresh
+    checkpoint under the shared folder, and return the final keyed table."""
     return streaming_search_outcomes(spark, single_file_glob(data_dir, "search_pages"),
                                      run_folder(spark, "streaming_search_outcomes"))
 
 
 def run_rides_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed table of ``data_dir`` through :func:`rides_stream_upsert` with a fresh
+    checkpoint under the shared folder, and return the final keyed table."""
     return rides_stream_upsert(spark, single_file_glob(data_dir, "rides"),
                                run_folder(spark, "rides_stream_upsert"))
 
