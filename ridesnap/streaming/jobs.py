@@ -99,6 +99,7 @@ def attempt_status_updates(attempts: DataFrame) -> DataFrame:
 
 def streaming_attempt_status(spark: SparkSession, source: str, work_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the per-trip latest attempt status up to date with the landed attempts."""
     updates = attempt_status_updates(read_landing(spark, "attempts", source,
                                                   max_files_per_trigger))
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
@@ -111,23 +112,37 @@ OUTCOME_KEYS = ["scrape_date", "run_ts", "outcome"]
 OUTCOME_COLUMNS = ["scrape_date", "run_ts", "outcome", "pages"]
 
 
-def search_outcome_updates(pages: DataFrame) -> DataFrame:
+def search_outcome_updates(pages: DataFrame, lateness: str | None = None) -> DataFrame:
     """Streaming aggregate: distinct pages per poll and outcome.
 
     Landed copies of a page are dropped by a streaming de-duplication on
     ``(request_id, page_no)`` after parsing, so only compact rows are kept.
+    With ``lateness`` (for example ``"2 days"``) the poll start time is the
+    event time: de-duplication and counts keep state only for polls within
+    that bound of the newest poll seen, and pages of older polls are
+    dropped.
     """
-    parsed = (parse_search_pages(pages)
-              .select("request_id", "page_no", "scrape_date", "run_ts", "outcome")
-              .dropDuplicates(["request_id", "page_no"]))
-    return parsed.groupBy("scrape_date", "run_ts", "outcome").agg(
+    parsed = parse_search_pages(pages).select("request_id", "page_no", "scrape_date", "run_ts",
+                                              "outcome")
+    if not lateness:
+        distinct = parsed.dropDuplicates(["request_id", "page_no"])
+        return distinct.groupBy("scrape_date", "run_ts", "outcome").agg(
+            F.count(F.lit(1)).alias("pages"))
+    timed = (parsed.withColumn("poll_ts", F.col("run_ts").cast("timestamp"))
+             .withWatermark("poll_ts", lateness)
+             .dropDuplicatesWithinWatermark(["request_id", "page_no"]))
+    counts = timed.groupBy("scrape_date", "poll_ts", "outcome").agg(
         F.count(F.lit(1)).alias("pages"))
+    return counts.select("scrape_date", F.col("poll_ts").cast("timestamp_ntz").alias("run_ts"),
+                         "outcome", "pages")
 
 
 def streaming_search_outcomes(spark: SparkSession, source: str, work_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              lateness: str | None = None) -> DataFrame:
+    """Bring the per-poll page outcome counts up to date with the landed pages."""
     updates = search_outcome_updates(read_landing(spark, "search_pages", source,
-                                                  max_files_per_trigger))
+                                                  max_files_per_trigger), lateness)
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
     return read_keyed_table(spark, f"{work_dir}/table", OUTCOME_KEYS, OUTCOME_COLUMNS)
 
@@ -153,6 +168,7 @@ def ride_upsert_updates(rides: DataFrame) -> DataFrame:
 
 def rides_stream_upsert(spark: SparkSession, source: str, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the current ride table up to date with the landed ride files."""
     updates = ride_upsert_updates(read_landing(spark, "rides", source, max_files_per_trigger))
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
     return read_keyed_table(spark, f"{work_dir}/table", RIDE_KEYS, RIDE_COLUMNS)
