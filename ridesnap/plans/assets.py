@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.joins import skip_ids
 from ridesnap.plans.people import (
-    DRIVER_PROFILES_SQL, PASSENGER_MANIFEST_SQL, REVIEWER_PROFILES_SQL, role_candidates,
+    DRIVER_PROFILES_SQL, PASSENGER_MANIFEST_SQL, REVIEWER_PROFILES_SQL, TAGGED_RIDES_SQL,
+    role_candidates, with_file_date,
 )
 from ridesnap.session import run_folder
 from ridesnap.sources.tables import read_table
@@ -79,6 +80,33 @@ def write_asset_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
         "run_id").parquet(path)
 
 
+def thumbnail_coverage(rides: DataFrame, stored_users: DataFrame) -> DataFrame:
+    """Per file date and role, the share of users seen whose picture is stored.
+
+    Users are drivers, passengers (non-null ids) and rating senders of the
+    parsed rides of that date; a user counts as stored when the store
+    listing holds their image.  Distinct (date, role, user) rows are formed
+    first and joined to the stored ids once.
+    """
+    tagged = with_file_date(rides).where(F.col("file_date").isNotNull())
+    drivers = tagged.select("file_date", F.lit("driver").alias("role"),
+                            F.col("driver_id").alias("user_id"))
+    passengers = tagged.select("file_date", F.lit("passenger").alias("role"),
+                               F.explode("passengers").alias("p")).select(
+        "file_date", "role", F.col("p.id").alias("user_id"))
+    reviewers = tagged.select("file_date", F.lit("reviewer").alias("role"),
+                              F.explode("ratings").alias("r")).select(
+        "file_date", "role", F.col("r.sender_uuid").alias("user_id"))
+    seen = (drivers.unionByName(passengers).unionByName(reviewers)
+            .where(F.col("user_id").isNotNull()).distinct())
+    stored = stored_users.select("user_id").where(F.col("user_id").isNotNull()).distinct() \
+        .withColumn("stored", F.lit(True))
+    marked = seen.join(stored, "user_id", "left")
+    return (marked.groupBy("file_date", "role")
+            .agg(F.count(F.lit(1)).alias("n_users"), F.count("stored").alias("n_stored"))
+            .withColumn("stored_share", F.col("n_stored") / F.col("n_users")))
+
+
 def stored_from_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status") == 200).select("user_id")
 
@@ -238,6 +266,11 @@ def run_asset_worklist_after_fetch(spark: SparkSession, data_dir: str) -> DataFr
     return asset_worklist(read_table(spark, data_dir, "rides"), stored, blocked)
 
 
+def run_thumbnail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`thumbnail_coverage`."""
+    return thumbnail_coverage(read_table(spark, data_dir, "rides"), _inventory(spark, data_dir))
+
+
 def run_stored_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`stored_assets`."""
     return stored_assets(read_table(spark, data_dir, "thumb_fetches"))
@@ -332,3 +365,19 @@ SELECT user_id,
        arg_max_null(error, (fetched_at, coalesce(http_status, -2147483648))) AS last_error
 FROM thumb_fetches GROUP BY user_id
 """
+
+THUMBNAIL_COVERAGE_SQL = r"""
+WITH t AS (SELECT * FROM (""" + TAGGED_RIDES_SQL + r""") WHERE file_date IS NOT NULL),
+seen AS (SELECT DISTINCT file_date, role, user_id FROM (
+           SELECT file_date, 'driver' AS role, driver_id AS user_id FROM t
+           UNION ALL SELECT file_date, 'passenger', p.id FROM (
+             SELECT file_date, unnest(passengers) AS p FROM t)
+           UNION ALL SELECT file_date, 'reviewer', r.sender_uuid FROM (
+             SELECT file_date, unnest(ratings) AS r FROM t))
+         WHERE user_id IS NOT NULL),
+stored AS (SELECT DISTINCT user_id FROM (""" + ASSET_INVENTORY_SQL + r"""))
+SELECT file_date, role, count(*) AS n_users, count(stored.user_id) AS n_stored,
+       count(stored.user_id) / count(*) AS stored_share
+FROM seen LEFT JOIN stored USING (user_id)
+GROUP BY file_date, role
+"""

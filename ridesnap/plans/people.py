@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridesnap.functions.ids import num_id_before_dash
-from ridesnap.functions.times import file_date_of
+from ridesnap.functions.times import file_date_of, local_date
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.operators.sequence import previous_in_key
 from ridesnap.plans.snapshots import trip_rows
@@ -254,6 +254,31 @@ def ride_price_occupancy(rides: DataFrame, snapshots: DataFrame) -> DataFrame:
                     n.alias("n_passengers")))
 
 
+def driver_repeat_routes(rides: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Drivers offering the same route on several days.
+
+    Each parsed ride is tied to the routes its trip number was listed on
+    (snapshot trip rows, any poll) and the departure dates listed for it;
+    per driver and route, ``n_departure_days`` counts the distinct
+    departure dates and ``n_trips`` the distinct trip numbers.  Routes
+    driven on one date only are left out, so a single trip listed over
+    several days does not count as a repeat.  Both sides are reduced to
+    distinct compact rows before the join, so a trip listed very often or a
+    busy driver is pre-aggregated in every map task.
+    """
+    listed = (trip_rows(snapshots)
+              .select("num_id", "origin_dept", "dest_dept",
+                      local_date("start_date_time").alias("dep_date"))
+              .where(F.col("dep_date").isNotNull()).distinct())
+    drivers = (with_file_date(rides).where(F.col("num_id").isNotNull())
+               .select("driver_id", "num_id").distinct())
+    per_route = (drivers.join(listed, "num_id")
+                 .groupBy("driver_id", "origin_dept", "dest_dept")
+                 .agg(F.count_distinct("dep_date").alias("n_departure_days"),
+                      F.count_distinct("num_id").alias("n_trips")))
+    return per_route.where(F.col("n_departure_days") >= 2)
+
+
 def role_candidates(rides: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Thumbnail candidates of the chosen roles (see :mod:`ridesnap.plans.assets`)."""
     frames = []
@@ -339,6 +364,11 @@ def run_reviewer_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewer_reach_approx(_rides(spark, data_dir))
 
 
+def run_driver_repeat_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`driver_repeat_routes`."""
+    return driver_repeat_routes(_rides(spark, data_dir), read_table(spark, data_dir, "snapshots"))
+
+
 def run_ride_price_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`ride_price_occupancy`."""
     return ride_price_occupancy(_rides(spark, data_dir), read_table(spark, data_dir, "snapshots"))
@@ -478,3 +508,17 @@ SELECT c.trip_id, c.num_id, lp.origin_dept, lp.dest_dept, lp.last_price, c.seats
          AS n_passengers
 FROM c JOIN ids USING (num_id) LEFT JOIN lp USING (num_id)
 """
+
+DRIVER_REPEAT_ROUTES_SQL = r"""
+WITH l AS (SELECT DISTINCT num_id, origin_dept, dest_dept, dep_date FROM (
+             SELECT *, CAST(TRY_CAST(regexp_replace(start_date_time,
+               '([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]*)?)?)\s*(Z|[+-][0-9]{2}:?[0-9]{2})$', '\1')
+               AS TIMESTAMP) AS DATE) AS dep_date
+             FROM snapshots WHERE trip_id IS NOT NULL AND num_id IS NOT NULL)
+           WHERE dep_date IS NOT NULL),
+d AS (SELECT DISTINCT driver_id, num_id FROM (""" + TAGGED_RIDES_SQL + r""") WHERE num_id IS NOT NULL)
+SELECT driver_id, origin_dept, dest_dept, count(DISTINCT dep_date) AS n_departure_days,
+       count(DISTINCT num_id) AS n_trips
+FROM d JOIN l USING (num_id)
+GROUP BY 1, 2, 3 HAVING count(DISTINCT dep_date) >= 2
+"""

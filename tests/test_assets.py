@@ -17,6 +17,7 @@ CASES = [
     (A.run_stored_assets, A.STORED_ASSETS_SQL),
     (A.run_blocklist_update, A.BLOCKLIST_UPDATE_SQL),
     (A.run_asset_fetch_outcomes, A.ASSET_FETCH_OUTCOMES_SQL),
+    (A.run_thumbnail_coverage, A.THUMBNAIL_COVERAGE_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (P.run_reviewer_roles, P.REVIEWER_ROLES_SQL),
     (P.run_user_thumbnail_changes, P.USER_THUMBNAIL_CHANGES_SQL),
     (P.run_ride_price_occupancy, P.RIDE_PRICE_OCCUPANCY_SQL),
+    (P.run_driver_repeat_routes, P.DRIVER_REPEAT_ROUTES_SQL),
 ]
 
 
