@@ -65,3 +65,48 @@ def test_worklist_matches_plain_reading(spark, rows):
     copies = S.daily_worklist(df.unionByName(df))
     assert {tuple(r) for r in copies.collect()} == got
     assert all(r.iter_found <= r.day_counter for r in S.latest_trip_versions(df).collect())
+
+
+PAGES = ("request_id bigint, scrape_date date, run_ts timestamp_ntz, origin_dept int, "
+         "dest_dept int, try_no int, page_no int, fetched_at timestamp_ntz, body string")
+
+page_kind = st.sampled_from(["trips", "empty", "html", "quota"])
+
+
+def page_body(kind, request, page, n):
+    if kind == "html":
+        return "<html>502</html>"
+    if kind == "quota":
+        return '{"message": "quota"}'
+    trips = [] if kind == "empty" else [
+        '{"link": "https://x/trip?id=%d%02d%d-a-b", "waypoints": '
+        '[{"date_time": "2024-03-01T08:00:00"}], "price": %d}' % (request, page, i, i)
+        for i in range(n)]
+    return '{"trips": [%s]}' % ", ".join(trips)
+
+
+request_pages = st.lists(st.tuples(page_kind, st.integers(0, 3), st.booleans()),
+                         min_size=1, max_size=4)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(request_pages, min_size=1, max_size=4), st.randoms())
+def test_request_assembly_matches_plain_reading(spark, requests, rnd):
+    from ridesnap.plans import search as Q
+
+    rows, expected = [], {}
+    for req, pages in enumerate(requests, start=1):
+        links, ok = [], True
+        for no, (kind, n, copy) in enumerate(pages, start=1):
+            body = page_body(kind, req, no, n)
+            row = (req, DAYS[0], dt.datetime(2024, 3, 1, 6), 75, 69, 1, no,
+                   dt.datetime(2024, 3, 1, 6, no), body)
+            rows += [row, row] if copy else [row]
+            if kind in ("html", "quota"):
+                ok = False
+            elif kind == "trips":
+                links += [f"https://x/trip?id={req}{no:02d}{i}-a-b" for i in range(n)]
+        expected[req] = (("ok", links) if ok else ("failed", None), len(pages))
+    rnd.shuffle(rows)
+    got = Q.search_request_results(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r.request_id: ((r.outcome, r.trip_links), r.n_pages) for r in got} == expected
