@@ -41,7 +41,7 @@ def test_null_blocklist_entry_blocks_nobody(spark):
 
 
 def offline_fetcher(url: str):
-    """Answers made up for the test: a status chosen by the URL text."""
+    """Answers made up for the test: a status chosen by the URL text, fake image bytes."""
     if "boom" in url:
         raise ConnectionError("made-up failure")
     if url.endswith("403"):

@@ -59,6 +59,7 @@ def test_retry_and_settled(spark):
 
 
 def test_rejected_reasons(spark):
+    # Ride bodies made up for the test, including a deliberately broken one.
     body_no_vehicle = '{"multimodal_id":{"id":"x"},"driver":{"id":"d"},"seats":{"total":3}}'
     rows = [(1, None, "a", 1, True, 200, 404, None, None, None),
             (2, None, "b", 1, True, 200, 200, None, body_no_vehicle, None),
@@ -77,6 +78,7 @@ def test_rejected_reasons(spark):
 
 
 def test_rating_pages_in_order_and_failed_pages_skipped(spark):
+    # Rating pages made up for the test; page 3 is a deliberately broken body.
     page = '{{"ratings":[{items}],"pager":{{"total":{total}}}}}'
     r = lambda u: '{"sender_uuid":"%s"}' % u
     rows = [(1, "t", 2, 200, page.format(items=r("c"), total=3)),

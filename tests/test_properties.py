@@ -14,6 +14,7 @@ SNAP = ("seq bigint, scrape_date date, day_counter int, origin_dept int, commune
         "trip_id string, num_id bigint, start_date_time string, end_date_time string, "
         "price double")
 DAYS = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+# Departure texts made up for the test, including unreadable ones.
 STARTS = ["2024-03-01T08:00:00", "2024-03-01T23:59:00+01:00", "2024-03-02T00:10:00",
           "2024-03-03T09:00:00", "None", None, "garbage"]
 
@@ -74,6 +75,7 @@ page_kind = st.sampled_from(["trips", "empty", "html", "quota"])
 
 
 def page_body(kind, request, page, n):
+    """A search page body made up for the test (HTML and quota errors included)."""
     if kind == "html":
         return "<html>502</html>"
     if kind == "quota":

@@ -72,6 +72,7 @@ def trip(i, waypoints=2):
 
 
 def test_pages_assembled_in_order_and_failures_kept(spark):
+    # Search pages made up for the test; request 2 ends in a broken HTML page.
     rows = [page(1, 2, '{"trips":[%s]}' % trip(3)),
             page(1, 1, '{"trips":[%s,%s],"next_cursor":"c"}' % (trip(1, 3), trip(2, 1))),
             page(2, 1, '{"trips":[%s],"next_cursor":"c"}' % trip(4)),
@@ -95,6 +96,7 @@ def test_pages_assembled_in_order_and_failures_kept(spark):
 
 
 def test_outcome_classes(spark):
+    # Bodies made up for the test: an empty result, a quota error, broken HTML.
     rows = [page(1, 1, '{"trips":[]}'), page(2, 1, '{"error":"x"}'), page(3, 1, "<html>"),
             page(3, 1, "<html>")]
     out = {r.request_id: r.outcome for r in Q.search_page_outcomes(
