@@ -299,7 +299,7 @@ def run_fetch_assets(spark: SparkSession, data_dir: str, fetcher: Fetcher | None
 
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the landed tables that state what the jobs return.
 
 ASSET_INVENTORY_SQL = r"""

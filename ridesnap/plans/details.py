@@ -388,7 +388,7 @@ def run_driver_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_rating_summary(_attempts(spark, data_dir), _pages(spark, data_dir))
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the landed tables that state what the jobs return.
 
 CLASSIFIED_ATTEMPTS_SQL = r"""

@@ -374,7 +374,7 @@ def run_ride_price_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_price_occupancy(_rides(spark, data_dir), read_table(spark, data_dir, "snapshots"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the landed tables that state what the jobs return.
 
 TAGGED_RIDES_SQL = r"""

@@ -449,7 +449,7 @@ def run_response_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the landed tables that state what the jobs return.
 
 PLACES_CLEAN_SQL = r"""

@@ -317,7 +317,7 @@ def run_late_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_snapshot_rows(_snapshots(spark, data_dir))
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what the jobs above return; the tests compare both.
 

@@ -271,7 +271,7 @@ def run_new_listings_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_listings_per_poll(_snapshots(spark, data_dir))
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _LOCAL_TS = (r"TRY_CAST(regexp_replace({c}, '([0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]*)?)?)"
              r"\s*(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '\1') AS TIMESTAMP)")

@@ -206,7 +206,7 @@ def run_rides_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the landed tables giving the final streamed tables.
 
 INCREMENTAL_LATEST_SQL = r"""

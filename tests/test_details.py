@@ -1,4 +1,4 @@
-"""Ride-detail jobs against reference SQL and hand-made edge cases."""
+"""Ride-detail jobs against the SQL stating their results and hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_result_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.sql(sql).df())
 
 

@@ -1,4 +1,4 @@
-"""Trip analytics against reference SQL, plus checks of the approximate jobs."""
+"""Trip analytics against the SQL stating their results, plus checks of the approximate jobs."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_result_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.sql(sql).df())
 
 
