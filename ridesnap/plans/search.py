@@ -326,12 +326,15 @@ def poll_fetch_span(search_pages: DataFrame) -> DataFrame:
     """
     pages = search_pages.select("request_id", "page_no", "scrape_date", "run_ts",
                                 "fetched_at").distinct()
-    lag = F.timestamp_diff("MICROSECOND", F.col("run_ts"), F.col("fetched_at")) / 60_000_000.0
+    lag = F.timestamp_diff("MICROSECOND", F.col("run_ts"), F.col("fetched_at"))
+    # The mean is an exact integer sum of microseconds divided once, so it
+    # does not depend on how rows are split over tasks.
     return (pages.groupBy("scrape_date", "run_ts")
             .agg(F.count(F.lit(1)).alias("pages"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"),
-                 F.avg(lag).alias("avg_lag_minutes"), F.max(lag).alias("max_lag_minutes"))
+                 (F.sum(lag) / F.count(F.lit(1)) / 60_000_000.0).alias("avg_lag_minutes"),
+                 (F.max(lag) / 60_000_000.0).alias("max_lag_minutes"))
             .withColumn("span_minutes", F.timestamp_diff(
                 "MICROSECOND", F.col("first_fetched_at"), F.col("last_fetched_at")) / 60_000_000.0)
             .select("scrape_date", "run_ts", "pages", "first_fetched_at", "last_fetched_at",
@@ -641,9 +644,12 @@ def legacy_trip_rows(trips: DataFrame, column: str = "trip") -> DataFrame:
 POLL_FETCH_SPAN_SQL = r"""
 SELECT scrape_date, run_ts, count(*) AS pages, min(fetched_at) AS first_fetched_at,
        max(fetched_at) AS last_fetched_at,
-       date_diff('microsecond', min(fetched_at), max(fetched_at)) / 60000000.0 AS span_minutes,
-       avg(date_diff('microsecond', run_ts, fetched_at) / 60000000.0) AS avg_lag_minutes,
-       max(date_diff('microsecond', run_ts, fetched_at) / 60000000.0) AS max_lag_minutes
+       date_diff('microsecond', min(fetched_at), max(fetched_at)) / CAST(60000000 AS DOUBLE)
+         AS span_minutes,
+       sum(date_diff('microsecond', run_ts, fetched_at)) / count(*) / CAST(60000000 AS DOUBLE)
+         AS avg_lag_minutes,
+       max(date_diff('microsecond', run_ts, fetched_at)) / CAST(60000000 AS DOUBLE)
+         AS max_lag_minutes
 FROM (SELECT DISTINCT request_id, page_no, scrape_date, run_ts, fetched_at FROM search_pages)
 GROUP BY scrape_date, run_ts
 """

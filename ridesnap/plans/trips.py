@@ -318,7 +318,7 @@ s AS (SELECT num_id, min(api_scrape_time) AS first_seen, max(api_scrape_time) AS
              arg_max_null(start_date_time, (scrape_date, day_counter, seq)) AS start_date_time
       FROM t GROUP BY num_id)
 SELECT num_id, first_seen, last_seen, polls_seen, departure,
-       date_diff('microsecond', first_seen, departure) / 3600000000.0 AS lead_hours
+       date_diff('microsecond', first_seen, departure) / CAST(3600000000 AS DOUBLE) AS lead_hours
 FROM (SELECT *, """ + _LOCAL_TS.format(c="start_date_time") + r""" AS departure FROM s)
 """
 
