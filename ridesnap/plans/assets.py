@@ -201,34 +201,44 @@ def http_fetcher(timeout: float = 10.0) -> Fetcher:
     return fetch
 
 
-def _fetch_batches(fetcher: Fetcher) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_batches(fetcher: Fetcher, concurrency: int
+                   ) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(url: str):
+        try:
+            status, body, error = fetcher(url)
+        except Exception as exc:
+            status, body, error = None, None, type(exc).__name__
+        return status, body, error, pd.Timestamp.now()
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for user, url in zip(batch["user_id"], batch["thumbnail"]):
-                try:
-                    status, body, error = fetcher(url)
-                except Exception as exc:
-                    status, body, error = None, None, type(exc).__name__
-                out.append((user, url, status, body, error, pd.Timestamp.now()))
-            yield pd.DataFrame(out, columns=["user_id", "thumbnail", "http_status", "content",
-                                             "error", "fetched_at"]).astype(
-                {"http_status": "Int32"})
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for batch in batches:
+                results = list(pool.map(one, batch["thumbnail"]))
+                out = [(user, url, *res) for user, url, res in
+                       zip(batch["user_id"], batch["thumbnail"], results)]
+                yield pd.DataFrame(out, columns=["user_id", "thumbnail", "http_status",
+                                                 "content", "error", "fetched_at"]).astype(
+                    {"http_status": "Int32"})
     return run
 
 
-def fetch_assets(worklist: DataFrame, fetcher: Fetcher, partitions: int | None = None) -> DataFrame:
+def fetch_assets(worklist: DataFrame, fetcher: Fetcher, partitions: int | None = None,
+                 concurrency: int = 8) -> DataFrame:
     """Download each worklist thumbnail, one outcome row per input row.
 
-    The worklist is spread over ``partitions`` tasks and each task calls
-    ``fetcher`` row by row; an exception becomes an outcome with its name
-    in ``error``, so one bad row never fails the job.  Write the result
-    before deriving anything from it, since recomputing it fetches again.
+    The worklist is spread over ``partitions`` tasks; each task keeps up to
+    ``concurrency`` downloads in flight (the work waits on the network, not
+    the CPU) and returns outcomes in input order.  An exception becomes an
+    outcome with its name in ``error``, so one bad row never fails the
+    job.  Write the result before deriving anything from it, since
+    recomputing it fetches again.
     """
     rows = worklist.select("user_id", "thumbnail")
     if partitions:
         rows = rows.repartition(partitions)
-    return rows.mapInPandas(_fetch_batches(fetcher), FETCH_SCHEMA)
+    return rows.mapInPandas(_fetch_batches(fetcher, max(1, concurrency)), FETCH_SCHEMA)
 
 
 # ---------------------------------------------------------------- entry points
