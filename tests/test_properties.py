@@ -112,3 +112,40 @@ def test_request_assembly_matches_plain_reading(spark, requests, rnd):
     rnd.shuffle(rows)
     got = Q.search_request_results(spark.createDataFrame(rows, PAGES)).collect()
     assert {r.request_id: ((r.outcome, r.trip_links), r.n_pages) for r in got} == expected
+
+
+RATING_PAGES = "attempt_seq bigint, trip_id string, page_no int, http_status int, body string"
+rating_page = st.tuples(st.sampled_from([200, 200, 500]),
+                        st.sampled_from(["ratings", "none", "html", "null"]),
+                        st.integers(0, 3), st.booleans())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(rating_page, min_size=1, max_size=4), min_size=1, max_size=3),
+       st.randoms())
+def test_rating_lists_match_plain_reading(spark, attempts, rnd):
+    from ridesnap.plans.details import rating_lists
+
+    rows, expected = [], {}
+    for seq, pages in enumerate(attempts, start=1):
+        ids, ok, failed, total = [], 0, 0, None
+        for no, (status, kind, n, copy) in enumerate(pages, start=1):
+            # Rating page bodies made up for the test, including broken ones.
+            uuids = [f"s{seq}-{no}-{i}" for i in range(n)]
+            body = {"ratings": '{"ratings": [%s], "pager": {"total": %d}}' % (
+                        ", ".join('{"sender_uuid": "%s"}' % u for u in uuids), 10 * seq),
+                    "none": '{"message": "no ratings yet"}',
+                    "html": "<html>503</html>", "null": None}[kind]
+            row = (seq, f"t{seq}", no, status, body)
+            rows += [row, row] if copy else [row]
+            if status == 200 and kind == "ratings":
+                ids += uuids
+                ok += 1
+                total = 10 * seq if total is None else total
+            else:
+                failed += 1
+        expected[seq] = (ids, len(ids), ok, failed, total)
+    rnd.shuffle(rows)
+    got = rating_lists(spark.createDataFrame(rows, RATING_PAGES)).collect()
+    assert {r.attempt_seq: (r.reviewer_ids, r.n_ratings, r.pages_ok, r.pages_failed,
+                            r.reported_total) for r in got} == expected
