@@ -112,3 +112,14 @@ def test_run_counters_per_day(spark):
     rows.append(rows[0])
     out = Q.poll_run_counters(spark.createDataFrame(rows, PAGES)).orderBy("run_ts").collect()
     assert [(r.day_counter, r.n_requests) for r in out] == [(0, 1), (1, 1), (2, 1), (0, 1)]
+
+
+def test_snapshot_store_round_trip(spark, sf_dir, tmp_folder):
+    snap = Q.run_search_snapshot(spark, sf_dir)
+    Q.write_snapshot(snap, f"{tmp_folder}/snap", "r1")
+    back = spark.read.parquet(f"{tmp_folder}/snap").drop("run_id").select(*snap.columns)
+    assert back.count() == snap.count()
+    assert back.exceptAll(snap).count() == 0
+    day = snap.agg(F.min("scrape_date")).first()[0]
+    one = Q.run_search_snapshot(spark, sf_dir, day=day)
+    assert one.count() == snap.where(F.col("scrape_date") == day).count()
