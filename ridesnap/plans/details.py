@@ -212,7 +212,8 @@ def ride_details(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
                    F.array().cast("array<string>")).alias("passenger_ids"))
     lists = rating_lists(rating_pages).select("attempt_seq", "reviewer_ids", "n_ratings")
     return (rides.join(lists, "attempt_seq", "left")
-            .select("trip_id", "scrape_date", "attempt_seq", "web_scrape_time", "comment", "flags", "driver_id", "driver_display_name",
+            .select("trip_id", "scrape_date", "attempt_seq", "web_scrape_time", "comment",
+                    "flags", "driver_id", "driver_display_name",
                     "driver_gender", "driver_thumbnail", "vehicle_make", "vehicle_model",
                     "seats_total", "seats_remaining", "passenger_ids",
                     F.coalesce("reviewer_ids", F.array().cast("array<string>")).alias("reviewer_ids"),
