@@ -97,7 +97,7 @@ def vanished_trips(snapshots: DataFrame) -> DataFrame:
     polls = (snapshots.groupBy("scrape_date", "day_counter")
              .agg(F.min("api_scrape_time").alias("poll_time"))
              .select("poll_time", F.to_date("poll_time").alias("poll_day")))
-    spans = _trip_spans(snapshots).where(F.col("departure").isNotNull())
+    spans = _trip_spans(snapshots).where(F.col("departure") > F.col("last_seen"))
     days = spans.select(
         "num_id", "last_seen", "departure",
         F.explode(F.sequence(F.to_date("last_seen"), F.to_date("departure"))).alias("poll_day"))
