@@ -72,7 +72,7 @@ def incremental_latest(spark: SparkSession, source: str, work_dir: str,
     updates = incremental_latest_updates(
         read_landing(spark, "snapshots", source, max_files_per_trigger), lateness)
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", LATEST_KEYS, LATEST_COLUMNS)
+    return read_keyed_table(spark, f"{work_dir}/table", LATEST_KEYS, LATEST_COLUMNS, updates.schema)
 
 
 # ------------------------------------------------------------ attempt status
@@ -103,7 +103,7 @@ def streaming_attempt_status(spark: SparkSession, source: str, work_dir: str,
     updates = attempt_status_updates(read_landing(spark, "attempts", source,
                                                   max_files_per_trigger))
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", STATUS_KEYS, STATUS_COLUMNS)
+    return read_keyed_table(spark, f"{work_dir}/table", STATUS_KEYS, STATUS_COLUMNS, updates.schema)
 
 
 # ------------------------------------------------------------ page outcomes
@@ -144,7 +144,7 @@ def streaming_search_outcomes(spark: SparkSession, source: str, work_dir: str,
     updates = search_outcome_updates(read_landing(spark, "search_pages", source,
                                                   max_files_per_trigger), lateness)
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", OUTCOME_KEYS, OUTCOME_COLUMNS)
+    return read_keyed_table(spark, f"{work_dir}/table", OUTCOME_KEYS, OUTCOME_COLUMNS, updates.schema)
 
 
 # ------------------------------------------------------------- ride upserts
@@ -171,7 +171,7 @@ def rides_stream_upsert(spark: SparkSession, source: str, work_dir: str,
     """Bring the current ride table up to date with the landed ride files."""
     updates = ride_upsert_updates(read_landing(spark, "rides", source, max_files_per_trigger))
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", RIDE_KEYS, RIDE_COLUMNS)
+    return read_keyed_table(spark, f"{work_dir}/table", RIDE_KEYS, RIDE_COLUMNS, updates.schema)
 
 
 # ---------------------------------------------------------------- entry points

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridesnap.operators.dedup import latest_per_key
 
@@ -40,9 +42,19 @@ def start_keyed_sink(updates: DataFrame, table_dir: str, checkpoint_dir: str,
 
 
 def read_keyed_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                     columns: Sequence[str]) -> DataFrame:
-    """The current table: per key, the row of the newest batch that wrote it."""
-    batches = spark.read.parquet(table_dir)
+                     columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """The current table: per key, the row of the newest batch that wrote it.
+
+    Before the first batch with data there is no table yet; with
+    ``schema`` (the streaming aggregate's schema) an empty table is
+    returned instead of an error.
+    """
+    try:
+        batches = spark.read.parquet(table_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*columns)
     payload = [c for c in columns if c not in keys]
     latest = latest_per_key(batches, list(keys), ["_batch"], payload=payload)
     return latest.select(*columns)

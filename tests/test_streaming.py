@@ -153,3 +153,12 @@ def test_bounded_state_variants_equal_batch(spark, small_dir, tmp_folder):
     batch = (Q.search_page_outcomes(pages).groupBy("scrape_date", "run_ts", "outcome")
              .agg(F.count(F.lit(1)).alias("pages")))
     assert sorted(out.collect()) == sorted(batch.collect())
+
+
+def test_empty_landing_gives_an_empty_table(spark, tmp_folder):
+    landing = f"{tmp_folder}/landing"
+    os.makedirs(landing)
+    got = J.rides_stream_upsert(spark, landing, f"{tmp_folder}/w")
+    assert got.count() == 0 and got.columns == J.RIDE_COLUMNS
+    out = J.incremental_latest(spark, landing, f"{tmp_folder}/w2")
+    assert out.count() == 0 and out.columns == J.LATEST_COLUMNS
