@@ -8,6 +8,12 @@ increments, the copies agree and nothing is counted twice.  The current
 table is the newest batch's row per key.  Together with the query's
 checkpoint this gives exactly-once results across stops and restarts,
 and nothing is ever deleted.
+
+A long-running table accumulates batch folders.  ``compact_keyed_table``
+writes the current table as of the newest batch ``B`` to
+``<table>_compacted/upto=B``; readers then take that snapshot plus only
+the batch folders after ``B`` (a partition filter), so older batch
+folders are no longer read and can be archived by the operator.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -55,11 +62,48 @@ def read_keyed_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
         if schema is None:
             raise
         return spark.createDataFrame([], schema).select(*columns)
+    upto = _compacted_upto(spark, table_dir)
+    if upto is not None:
+        snapshot = (spark.read.parquet(f"{_compacted_dir(table_dir)}/upto={upto}")
+                    .select(*columns).withColumn("_batch", F.lit(upto).cast(
+                        batches.schema["_batch"].dataType)))
+        batches = snapshot.unionByName(batches.where(F.col("_batch") > upto).select(
+            *columns, "_batch"))
     payload = [c for c in columns if c not in keys]
     latest = latest_per_key(batches, list(keys), ["_batch"], payload=payload)
     return latest.select(*columns)
 
 
+def _compacted_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}_compacted"
+
+
+def _compacted_upto(spark: SparkSession, table_dir: str) -> int | None:
+    try:
+        top = spark.read.parquet(_compacted_dir(table_dir)).agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+    return None if top is None else int(top)
+
+
+def compact_keyed_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
+                        columns: Sequence[str]) -> int | None:
+    """Write the current table as of the newest batch; return that batch id.
+
+    Run it between stream triggers (or from the stream's own scheduler);
+    compacting twice at the same batch does nothing.
+    """
+    try:
+        newest = spark.read.parquet(table_dir).agg(F.max("_batch")).first()[0]
+    except AnalysisException:
+        return None
+    if newest is None or newest == _compacted_upto(spark, table_dir):
+        return newest
+    current = read_keyed_table(spark, table_dir, keys, columns)
+    current.write.mode("errorifexists").parquet(f"{_compacted_dir(table_dir)}/upto={newest}")
+    return int(newest)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its failure."""
     query.awaitTermination()
@@ -67,4 +111,4 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-__all__ = ["start_keyed_sink", "read_keyed_table", "run_to_completion"]
+__all__ = ["start_keyed_sink", "read_keyed_table", "compact_keyed_table", "run_to_completion"]

@@ -162,3 +162,31 @@ def test_empty_landing_gives_an_empty_table(spark, tmp_folder):
     assert got.count() == 0 and got.columns == J.RIDE_COLUMNS
     out = J.incremental_latest(spark, landing, f"{tmp_folder}/w2")
     assert out.count() == 0 and out.columns == J.LATEST_COLUMNS
+
+
+def test_compacted_table_reads_the_same(spark, small_dir, tmp_folder):
+    from ridesnap.streaming.keyed_table import compact_keyed_table, read_keyed_table
+
+    rides = read_table(spark, small_dir, "rides")
+    land_in_chunks(rides, f"{tmp_folder}/staged", 3, ["source_file", "row_no"])
+    landing = f"{tmp_folder}/landing"
+    os.makedirs(landing)
+    staged = sorted(os.listdir(f"{tmp_folder}/staged"))
+
+    def land(names):
+        for name in names:
+            for f in os.listdir(f"{tmp_folder}/staged/{name}"):
+                if f.endswith(".parquet"):
+                    shutil.copy(f"{tmp_folder}/staged/{name}/{f}", f"{landing}/{name}-{f}")
+
+    work = f"{tmp_folder}/work"
+    land(staged[:2])
+    J.rides_stream_upsert(spark, landing, work, max_files_per_trigger=1)
+    upto = compact_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS)
+    assert upto is not None
+    assert compact_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS) == upto
+    land(staged[2:])
+    got = J.rides_stream_upsert(spark, landing, work, max_files_per_trigger=1)
+    assert sorted(got.collect()) == sorted(P.rides_upsert(rides).collect())
+    again = read_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS)
+    assert sorted(again.collect()) == sorted(got.collect())
