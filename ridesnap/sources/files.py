@@ -62,6 +62,23 @@ def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                            for f in schema_of("snapshots").fields])
 
 
+def scan_snapshot_csvs_for_day(spark: SparkSession, folder: str,
+                               day: dt.date | str) -> DataFrame:
+    """Read the snapshot CSV files of one day: those whose name holds the date.
+
+    The file names are listed with the binary-file source (paths only, no
+    contents); a day has one file per poll, so the list is small.  The
+    files are then read with their own headers and aligned by name.
+    """
+    stamp = str(day)
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+               .option("pathGlobFilter", f"*{stamp}*.csv").load(folder).select("path"))
+    paths = sorted(r.path for r in listing.collect())
+    if not paths:
+        return spark.createDataFrame([], schema_of("snapshots"))
+    return read_snapshot_csvs(spark, paths)
+
+
 DUMP_ENTRY = ("array<map<string, struct<ride: string, rating: array<string>, status: string, "
               "web_scrape_time: bigint>>>")
 
