@@ -139,8 +139,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5,
                 sets.append(shingles(text, length))
         yield links()
 
-    # Rows that repeat a doc_id would be compared with themselves, to no effect.
-    compared = (texts.join(placed, "doc_id").repartition("task").sortWithinPartitions("task")
+    # Clustered documents grow with the corpus, so their list is never broadcast.
+    compared = (texts.join(placed.hint("merge"), "doc_id").repartition("task").sortWithinPartitions("task")
                 .select("task", "doc_id", "text").mapInPandas(compare, "a long, b long"))
     found = connected_components(compared)
     named = nodes.join(found, "node", "left").select(
