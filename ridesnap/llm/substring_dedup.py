@@ -68,8 +68,9 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stored(texts.mapInPandas(
         describe, "doc_id long, run long, content long, first int, n int"), "suffix-branches")
-    several = (found.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .filter("low < high").select("run"))
+    # Stored, so that the join has a shuffle of its own, which can be split at a common passage.
+    several = stored(found.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                     .filter("low < high").select("run"), "suffix-runs")
     shared = stored(found.join(several, "run"), "suffix-shared")
     nodes = stored(shared.groupBy("run", "content").agg(F.min("doc_id").alias("owner")), "suffix-nodes")
     owned = shared.join(nodes, ["run", "content"])
@@ -77,7 +78,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n") + (window - 1)).alias("end"))
 
     # Branches with one run of words but different surroundings may still share some windows.
-    split = nodes.groupBy("run").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("run")
+    split = stored(nodes.groupBy("run").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("run"),
+                   "suffix-splits")
     compared = (owned.filter("doc_id = owner").join(split, "run").groupBy("doc_id")
                 .agg(F.collect_list("first").alias("first"), F.collect_list("n").alias("n")))
 
@@ -91,8 +93,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
     single = stored(texts.join(compared, "doc_id").mapInPandas(
         suffixes, "doc_id long, start int, node long"), "suffixes")
-    least = (single.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-             .filter("low < high").drop("high"))
+    least = stored(single.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                   .filter("low < high").drop("high"), "suffix-least")
     partly = single.join(least, "node").filter("doc_id > low").select(
         "doc_id", "start", (F.col("start") + window).alias("end"))
     return whole.unionByName(partly)
