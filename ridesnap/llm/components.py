@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Stored, so that the join has a shuffle of its own, which can be split at a busy node.
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m"))
+                       .select("a", F.least("a", "m").alias("m")), "graph-least")
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.filter("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))

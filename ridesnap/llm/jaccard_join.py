@@ -110,8 +110,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5,
                    "shingle-nodes")
     lists = (rows.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
              .select("doc_id", F.explode("keys").alias("key")))
-    shared = (lists.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").drop("last"))
+    shared = stored(lists.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .filter("first < last").drop("last"), "shared-lists")
     clusters = connected_components(lists.join(shared, "key").select(
         F.col("first").alias("a"), F.col("doc_id").alias("b")))
 
