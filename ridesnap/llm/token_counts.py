@@ -58,22 +58,22 @@ class WordCounts(dict):
 
     def _fit(self, left: str, right: str) -> bool:
         """Whether the encoding keeps two tokens apart when they meet."""
-        pair = (left, right)
-        if pair not in self.neighbours:
-            if len(self.neighbours) >= self.keep:
-                self.neighbours.clear()
-            found = [t.value for t in self.model.tokenize(left + right)]
-            self.neighbours[pair] = found == [left, right]
-        return self.neighbours[pair]
+        if len(self.neighbours) >= self.keep:
+            self.neighbours.clear()
+        found = [t.value for t in self.model.tokenize(left + right)]
+        self.neighbours[left, right] = fits = found == [left, right]
+        return fits
 
     def prefixes(self, word: str) -> list[int]:
         """Token count of every prefix of a word, by bytes, the empty one first."""
         text = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        counts, last = [0], [""]
+        counts, last, tokens, known = [0], [""], self.tokens, self.neighbours
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # Only one token can come last; most are short, so short ones are tried first.
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
                 token = text[start:end]
-                if token in self.tokens and (not start or self._fit(last[start], token)):
+                if token in tokens and (not start or known.get(pair := (last[start], token))
+                                        or pair not in known and self._fit(*pair)):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
