@@ -17,9 +17,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Follows the body inside the array that parse_json reads.
+_END = "end of body"
+
+
 def parse_json(body: Column | str) -> Column:
-    """The body as a VARIANT; NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The body as a VARIANT; NULL when it is NULL or not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows, so the
+    body is read as the first of two array elements: text after the value, or
+    a second value, then breaks the array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f', "{_END}"]')))
+    # The lambda variable lets the parsed array be used three times but built once.
+    return F.element_at(F.transform(F.array(wrapped), lambda w: F.when(
+        (F.try_variant_get(w, "$[1]", "string") == _END)
+        & F.try_variant_get(w, "$[2]", "variant").isNull(),
+        F.try_variant_get(w, "$[0]", "variant"))), 1)
 
 
 def is_json_object(body: Column | str, parsed: Column) -> Column:

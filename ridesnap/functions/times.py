@@ -13,15 +13,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_DATE_AND_CLOCK = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d"
+
+
 def parse_local_datetime(text: Column | str) -> Column:
     """Read ISO-like local date-time text as TIMESTAMP_NTZ.
 
     A trailing offset is dropped and the clock time kept, as the listing
-    shows local time.  NULL or unreadable text (for example ``None``) gives
-    NULL instead of an error.
+    shows local time.  NULL, unreadable text (for example ``None``) and text
+    without both a date and a clock time give NULL instead of an error.
     """
     cleaned = F.regexp_replace(_col(text), _OFFSET, "$1")
-    return cleaned.try_cast("timestamp_ntz")
+    return F.when(cleaned.rlike(_DATE_AND_CLOCK), cleaned).try_cast("timestamp_ntz")
 
 
 def local_date(text: Column | str) -> Column:
@@ -35,10 +38,10 @@ def run_label(ts: Column | str) -> Column:
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Epoch seconds of a wall-clock TIMESTAMP_NTZ read as UTC, rounded."""
+    """Epoch seconds of a wall-clock TIMESTAMP_NTZ read as UTC; half seconds go to the even one."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, _col(ts))
-    return F.round(micros / 1_000_000).cast("bigint")
+    return F.bround(micros / 1_000_000).cast("bigint")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -69,9 +69,7 @@ def asset_worklist(rides: DataFrame, stored_users: DataFrame, blocked_users: Dat
     best = latest_per_key(cand, ["user_id"],
                           ["file_date", "role_rank", "source_file", "row_no", "pos"],
                           payload=["thumbnail", "role", "file_date"])
-    keyed = best.where(F.col("user_id").isNotNull())
-    remaining = skip_ids(skip_ids(keyed, stored_users), blocked_users)
-    return remaining.unionByName(best.where(F.col("user_id").isNull()))
+    return skip_ids(skip_ids(best, stored_users), blocked_users)
 
 
 def write_asset_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
@@ -121,11 +119,10 @@ def stored_assets(fetches: DataFrame) -> DataFrame:
     Ties on ``fetched_at`` go to the longer content, then the larger bytes.
     """
     ok = fetches.where(F.col("http_status") == 200)
-    best = latest_per_key(ok, ["user_id"],
-                          ["fetched_at", F.length("content"), "content"],
-                          payload=["thumbnail", "fetched_at", "content"])
-    return best.select("user_id", "thumbnail", "fetched_at",
-                       F.length("content").alias("n_bytes"), "content")
+    # One struct is both order and payload, so the bytes are shuffled once.
+    best = ok.groupBy("user_id").agg(F.max(F.struct(
+        "fetched_at", F.length("content").alias("n_bytes"), "content", "thumbnail")).alias("r"))
+    return best.select("user_id", "r.thumbnail", "r.fetched_at", "r.n_bytes", "r.content")
 
 
 def write_assets(assets: DataFrame, path: str, run_id: str) -> None:
@@ -298,7 +295,7 @@ def run_asset_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fetch_assets(spark: SparkSession, data_dir: str, fetcher: Fetcher | None = None,
-                     timeout: float = 2.0) -> DataFrame:
+                     timeout: float = 10.0) -> DataFrame:
     """Fetch the current worklist once, write the outcomes, return them."""
     worklist = run_asset_worklist(spark, data_dir)
     outcomes = fetch_assets(worklist, fetcher or http_fetcher(timeout),

@@ -8,9 +8,7 @@ the final table equals the batch job over the same files whatever the
 arrival order or batch split.
 
 State is kept per key without a watermark, because rows may land days
-late and still belong to their day.  For a service that runs for months,
-pass ``lateness`` to bound it: keys whose day is older than the watermark
-are then evicted, and rows later than that bound are dropped.
+late and still belong to their day.
 """
 
 from __future__ import annotations
@@ -36,13 +34,19 @@ def read_landing(spark: SparkSession, table: str, path: str,
     return reader.parquet(path)
 
 
-def single_file_glob(data_dir: str, table: str) -> str:
-    """A glob that matches exactly ``<data_dir>/<table>.parquet``.
+def landing_source(spark: SparkSession, data_dir: str, table: str) -> str:
+    """What a file stream reads for ``<data_dir>/<table>.parquet``.
 
-    File streams watch folders; a glob lets one landed file act as the
-    folder (the last letter becomes a one-letter character class).
+    A folder is read as it is, so that its partition columns are found.  File
+    streams watch folders only; for a single file, a glob that matches just
+    that file acts as the folder (the last letter becomes a one-letter class).
     """
-    return f"{data_dir.rstrip('/')}/{table[:-1]}[{table[-1]}].parquet"
+    folder = data_dir.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return f"{folder}/{table}.parquet"
+    return f"{folder}/{table[:-1]}[{table[-1]}].parquet"
 
 
 # --------------------------------------------------------- latest versions
@@ -52,25 +56,21 @@ LATEST_COLUMNS = ["scrape_date", "num_id", "seq", "trip_id", "day_counter", "ite
                   "start_date_time", "price"]
 
 
-def incremental_latest_updates(snapshots: DataFrame, lateness: str | None = None) -> DataFrame:
+def incremental_latest_updates(snapshots: DataFrame) -> DataFrame:
     """Streaming aggregate: latest row and first poll per trip and day."""
-    rows = trip_rows(snapshots).withColumn("scrape_ts", F.col("scrape_date").cast("timestamp"))
-    if lateness:
-        rows = rows.withWatermark("scrape_ts", lateness)
-    agg = rows.groupBy("scrape_ts", "num_id").agg(
+    agg = trip_rows(snapshots).groupBy("scrape_date", "num_id").agg(
         F.max_by(F.struct("seq", "trip_id", "day_counter", "start_date_time", "price"),
                  F.struct("day_counter", "seq")).alias("r"),
         F.min("day_counter").alias("iter_found"))
-    return agg.select(F.to_date("scrape_ts").alias("scrape_date"), "num_id", "r.seq", "r.trip_id",
+    return agg.select("scrape_date", "num_id", "r.seq", "r.trip_id",
                       "r.day_counter", "iter_found", "r.start_date_time", "r.price")
 
 
 def incremental_latest(spark: SparkSession, source: str, work_dir: str,
-                       max_files_per_trigger: int | None = None,
-                       lateness: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the latest-version table up to date with the landed snapshot files."""
     updates = incremental_latest_updates(
-        read_landing(spark, "snapshots", source, max_files_per_trigger), lateness)
+        read_landing(spark, "snapshots", source, max_files_per_trigger))
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
     return read_keyed_table(spark, f"{work_dir}/table", LATEST_KEYS, LATEST_COLUMNS, updates.schema)
 
@@ -112,37 +112,23 @@ OUTCOME_KEYS = ["scrape_date", "run_ts", "outcome"]
 OUTCOME_COLUMNS = ["scrape_date", "run_ts", "outcome", "pages"]
 
 
-def search_outcome_updates(pages: DataFrame, lateness: str | None = None) -> DataFrame:
+def search_outcome_updates(pages: DataFrame) -> DataFrame:
     """Streaming aggregate: distinct pages per poll and outcome.
 
     Landed copies of a page are dropped by a streaming de-duplication on
     ``(request_id, page_no)`` after parsing, so only compact rows are kept.
-    With ``lateness`` (for example ``"2 days"``) the poll start time is the
-    event time: de-duplication and counts keep state only for polls within
-    that bound of the newest poll seen, and pages of older polls are
-    dropped.
     """
     parsed = parse_search_pages(pages).select("request_id", "page_no", "scrape_date", "run_ts",
                                               "outcome")
-    if not lateness:
-        distinct = parsed.dropDuplicates(["request_id", "page_no"])
-        return distinct.groupBy("scrape_date", "run_ts", "outcome").agg(
-            F.count(F.lit(1)).alias("pages"))
-    timed = (parsed.withColumn("poll_ts", F.col("run_ts").cast("timestamp"))
-             .withWatermark("poll_ts", lateness)
-             .dropDuplicatesWithinWatermark(["request_id", "page_no"]))
-    counts = timed.groupBy("scrape_date", "poll_ts", "outcome").agg(
-        F.count(F.lit(1)).alias("pages"))
-    return counts.select("scrape_date", F.col("poll_ts").cast("timestamp_ntz").alias("run_ts"),
-                         "outcome", "pages")
+    distinct = parsed.dropDuplicates(["request_id", "page_no"])
+    return distinct.groupBy("scrape_date", "run_ts", "outcome").agg(F.count(F.lit(1)).alias("pages"))
 
 
 def streaming_search_outcomes(spark: SparkSession, source: str, work_dir: str,
-                              max_files_per_trigger: int | None = None,
-                              lateness: str | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the per-poll page outcome counts up to date with the landed pages."""
     updates = search_outcome_updates(read_landing(spark, "search_pages", source,
-                                                  max_files_per_trigger), lateness)
+                                                  max_files_per_trigger))
     run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
     return read_keyed_table(spark, f"{work_dir}/table", OUTCOME_KEYS, OUTCOME_COLUMNS, updates.schema)
 
@@ -179,28 +165,28 @@ def rides_stream_upsert(spark: SparkSession, source: str, work_dir: str,
 def run_incremental_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed table of ``data_dir`` through :func:`incremental_latest` with a fresh
     checkpoint under the shared folder, and return the final keyed table."""
-    return incremental_latest(spark, single_file_glob(data_dir, "snapshots"),
+    return incremental_latest(spark, landing_source(spark, data_dir, "snapshots"),
                               run_folder(spark, "incremental_latest"))
 
 
 def run_streaming_attempt_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed table of ``data_dir`` through :func:`streaming_attempt_status` with a fresh
     checkpoint under the shared folder, and return the final keyed table."""
-    return streaming_attempt_status(spark, single_file_glob(data_dir, "attempts"),
+    return streaming_attempt_status(spark, landing_source(spark, data_dir, "attempts"),
                                     run_folder(spark, "streaming_attempt_status"))
 
 
 def run_streaming_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed table of ``data_dir`` through :func:`streaming_search_outcomes` with a fresh
     checkpoint under the shared folder, and return the final keyed table."""
-    return streaming_search_outcomes(spark, single_file_glob(data_dir, "search_pages"),
+    return streaming_search_outcomes(spark, landing_source(spark, data_dir, "search_pages"),
                                      run_folder(spark, "streaming_search_outcomes"))
 
 
 def run_rides_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed table of ``data_dir`` through :func:`rides_stream_upsert` with a fresh
     checkpoint under the shared folder, and return the final keyed table."""
-    return rides_stream_upsert(spark, single_file_glob(data_dir, "rides"),
+    return rides_stream_upsert(spark, landing_source(spark, data_dir, "rides"),
                                run_folder(spark, "rides_stream_upsert"))
 
 

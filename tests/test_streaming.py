@@ -139,17 +139,17 @@ def test_late_rows_update_their_own_day(spark, tmp_folder):
     assert got == {(d1, 7): (3, 0, 12.0), (d2, 7): (0, 0, 30.0)}
 
 
-def test_bounded_state_variants_equal_batch(spark, small_dir, tmp_folder):
+def test_streams_in_small_batches_equal_batch(spark, small_dir, tmp_folder):
     snaps = read_table(spark, small_dir, "snapshots")
     land_in_chunks(snaps, f"{tmp_folder}/snaps", 2, ["seq"])
     got = J.incremental_latest(spark, f"{tmp_folder}/snaps/*", f"{tmp_folder}/w1",
-                               max_files_per_trigger=1, lateness="3650 days")
+                               max_files_per_trigger=1)
     expected = S.latest_trip_versions(snaps).select(*J.LATEST_COLUMNS)
     assert sorted(got.collect()) == sorted(expected.collect())
     pages = read_table(spark, small_dir, "search_pages")
     land_in_chunks(pages, f"{tmp_folder}/pages", 2, ["fetched_at", "request_id", "page_no"])
     out = J.streaming_search_outcomes(spark, f"{tmp_folder}/pages/*", f"{tmp_folder}/w2",
-                                      max_files_per_trigger=1, lateness="3650 days")
+                                      max_files_per_trigger=1)
     batch = (Q.search_page_outcomes(pages).groupBy("scrape_date", "run_ts", "outcome")
              .agg(F.count(F.lit(1)).alias("pages")))
     assert sorted(out.collect()) == sorted(batch.collect())
@@ -190,3 +190,11 @@ def test_compacted_table_reads_the_same(spark, small_dir, tmp_folder):
     assert sorted(got.collect()) == sorted(P.rides_upsert(rides).collect())
     again = read_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS)
     assert sorted(again.collect()) == sorted(got.collect())
+
+
+def test_stream_reads_partitioned_folder(spark, small_dir, tmp_folder):
+    snaps = read_table(spark, small_dir, "snapshots")
+    snaps.write.partitionBy("scrape_date").parquet(f"{tmp_folder}/snapshots.parquet")
+    got = J.run_incremental_latest(spark, tmp_folder).select(*J.LATEST_COLUMNS)
+    expected = S.latest_trip_versions(snaps).select(*J.LATEST_COLUMNS)
+    assert sorted(got.collect()) == sorted(expected.collect())
