@@ -23,7 +23,8 @@ from ridesnap.plans.people import (
     role_candidates, with_file_date,
 )
 from ridesnap.session import run_folder
-from ridesnap.sources.tables import read_table
+from ridesnap.sources.schemas import schema_of
+from ridesnap.sources.tables import read_or_empty, read_table, table_path
 
 ROLES = ("drivers", "passengers", "ratings")
 FETCH_SCHEMA = ("user_id STRING, thumbnail STRING, http_status INT, content BINARY, "
@@ -242,10 +243,7 @@ def fetch_assets(worklist: DataFrame, fetcher: Fetcher, partitions: int | None =
 
 def _blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocklist table; a missing list counts as empty."""
-    try:
-        return read_table(spark, data_dir, "blocklist")
-    except Exception:
-        return spark.createDataFrame([], "user_id string")
+    return read_or_empty(spark, table_path(data_dir, "blocklist"), schema_of("blocklist"))
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:

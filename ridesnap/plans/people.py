@@ -23,6 +23,8 @@ from ridesnap.operators.sequence import previous_in_key
 from ridesnap.plans.snapshots import trip_rows
 from ridesnap.sources.schemas import column_names
 from ridesnap.sources.tables import read_table
+from ridesnap.streaming.keyed_table import append_batch, newest_batch, read_keyed_table
+
 
 def with_file_date(rides: DataFrame) -> DataFrame:
     """Rides tagged with ``file_date`` and the numeric trip number ``num_id``."""
@@ -57,39 +59,23 @@ def rides_upsert(rides: DataFrame) -> DataFrame:
                       "driver_id", _non_null_count("passengers").alias("n_passengers"))
 
 
-def merge_rides(spark: SparkSession, table_dir: str, new_rides: DataFrame) -> str:
-    """Merge parsed rides into a keyed table stored as numbered versions.
+def merge_rides(spark: SparkSession, table_dir: str, new_rides: DataFrame) -> DataFrame:
+    """Merge parsed rides into the keyed table in ``table_dir`` and return that table.
 
-    The table folder holds ``version=N`` sub-folders; a merge reads the
-    newest version, keeps the newest parse per trip over it and the new
-    rows, and writes version N+1 next to it; no version is ever replaced.
-    Merging rows that are already in the table gives the same rows again.
-    Returns the folder written.
+    A merge appends the newest parse per trip of the new rows only; readers
+    pick the newest over all merges (see :mod:`ridesnap.streaming.keyed_table`,
+    whose ``compact_table`` keeps reads short).  Merging rows again, or after a
+    merge that died half-way, changes nothing.
     """
-    latest = latest_version(spark, table_dir)
-    merged = new_rides.select(*SCHEMA_COLUMNS)
-    if latest is not None:
-        current = spark.read.parquet(f"{table_dir}/version={latest}").select(*SCHEMA_COLUMNS)
-        merged = current.unionByName(merged)
-    reduced = latest_per_key(with_file_date(merged), ["trip_id"],
-                             ["web_scrape_time", "file_date", "source_file", "row_no"],
-                             payload=[c for c in SCHEMA_COLUMNS if c != "trip_id"])
-    target = f"{table_dir}/version={0 if latest is None else latest + 1}"
-    reduced.select(*SCHEMA_COLUMNS).write.mode("errorifexists").parquet(target)
-    return target
-
-
-SCHEMA_COLUMNS = column_names("rides")
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The highest ``version=N`` folder of a versioned table, or None."""
-    try:
-        versions = spark.read.parquet(table_dir).select("version").distinct()
-    except Exception:
-        return None
-    top = versions.agg(F.max("version")).first()[0]
-    return None if top is None else int(top)
+    rows = new_rides.select(*column_names("rides"))
+    newest = newest_batch(spark, table_dir)
+    append_batch(newest_parse(rows), table_dir, 0 if newest is None else newest + 1)
+    return read_keyed_table(spark, table_dir, newest_parse, rows.schema)
+
+
+def newest_parse(rides: DataFrame) -> DataFrame:
+    """The newest parse of every trip, in the columns of ``rides``."""
+    return current_rides(rides).select(*rides.columns)
 
 
 def ride_occupancy(rides: DataFrame) -> DataFrame:

@@ -42,41 +42,9 @@ SCHEMAS: dict[str, str] = {
     "thumb_fetches": (
         "user_id STRING, thumbnail STRING, http_status INT, content BINARY, "
         "error STRING, fetched_at TIMESTAMP_NTZ"),
+    "legacy_pages": "page_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING",
 }
 
-# Body of a ride-detail response (status 200).  Only the fields the jobs use
-# are named; other keys are ignored by from_json.
-RIDE_BODY_SCHEMA = (
-    "multimodal_id STRUCT<source: STRING, id: STRING>, comment STRING, "
-    "flags ARRAY<STRING>, "
-    "driver STRUCT<id: STRING, display_name: STRING, gender: STRING, "
-    "thumbnail: STRING, verification_status: STRING>, "
-    "vehicle STRUCT<make: STRING, model: STRING, color: STRING>, "
-    "seats STRUCT<total: INT, remaining: INT>, "
-    "passengers ARRAY<STRUCT<id: STRING, display_name: STRING, gender: STRING, "
-    "thumbnail: STRING>>")
-
-# One driver-ratings page.
-RATING_PAGE_SCHEMA = (
-    "ratings ARRAY<STRUCT<sender_uuid: STRING, sender_display_name: STRING, "
-    "sender_profil_picture: STRING, global_rating: DOUBLE, comment: STRING, "
-    "publication_date: STRING>>, "
-    "pager STRUCT<page: INT, pages: INT, limit: INT, total: INT>")
-
-# The trip fields of a search page that the snapshot keeps.
-SEARCH_TRIP_TYPE = (
-    "array<struct<link: string, waypoints: array<struct<date_time: string>>, "
-    "price: double>>")
-
-# The older search payload shape (one trip).
-LEGACY_TRIP_SCHEMA = (
-    "links STRUCT<_front: STRING>, "
-    "departure_place STRUCT<latitude: DOUBLE, longitude: DOUBLE>, "
-    "arrival_place STRUCT<latitude: DOUBLE, longitude: DOUBLE>, "
-    "car STRUCT<comfort_nb_star: INT, make: STRING>, departure_date STRING, "
-    "distance STRUCT<value: DOUBLE>, duration STRUCT<value: DOUBLE>, "
-    "price_with_commission STRUCT<value: DOUBLE>, seats INT")
-
 
 def schema_of(name: str) -> StructType:
     """The declared schema of a landed table as a StructType."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ridesnap.sources.schemas import SCHEMAS
 
@@ -18,3 +20,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Column pruning and filters applied later reach the Parquet scan.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows while the path does not exist.
+
+    Every other failure, such as denied access, is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def folder_numbers(spark: SparkSession, parent: str, name: str, finished: bool = False) -> list[int]:
+    """The numbers N of the ``<name>=N`` folders in ``parent``.
+
+    With ``finished``, only folders whose write was committed count.
+    """
+    marker = "/_SUCCESS" if finished else ""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/{name}=*{marker}")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath().getParent() if finished else s.getPath()
+               for s in store.globStatus(pattern) or []]
+    return sorted(int(f.getName().split("=")[1]) for f in folders)

@@ -1,14 +1,18 @@
 """Incremental jobs over landed files.
 
-Each job reads a landing folder as a file stream, keeps its state in the
-query checkpoint and merges every micro-batch into a keyed table (see
+Each job reads a landing folder as a file stream, reduces every micro-batch
+by itself and appends the result to a keyed table (see
 :mod:`ridesnap.streaming.keyed_table`).  Run them with an available-now
 trigger from a scheduler, or with a processing-time trigger as a service;
 the final table equals the batch job over the same files whatever the
 arrival order or batch split.
 
-State is kept per key without a watermark, because rows may land days
-late and still belong to their day.
+The streams keep no state between batches: rows may land days late and
+still belong to their day, and the keyed table alone grows with the keys.
+
+A job is made of two or three small functions: ``*_rows`` turns landed rows
+into rows of the keyed table, ``merge_*`` reduces such rows, and a job that
+counts does so when the table is read.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridesnap.operators.dedup import latest_per_key
 from ridesnap.plans.details import attempt_status
 from ridesnap.plans.people import with_file_date
 from ridesnap.plans.search import parse_search_pages
 from ridesnap.plans.snapshots import trip_rows
 from ridesnap.session import run_folder
 from ridesnap.sources.schemas import SCHEMAS
-from ridesnap.streaming.keyed_table import read_keyed_table, run_to_completion, start_keyed_sink
+from ridesnap.streaming.keyed_table import Reduction, read_keyed_table, run_to_completion, start_sink
 
 
 def read_landing(spark: SparkSession, table: str, path: str,
@@ -49,115 +54,105 @@ def landing_source(spark: SparkSession, data_dir: str, table: str) -> str:
     return f"{folder}/{table[:-1]}[{table[-1]}].parquet"
 
 
+def _bring_up_to_date(landed: DataFrame, to_rows: Reduction, merge: Reduction, work_dir: str) -> DataFrame:
+    """Feed what has landed into the keyed table under ``work_dir`` and read that table."""
+    table = f"{work_dir}/table"
+    run_to_completion(start_sink(landed, lambda batch: merge(to_rows(batch)), table,
+                                 f"{work_dir}/checkpoint"))
+    return read_keyed_table(landed.sparkSession, table, merge, to_rows(landed).schema)
+
+
 # --------------------------------------------------------- latest versions
 
-LATEST_KEYS = ["scrape_date", "num_id"]
 LATEST_COLUMNS = ["scrape_date", "num_id", "seq", "trip_id", "day_counter", "iter_found",
                   "start_date_time", "price"]
 
 
-def incremental_latest_updates(snapshots: DataFrame) -> DataFrame:
-    """Streaming aggregate: latest row and first poll per trip and day."""
-    agg = trip_rows(snapshots).groupBy("scrape_date", "num_id").agg(
-        F.max_by(F.struct("seq", "trip_id", "day_counter", "start_date_time", "price"),
-                 F.struct("day_counter", "seq")).alias("r"),
-        F.min("day_counter").alias("iter_found"))
-    return agg.select("scrape_date", "num_id", "r.seq", "r.trip_id",
-                      "r.day_counter", "iter_found", "r.start_date_time", "r.price")
+def latest_rows(snapshots: DataFrame) -> DataFrame:
+    """Each trip row as the latest and the first sighting it would be on its own."""
+    return trip_rows(snapshots).withColumn("iter_found", F.col("day_counter")).select(*LATEST_COLUMNS)
+
+
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """Latest row and first poll per trip and day."""
+    return latest_per_key(rows, ["scrape_date", "num_id"], ["day_counter", "seq"],
+                          payload=["seq", "trip_id", "day_counter", "start_date_time", "price"],
+                          extra={"iter_found": F.min("iter_found")}).select(*LATEST_COLUMNS)
 
 
 def incremental_latest(spark: SparkSession, source: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the latest-version table up to date with the landed snapshot files."""
-    updates = incremental_latest_updates(
-        read_landing(spark, "snapshots", source, max_files_per_trigger))
-    run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", LATEST_KEYS, LATEST_COLUMNS, updates.schema)
+    landed = read_landing(spark, "snapshots", source, max_files_per_trigger)
+    return _bring_up_to_date(landed, latest_rows, merge_latest, work_dir)
 
 
 # ------------------------------------------------------------ attempt status
 
-STATUS_KEYS = ["trip_id"]
 STATUS_COLUMNS = ["trip_id", "last_attempt_seq", "status", "scrape_date", "attempts"]
 
 
-def attempt_status_updates(attempts: DataFrame) -> DataFrame:
-    """Streaming aggregate: per trip, its latest attempt's status and attempt count.
-
-    Copies of an attempt are dropped by a streaming de-duplication on
-    ``attempt_seq`` before counting.
-    """
-    distinct = (attempts.select("attempt_seq", "trip_id", "scrape_date", "session_ok",
-                                "landing_status", "ride_status", "error")
-                .dropDuplicates(["attempt_seq"]).withColumn("status", attempt_status()))
-    agg = distinct.groupBy("trip_id").agg(
-        F.max("attempt_seq").alias("last_attempt_seq"),
-        F.max_by(F.struct("status", "scrape_date"), F.col("attempt_seq")).alias("r"),
-        F.count(F.lit(1)).alias("attempts"))
-    return agg.select("trip_id", "last_attempt_seq", "r.status", "r.scrape_date", "attempts")
+def status_rows(attempts: DataFrame) -> DataFrame:
+    """Attempts with their status, without response bodies."""
+    return attempts.select("attempt_seq", "trip_id", "scrape_date", attempt_status().alias("status"))
 
 
 def streaming_attempt_status(spark: SparkSession, source: str, work_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bring the per-trip latest attempt status up to date with the landed attempts."""
-    updates = attempt_status_updates(read_landing(spark, "attempts", source,
-                                                  max_files_per_trigger))
-    run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", STATUS_KEYS, STATUS_COLUMNS, updates.schema)
+    """Per trip, its latest attempt's status and its number of attempts.
 
-
-# ------------------------------------------------------------ page outcomes
-
-OUTCOME_KEYS = ["scrape_date", "run_ts", "outcome"]
-OUTCOME_COLUMNS = ["scrape_date", "run_ts", "outcome", "pages"]
+    The keyed table holds one compact row per attempt, so that copies of an
+    attempt, in the same or in different batches, count once.
+    """
+    landed = read_landing(spark, "attempts", source, max_files_per_trigger)
+    attempts = _bring_up_to_date(landed, status_rows, DataFrame.distinct, work_dir)
+    return (latest_per_key(attempts, ["trip_id"], ["attempt_seq"],
+                           payload=["attempt_seq", "status", "scrape_date"],
+                           extra={"attempts": F.count(F.lit(1))})
+            .withColumnRenamed("attempt_seq", "last_attempt_seq").select(*STATUS_COLUMNS))
 
 
-def search_outcome_updates(pages: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct pages per poll and outcome.
+# ------------------------------------------------------------ page outcomes
 
-    Landed copies of a page are dropped by a streaming de-duplication on
-    ``(request_id, page_no)`` after parsing, so only compact rows are kept.
-    """
-    parsed = parse_search_pages(pages).select("request_id", "page_no", "scrape_date", "run_ts",
-                                              "outcome")
-    distinct = parsed.dropDuplicates(["request_id", "page_no"])
-    return distinct.groupBy("scrape_date", "run_ts", "outcome").agg(F.count(F.lit(1)).alias("pages"))
+def outcome_rows(pages: DataFrame) -> DataFrame:
+    """Pages with their outcome, without bodies."""
+    return parse_search_pages(pages).select("request_id", "page_no", "scrape_date", "run_ts", "outcome")
 
 
 def streaming_search_outcomes(spark: SparkSession, source: str, work_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bring the per-poll page outcome counts up to date with the landed pages."""
-    updates = search_outcome_updates(read_landing(spark, "search_pages", source,
-                                                  max_files_per_trigger))
-    run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", OUTCOME_KEYS, OUTCOME_COLUMNS, updates.schema)
+    """Distinct pages per poll and outcome.
+
+    The keyed table holds one compact row per page; copies count once.
+    """
+    landed = read_landing(spark, "search_pages", source, max_files_per_trigger)
+    pages = _bring_up_to_date(landed, outcome_rows, DataFrame.distinct, work_dir)
+    return pages.groupBy("scrape_date", "run_ts", "outcome").agg(F.count(F.lit(1)).alias("pages"))
 
 
 # ------------------------------------------------------------- ride upserts
 
-RIDE_KEYS = ["trip_id"]
 RIDE_COLUMNS = ["trip_id", "source_file", "row_no", "file_date", "web_scrape_time", "driver_id",
                 "n_passengers"]
 
 
-def ride_upsert_updates(rides: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest parse of every trip."""
-    tagged = with_file_date(rides).withColumn(
-        "n_passengers", F.coalesce(F.size(F.filter("passengers", lambda p: p.isNotNull())),
-                                   F.lit(0)))
-    agg = tagged.groupBy("trip_id").agg(F.max_by(
-        F.struct("source_file", "row_no", "file_date", "web_scrape_time", "driver_id",
-                 "n_passengers"),
-        F.struct("web_scrape_time", "file_date", "source_file", "row_no")).alias("r"))
-    return agg.select("trip_id", "r.*")
+def ride_rows(rides: DataFrame) -> DataFrame:
+    """Parsed rides with their file date and number of passengers."""
+    passengers = F.size(F.filter("passengers", lambda p: p.isNotNull()))
+    return (with_file_date(rides).withColumn("n_passengers", F.coalesce(passengers, F.lit(0)))
+            .select(*RIDE_COLUMNS))
+
+
+def merge_rides(rows: DataFrame) -> DataFrame:
+    """The newest parse of every trip."""
+    return latest_per_key(rows, ["trip_id"], ["web_scrape_time", "file_date", "source_file", "row_no"])
 
 
 def rides_stream_upsert(spark: SparkSession, source: str, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the current ride table up to date with the landed ride files."""
-    updates = ride_upsert_updates(read_landing(spark, "rides", source, max_files_per_trigger))
-    run_to_completion(start_keyed_sink(updates, f"{work_dir}/table", f"{work_dir}/checkpoint"))
-    return read_keyed_table(spark, f"{work_dir}/table", RIDE_KEYS, RIDE_COLUMNS, updates.schema)
+    landed = read_landing(spark, "rides", source, max_files_per_trigger)
+    return _bring_up_to_date(landed, ride_rows, merge_rides, work_dir)
 
 
 # ---------------------------------------------------------------- entry points

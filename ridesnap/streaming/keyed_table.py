@@ -1,77 +1,64 @@
-"""A keyed result table fed by a streaming aggregation.
-
-Each micro-batch of an update-mode aggregation carries the new full value
-of every key it touched.  ``foreachBatch`` appends that batch under its
-own folder ``_batch=<id>``.  A batch replayed after a failure appends the
-same rows again under the same id; since rows hold full values, not
-increments, the copies agree and nothing is counted twice.  The current
-table is the newest batch's row per key.  Together with the query's
-checkpoint this gives exactly-once results across stops and restarts,
-and nothing is ever deleted.
-
-A long-running table accumulates batch folders.  ``compact_keyed_table``
-writes the current table as of the newest batch ``B`` to
-``<table>_compacted/upto=B``; readers then take that snapshot plus only
-the batch folders after ``B`` (a partition filter), so older batch
-folders are no longer read and can be archived by the operator.
+"""A keyed table that grows by one small result per batch.
+
+Every batch is reduced by itself and appended under its own folder
+``_batch=<id>``; readers reduce the stored results once more with the same
+function.  The reduction must not care how rows were grouped or how often a
+row is seen (``max_by``, ``min``, ``distinct``), which gives three things:
+rows may arrive at any time and in any order, a batch replayed after a
+failure changes nothing, and a stream keeps no state between batches.
+
+A long-running table accumulates batch folders.  ``compact_table`` writes
+the table as of the newest batch ``B`` to ``<table>_compacted/upto=B``;
+readers then take that snapshot plus only the batch folders after ``B``, so
+older ones are no longer read and can be archived.  A snapshot counts once
+its write has finished; a half-written one is completed by the next run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ridesnap.operators.dedup import latest_per_key
+from ridesnap.sources.tables import folder_numbers, read_or_empty
 
+Reduction = Callable[[DataFrame], DataFrame]
 
-def start_keyed_sink(updates: DataFrame, table_dir: str, checkpoint_dir: str,
-                     available_now: bool = True, processing_time: str | None = None,
-                     query_name: str | None = None) -> StreamingQuery:
-    """Start writing an update-mode streaming aggregation into ``table_dir``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{table_dir}/_batch={batch_id}")
+def append_batch(reduced: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Store one batch's reduced rows; storing them twice does no harm."""
+    reduced.write.mode("append").parquet(f"{table_dir}/_batch={batch_id}")
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+
+def start_sink(landed: DataFrame, reduction: Reduction, table_dir: str, checkpoint_dir: str,
+               processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Start feeding a stream of landed rows into ``table_dir``.
+
+    Without ``processing_time`` the query takes what has landed and stops.
+    """
+    writer = (landed.writeStream
+              .foreachBatch(lambda batch, batch_id: append_batch(reduction(batch), table_dir, batch_id))
               .option("checkpointLocation", checkpoint_dir))
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
 
 
-def read_keyed_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                     columns: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """The current table: per key, the row of the newest batch that wrote it.
-
-    Before the first batch with data there is no table yet; with
-    ``schema`` (the streaming aggregate's schema) an empty table is
-    returned instead of an error.
-    """
-    try:
-        batches = spark.read.parquet(table_dir)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema).select(*columns)
+def read_keyed_table(spark: SparkSession, table_dir: str, reduction: Reduction,
+                     schema: StructType) -> DataFrame:
+    """The current table; no rows while nothing has been stored yet."""
+    stored = StructType([*schema.fields, StructField("_batch", LongType())])
+    batches = read_or_empty(spark, table_dir, stored)
     upto = _compacted_upto(spark, table_dir)
-    if upto is not None:
-        snapshot = (spark.read.parquet(f"{_compacted_dir(table_dir)}/upto={upto}")
-                    .select(*columns).withColumn("_batch", F.lit(upto).cast(
-                        batches.schema["_batch"].dataType)))
-        batches = snapshot.unionByName(batches.where(F.col("_batch") > upto).select(
-            *columns, "_batch"))
-    payload = [c for c in columns if c not in keys]
-    latest = latest_per_key(batches, list(keys), ["_batch"], payload=payload)
-    return latest.select(*columns)
+    if upto is None:
+        return reduction(batches.drop("_batch"))
+    snapshot = spark.read.schema(schema).parquet(f"{_compacted_dir(table_dir)}/upto={upto}")
+    return reduction(snapshot.unionByName(batches.where(F.col("_batch") > upto).drop("_batch")))
 
 
 def _compacted_dir(table_dir: str) -> str:
@@ -79,29 +66,27 @@ def _compacted_dir(table_dir: str) -> str:
 
 
 def _compacted_upto(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        top = spark.read.parquet(_compacted_dir(table_dir)).agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None
-    return None if top is None else int(top)
+    return max(folder_numbers(spark, _compacted_dir(table_dir), "upto", finished=True), default=None)
 
 
-def compact_keyed_table(spark: SparkSession, table_dir: str, keys: Sequence[str],
-                        columns: Sequence[str]) -> int | None:
+def newest_batch(spark: SparkSession, table_dir: str) -> int | None:
+    """The highest batch id stored so far."""
+    return max(folder_numbers(spark, table_dir, "_batch"), default=None)
+
+
+def compact_table(spark: SparkSession, table_dir: str, reduction: Reduction,
+                  schema: StructType) -> int | None:
     """Write the current table as of the newest batch; return that batch id.
 
-    Run it between stream triggers (or from the stream's own scheduler);
-    compacting twice at the same batch does nothing.
+    Run it between triggers, not while a batch is being stored.  Compacting
+    twice at the same batch does nothing.
     """
-    try:
-        newest = spark.read.parquet(table_dir).agg(F.max("_batch")).first()[0]
-    except AnalysisException:
-        return None
+    newest = newest_batch(spark, table_dir)
     if newest is None or newest == _compacted_upto(spark, table_dir):
         return newest
-    current = read_keyed_table(spark, table_dir, keys, columns)
-    current.write.mode("errorifexists").parquet(f"{_compacted_dir(table_dir)}/upto={newest}")
-    return int(newest)
+    current = read_keyed_table(spark, table_dir, reduction, schema)
+    current.write.mode("append").parquet(f"{_compacted_dir(table_dir)}/upto={newest}")
+    return newest
 
 
 def run_to_completion(query: StreamingQuery) -> None:
@@ -109,6 +94,3 @@ def run_to_completion(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-__all__ = ["start_keyed_sink", "read_keyed_table", "compact_keyed_table", "run_to_completion"]

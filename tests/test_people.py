@@ -59,7 +59,8 @@ def test_merge_is_idempotent_and_order_free(spark, sf_dir, tmp_folder):
     P.merge_rides(spark, table, second)
     P.merge_rides(spark, table, first)
     out = P.merge_rides(spark, table, first)
-    merged = P.rides_upsert(spark.read.parquet(out))
+    assert out.columns == rides.columns
+    merged = P.rides_upsert(out)
     expected = P.rides_upsert(rides)
     assert sorted(merged.collect()) == sorted(expected.collect())
 

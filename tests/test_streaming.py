@@ -15,6 +15,7 @@ from ridesnap.plans import search as Q
 from ridesnap.plans import snapshots as S
 from ridesnap.sources.tables import read_table
 from ridesnap.streaming import jobs as J
+from ridesnap.streaming.keyed_table import compact_table, newest_batch, read_keyed_table
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -165,9 +166,8 @@ def test_empty_landing_gives_an_empty_table(spark, tmp_folder):
 
 
 def test_compacted_table_reads_the_same(spark, small_dir, tmp_folder):
-    from ridesnap.streaming.keyed_table import compact_keyed_table, read_keyed_table
-
     rides = read_table(spark, small_dir, "rides")
+    schema = J.ride_rows(rides).schema
     land_in_chunks(rides, f"{tmp_folder}/staged", 3, ["source_file", "row_no"])
     landing = f"{tmp_folder}/landing"
     os.makedirs(landing)
@@ -182,14 +182,20 @@ def test_compacted_table_reads_the_same(spark, small_dir, tmp_folder):
     work = f"{tmp_folder}/work"
     land(staged[:2])
     J.rides_stream_upsert(spark, landing, work, max_files_per_trigger=1)
-    upto = compact_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS)
+    upto = compact_table(spark, f"{work}/table", J.merge_rides, schema)
     assert upto is not None
-    assert compact_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS) == upto
+    assert compact_table(spark, f"{work}/table", J.merge_rides, schema) == upto
     land(staged[2:])
     got = J.rides_stream_upsert(spark, landing, work, max_files_per_trigger=1)
     assert sorted(got.collect()) == sorted(P.rides_upsert(rides).collect())
-    again = read_keyed_table(spark, f"{work}/table", J.RIDE_KEYS, J.RIDE_COLUMNS)
-    assert sorted(again.collect()) == sorted(got.collect())
+    # A snapshot whose writer died has no success marker: it is ignored, then completed.
+    newest = newest_batch(spark, f"{work}/table")
+    J.ride_rows(rides).limit(3).write.parquet(f"{work}/table_compacted/upto={newest}")
+    os.remove(f"{work}/table_compacted/upto={newest}/_SUCCESS")
+    for _ in range(2):
+        again = read_keyed_table(spark, f"{work}/table", J.merge_rides, schema)
+        assert sorted(again.collect()) == sorted(got.collect())
+        assert compact_table(spark, f"{work}/table", J.merge_rides, schema) == newest
 
 
 def test_stream_reads_partitioned_folder(spark, small_dir, tmp_folder):
@@ -198,3 +204,15 @@ def test_stream_reads_partitioned_folder(spark, small_dir, tmp_folder):
     got = J.run_incremental_latest(spark, tmp_folder).select(*J.LATEST_COLUMNS)
     expected = S.latest_trip_versions(snaps).select(*J.LATEST_COLUMNS)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_streams_keep_no_state_and_count_copies_once(spark, small_dir, tmp_folder):
+    attempts = read_table(spark, small_dir, "attempts")
+    landing, work = f"{tmp_folder}/landing", f"{tmp_folder}/work"
+    once = sorted(J.streaming_attempt_status(
+        spark, J.landing_source(spark, small_dir, "attempts"), f"{tmp_folder}/once").collect())
+    for _ in range(2):
+        attempts.coalesce(1).write.mode("append").parquet(landing)
+        got = J.streaming_attempt_status(spark, landing, work)
+        assert sorted(got.collect()) == once
+    assert not os.path.exists(f"{work}/checkpoint/state")
