@@ -15,6 +15,8 @@ since a copy can never change which row is the latest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,20 +167,38 @@ def rating_lists(rating_pages: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- rides
 
-def chosen_attempts(attempts: DataFrame) -> DataFrame:
-    """Per trip, the settled attempt with the highest ``attempt_seq``, with its
-    parsed body and the reason it yields no ride row (NULL when it does)."""
-    cols = ["trip_id", "scrape_date", "attempt_seq", "ride_body", "web_scrape_time"]
-    settled = filter_settled(classify_attempts(attempts, cols, distinct=False))
-    chosen = latest_per_key(settled, ["trip_id"], ["attempt_seq"],
-                            payload=["scrape_date", "attempt_seq", "status", "ride_body",
-                                     "web_scrape_time"])
+# Columns of the ride table that come straight from the ride body: JSON path and type.
+RIDE_FIELDS = {
+    "comment": ("$.comment", "string"),
+    "flags": ("$.flags", "array<string>"),
+    "driver_id": ("$.driver.id", "string"),
+    "driver_display_name": ("$.driver.display_name", "string"),
+    "driver_gender": ("$.driver.gender", "string"),
+    "driver_thumbnail": ("$.driver.thumbnail", "string"),
+    "vehicle_make": ("$.vehicle.make", "string"),
+    "vehicle_model": ("$.vehicle.model", "string"),
+    "seats_total": ("$.seats.total", "int"),
+    "seats_remaining": ("$.seats.remaining", "int"),
+    "passengers": ("$.passengers", "array<struct<id: string>>"),
+}
+
+
+def chosen_attempts(attempts: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Per trip, the settled attempt with the highest ``attempt_seq``, with the
+    reason it yields no ride row (NULL when it does) and the named ``RIDE_FIELDS``.
+
+    Each body is parsed once, before the choice, so bodies are never shuffled.
+    """
+    kept = ["trip_id", "scrape_date", "attempt_seq", "web_scrape_time"]
+    settled = filter_settled(classify_attempts(attempts, [*kept, "ride_body"], distinct=False))
     v = F.col("_v")
     reason = F.when(F.col("status") == "deleted", "deleted").when(
         ~is_json_object("ride_body", v), "unreadable")
     for part, label in zip(REQUIRED_PARTS, ("no_id", "no_driver", "no_vehicle", "no_seats")):
         reason = reason.when(~has_value(v, f"$.{part}"), label)
-    return chosen.withColumn("_v", parse_json("ride_body")).withColumn("reason", reason)
+    parsed = settled.withColumn("_v", parse_json("ride_body")).select(
+        *kept, reason.alias("reason"), *[get_path(v, *RIDE_FIELDS[name]).alias(name) for name in fields])
+    return latest_per_key(parsed, ["trip_id"], ["attempt_seq"])
 
 
 def rejected_rides(attempts: DataFrame) -> DataFrame:
@@ -193,30 +213,14 @@ def ride_details(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
     Driver, vehicle, seats and passenger ids come from the ride body of the
     chosen attempt; reviewer ids from that attempt's rating pages.
     """
-    rides = chosen_attempts(attempts).where(F.col("reason").isNull())
-    v = F.col("_v")
-    passengers = get_path(v, "$.passengers", "array<struct<id: string>>")
-    rides = rides.select(
-        "trip_id", "scrape_date", "attempt_seq", "web_scrape_time",
-        get_path(v, "$.comment", "string").alias("comment"),
-        get_path(v, "$.flags", "array<string>").alias("flags"),
-        get_path(v, "$.driver.id", "string").alias("driver_id"),
-        get_path(v, "$.driver.display_name", "string").alias("driver_display_name"),
-        get_path(v, "$.driver.gender", "string").alias("driver_gender"),
-        get_path(v, "$.driver.thumbnail", "string").alias("driver_thumbnail"),
-        get_path(v, "$.vehicle.make", "string").alias("vehicle_make"),
-        get_path(v, "$.vehicle.model", "string").alias("vehicle_model"),
-        get_path(v, "$.seats.total", "int").alias("seats_total"),
-        get_path(v, "$.seats.remaining", "int").alias("seats_remaining"),
-        F.coalesce(F.transform(passengers, lambda p: p["id"]),
-                   F.array().cast("array<string>")).alias("passenger_ids"))
+    none = F.array().cast("array<string>")
+    rides = chosen_attempts(attempts, list(RIDE_FIELDS)).where(F.col("reason").isNull())
     lists = rating_lists(rating_pages).select("attempt_seq", "reviewer_ids", "n_ratings")
     return (rides.join(lists, "attempt_seq", "left")
-            .select("trip_id", "scrape_date", "attempt_seq", "web_scrape_time", "comment",
-                    "flags", "driver_id", "driver_display_name",
-                    "driver_gender", "driver_thumbnail", "vehicle_make", "vehicle_model",
-                    "seats_total", "seats_remaining", "passenger_ids",
-                    F.coalesce("reviewer_ids", F.array().cast("array<string>")).alias("reviewer_ids"),
+            .select("trip_id", "scrape_date", "attempt_seq", "web_scrape_time",
+                    *[name for name in RIDE_FIELDS if name != "passengers"],
+                    F.coalesce(F.transform("passengers", lambda p: p["id"]), none).alias("passenger_ids"),
+                    F.coalesce("reviewer_ids", none).alias("reviewer_ids"),
                     F.coalesce("n_ratings", F.lit(0)).alias("n_ratings")))
 
 
@@ -271,40 +275,37 @@ def detail_coverage(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
     the first ``-`` of its trip id.  The status of a row is that of its
     matching attempt with the highest ``attempt_seq``.
     """
-    worklist = daily_worklist(snapshots).select("scrape_date", "num_id")
-    att = (classify_attempts(attempts, ["scrape_date", "trip_id", "attempt_seq"], distinct=False)
-           .withColumn("num_id", num_id_before_dash("trip_id")))
-    last = latest_per_key(att.where(F.col("num_id").isNotNull()), ["scrape_date", "num_id"],
-                          ["attempt_seq"], payload=["status"])
-    covered = (worklist.join(last, ["scrape_date", "num_id"], "left")
-               .groupBy("scrape_date")
-               .agg(F.count(F.lit(1)).alias("worklist"),
-                    F.count("status").alias("attempted"),
-                    F.count_if(F.col("status") == "ok").alias("ok"),
-                    F.count_if(F.col("status") == "deleted").alias("deleted"),
-                    F.count_if(F.col("status") == "failed").alias("failed")))
-    # Attempts without a trip number match nothing; they bypass the join so
-    # their NULL key never piles into one shuffle partition.
-    keyed = att.where(F.col("num_id").isNotNull())
-    unmatched = (keyed.join(worklist, ["scrape_date", "num_id"], "left_anti")
-                 .unionByName(att.where(F.col("num_id").isNull()))
-                 .groupBy("scrape_date")
-                 .agg(F.count_distinct("trip_id").alias("unmatched_trips")))
-    return (covered.join(unmatched, "scrape_date", "left")
-            .withColumn("unmatched_trips", F.coalesce("unmatched_trips", F.lit(0)).cast("bigint")))
+    worklist = daily_worklist(snapshots).select("scrape_date", "num_id", F.lit(True).alias("listed"))
+    # A trip id belongs to one trip number, so its distinct counts add up over the numbers.
+    tried = (classify_attempts(attempts, ["scrape_date", "trip_id", "attempt_seq"], distinct=False)
+             .withColumn("num_id", num_id_before_dash("trip_id"))
+             .groupBy("scrape_date", "num_id")
+             .agg(F.max_by("status", "attempt_seq").alias("status"),
+                  F.count_distinct("trip_id").alias("trips")))
+    listed = F.col("listed").isNotNull()
+
+    def with_status(status: str) -> Column:
+        return F.count_if(listed & (F.col("status") == status)).alias(status)
+
+    return (worklist.join(tried, ["scrape_date", "num_id"], "full").groupBy("scrape_date")
+            .agg(F.count("listed").alias("worklist"),
+                 F.count_if(listed & F.col("status").isNotNull()).alias("attempted"),
+                 with_status("ok"), with_status("deleted"), with_status("failed"),
+                 F.coalesce(F.sum(F.when(~listed, F.col("trips"))), F.lit(0)).alias("unmatched_trips"))
+            .where(F.col("worklist") > 0))
 
 
 def driver_rating_summary(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
     """Each driver's ratings from their latest ok attempt that has rating pages."""
-    pages = parse_rating_pages(rating_pages).where("counted")
     rated = F.filter("ratings", lambda r: r["global_rating"].isNotNull())
+    # Pages are reduced to numbers before copies are dropped, so no rating is shuffled.
+    pages = parse_rating_pages(rating_pages, distinct=False).where("counted").select(
+        "attempt_seq", "page_no", "total", F.size("ratings").alias("n"), F.size(rated).alias("n_rated"),
+        F.aggregate(rated, F.lit(0.0), lambda acc, r: acc + r["global_rating"]).alias("sum"),
+        F.size(F.filter(rated, lambda r: r["global_rating"] == 5)).alias("five")).distinct()
     per_attempt = pages.groupBy("attempt_seq").agg(
-        F.sum(F.size("ratings")).cast("int").alias("n_ratings"),
-        F.sum(F.aggregate(F.transform(rated, lambda r: r["global_rating"]),
-                          F.lit(0.0), lambda acc, x: acc + x)).alias("_sum"),
-        F.sum(F.size(rated)).alias("_n"),
-        F.sum(F.size(F.filter("ratings", lambda r: r["global_rating"] == 5))).cast("int")
-        .alias("five_star"),
+        F.sum("n").cast("int").alias("n_ratings"), F.sum("sum").alias("_sum"),
+        F.sum("n_rated").alias("_n"), F.sum("five").cast("int").alias("five_star"),
         F.min_by("total", "page_no").alias("reported_total"))
     v = parse_json("ride_body")
     drivers = (classify_attempts(attempts, ["attempt_seq", "ride_body"], distinct=False)

@@ -369,6 +369,38 @@ def read_response_log(spark: SparkSession, path: str) -> DataFrame:
                       F.length("body").alias("body_length"))
 
 
+# ------------------------------------------------------------ older payload
+
+# Trip columns read from pages in the older payload shape: JSON path and type.
+LEGACY_FIELDS = {
+    "url": ("$.links._front", "string"),
+    "from_lat": ("$.departure_place.latitude", "double"),
+    "from_lon": ("$.departure_place.longitude", "double"),
+    "to_lat": ("$.arrival_place.latitude", "double"),
+    "to_lon": ("$.arrival_place.longitude", "double"),
+    "car_comfort": ("$.car.comfort_nb_star", "int"),
+    "car_maker": ("$.car.make", "string"),
+    "dep_date": ("$.departure_date", "string"),
+    "distance": ("$.distance.value", "double"),
+    "duration": ("$.duration.value", "double"),
+    "price": ("$.price_with_commission.value", "double"),
+    "seats": ("$.seats", "int"),
+}
+
+
+def legacy_trip_rows(legacy_pages: DataFrame) -> DataFrame:
+    """One flat row per trip of the pages in the older payload shape.
+
+    ``page_id`` and ``pos`` say where the trip stood.  A trip without a car
+    has NULL car fields; pages that hold no trips give no rows, and a page
+    that landed twice counts once.
+    """
+    trips = legacy_pages.select("page_id", F.posexplode(
+        get_path(parse_json("body"), "$.trips", "array<variant>")).alias("pos", "t"))
+    return trips.select("page_id", "pos", *[get_path(F.col("t"), *at).alias(name)
+                                            for name, at in LEGACY_FIELDS.items()]).distinct()
+
+
 # ---------------------------------------------------------------- entry points
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,6 +475,11 @@ def run_poll_fetch_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_fetch_span(_pages(spark, data_dir))
 
 
+def run_legacy_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`legacy_trip_rows`."""
+    return legacy_trip_rows(read_table(spark, data_dir, "legacy_pages"))
+
+
 def run_response_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed pages to a fresh log folder and read the log back."""
     path = run_folder(spark, "response_log")
@@ -607,40 +644,6 @@ FROM search_pages
 """
 
 
-# ----------------------------------------------------------- legacy payload
-
-LEGACY_COLUMNS = ["url", "from_lat", "from_lon", "to_lat", "to_lon", "car_comfort", "car_maker",
-                  "dep_date", "distance", "duration", "price", "seats"]
-
-
-def legacy_trip_rows(trips: DataFrame, column: str = "trip") -> DataFrame:
-    """Flatten trips in the older search payload shape into twelve columns.
-
-    ``column`` holds one trip as JSON text in the older shape (``links``,
-    ``departure_place``, ``arrival_place``, optional ``car``, ``distance``,
-    ``duration``, ``price_with_commission``, ``seats``).  A trip without a
-    car gives NULL car fields, so ``car_comfort`` stays numeric.  Other
-    columns of ``trips`` are kept in front.
-    """
-    from ridesnap.sources.schemas import LEGACY_TRIP_SCHEMA
-
-    t = F.from_json(F.col(column), LEGACY_TRIP_SCHEMA)
-    keep = [c for c in trips.columns if c != column]
-    return trips.withColumn("_t", t).select(
-        *keep,
-        F.col("_t.links._front").alias("url"),
-        F.col("_t.departure_place.latitude").alias("from_lat"),
-        F.col("_t.departure_place.longitude").alias("from_lon"),
-        F.col("_t.arrival_place.latitude").alias("to_lat"),
-        F.col("_t.arrival_place.longitude").alias("to_lon"),
-        F.col("_t.car.comfort_nb_star").alias("car_comfort"),
-        F.col("_t.car.make").alias("car_maker"),
-        F.col("_t.departure_date").alias("dep_date"),
-        F.col("_t.distance.value").alias("distance"),
-        F.col("_t.duration.value").alias("duration"),
-        F.col("_t.price_with_commission.value").alias("price"),
-        F.col("_t.seats").alias("seats"))
-
 POLL_FETCH_SPAN_SQL = r"""
 SELECT scrape_date, run_ts, count(*) AS pages, min(fetched_at) AS first_fetched_at,
        max(fetched_at) AS last_fetched_at,

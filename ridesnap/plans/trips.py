@@ -9,12 +9,14 @@ the polls of the observed period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridesnap.functions.ids import strip_query_suffix
+from ridesnap.functions.ids import num_id_before_dash, strip_query_suffix
+from ridesnap.functions.jsonbody import get_path, parse_json
 from ridesnap.functions.times import hours_between, parse_local_datetime
 from ridesnap.operators.dedup import latest_per_key
+from ridesnap.plans.details import CLASSIFIED_ATTEMPTS_SQL, SETTLED, classify_attempts, settled_attempts
 from ridesnap.plans.snapshots import latest_trip_versions, trip_rows
 from ridesnap.sources.tables import read_table
 
@@ -92,15 +94,18 @@ def vanished_trips(snapshots: DataFrame) -> DataFrame:
     poll, each trip is expanded to the calendar days between its last
     sighting and its departure and equi-joined with the polls of those days
     (polls are keyed by the date of their start time), so the work grows
-    with the days a trip spans, not with the number of polls.
+    with the days a trip spans, not with the number of polls.  Days after
+    the last landed row hold no poll and are left out.
     """
+    last_day = snapshots.agg(F.to_date(F.max("api_scrape_time"))).scalar()
     polls = (snapshots.groupBy("scrape_date", "day_counter")
              .agg(F.min("api_scrape_time").alias("poll_time"))
              .select("poll_time", F.to_date("poll_time").alias("poll_day")))
     spans = _trip_spans(snapshots).where(F.col("departure") > F.col("last_seen"))
     days = spans.select(
         "num_id", "last_seen", "departure",
-        F.explode(F.sequence(F.to_date("last_seen"), F.to_date("departure"))).alias("poll_day"))
+        F.explode(F.sequence(F.to_date("last_seen"), F.least(F.to_date("departure"), last_day)))
+        .alias("poll_day"))
     # One row per poll: bounded by the calendar days times the polls per day.
     missed = (days.join(F.broadcast(polls), "poll_day")
               .where((F.col("poll_time") > F.col("last_seen"))
@@ -110,6 +115,54 @@ def vanished_trips(snapshots: DataFrame) -> DataFrame:
     return missed
 
 
+def epoch_seconds(clock_time: str) -> Column:
+    """Seconds since 1970, with fractions, of a time without zone read as UTC."""
+    start = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", start, F.col(clock_time)) / 1_000_000
+
+
+def vanished_trip_fates(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Why trips left the search results before departure.
+
+    ``deleted`` when the trip's last settled fetch found it deleted; otherwise
+    ``full`` or ``bookable`` by the seats left at its last good fetch after it
+    was last listed, and ``unknown`` without such a fetch or number.
+    """
+    fetched = (classify_attempts(attempts, ["trip_id", "attempt_seq", "web_scrape_time", "ride_body"],
+                                 distinct=False)
+               .where(F.col("status").isin(*SETTLED))
+               .select(num_id_before_dash("trip_id").alias("num_id"), "attempt_seq", "web_scrape_time", "status",
+                       get_path(parse_json("ride_body"), "$.seats.remaining", "int").alias("seats")))
+    later = (F.col("status") == "ok") & (F.col("web_scrape_time") > epoch_seconds("last_seen"))
+    trips = (vanished_trips(snapshots).join(fetched, "num_id", "left")
+             .groupBy("num_id", "last_seen", "departure")
+             .agg(F.max_by("status", "attempt_seq").alias("last_status"),
+                  F.max_by("seats", F.when(later, F.col("attempt_seq"))).alias("seats")))
+    deleted = F.coalesce(F.col("last_status") == "deleted", F.lit(False))
+    fate = (F.when(deleted, "deleted").when(F.col("seats") <= 0, "full")
+            .when(F.col("seats") > 0, "bookable").otherwise("unknown"))
+    return trips.select("num_id", "last_seen", "departure", fate.alias("fate"),
+                        F.when(~deleted, F.col("seats")).alias("seats_remaining"))
+
+
+def attempt_latency(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per day, the hours from a trip's first listing to its settled detail fetch.
+
+    ``settled`` counts every settled trip of the day; ``measured`` those with a
+    fetch time whose trip number was ever listed.
+    """
+    first = (snapshots.where(F.col("trip_id").isNotNull() & F.col("num_id").isNotNull())
+             .groupBy("num_id").agg(F.min("api_scrape_time").alias("first_seen")))
+    settled = settled_attempts(attempts).select(
+        "scrape_date", "web_scrape_time", num_id_before_dash("trip_id").alias("num_id"))
+    hours = (F.col("web_scrape_time") - epoch_seconds("first_seen")) / 3600
+    return (settled.join(first, "num_id", "left").withColumn("hours", hours)
+            .groupBy("scrape_date")
+            .agg(F.count(F.lit(1)).alias("settled"), F.count("hours").alias("measured"),
+                 F.avg("hours").alias("avg_hours"), F.median("hours").alias("median_hours"),
+                 F.max("hours").alias("max_hours")))
+
+
 def multi_route_trips(snapshots: DataFrame) -> DataFrame:
     """Trips listed under several route suffixes, with one canonical id.
 
@@ -241,6 +294,16 @@ def run_vanished_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return vanished_trips(_snapshots(spark, data_dir))
 
 
+def run_vanished_trip_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`vanished_trip_fates`."""
+    return vanished_trip_fates(read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "attempts"))
+
+
+def run_attempt_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`attempt_latency`."""
+    return attempt_latency(read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "attempts"))
+
+
 def run_multi_route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`multi_route_trips`."""
     return multi_route_trips(_snapshots(spark, data_dir))
@@ -372,3 +435,33 @@ SELECT l.scrape_date, l.day_counter, l.origin_dept, l.dest_dept, n_listed, n_new
        coalesce(n_gone, 0) AS n_gone
 FROM listed l LEFT JOIN gone g USING (scrape_date, day_counter, origin_dept, dest_dept)
 """
+
+ATTEMPT_LATENCY_SQL = r"""
+WITH f AS (SELECT num_id, min(api_scrape_time) AS first_seen FROM snapshots
+           WHERE trip_id IS NOT NULL AND num_id IS NOT NULL GROUP BY num_id),
+s AS (SELECT scrape_date, trip_id, arg_max_null(web_scrape_time, attempt_seq) AS web_scrape_time
+      FROM (""" + CLASSIFIED_ATTEMPTS_SQL + r""") WHERE status IN ('ok', 'deleted') GROUP BY 1, 2),
+h AS (SELECT s.scrape_date, (web_scrape_time - epoch_us(first_seen) / 1000000.0) / 3600 AS hours
+      FROM s LEFT JOIN f ON f.num_id = TRY_CAST(regexp_extract(split_part(trip_id, '-', 1),
+                                                               '[0-9]+$') AS BIGINT))
+SELECT scrape_date, count(*) AS settled, count(hours) AS measured, avg(hours) AS avg_hours,
+       median(hours) AS median_hours, max(hours) AS max_hours
+FROM h GROUP BY scrape_date
+"""
+
+VANISHED_TRIP_FATES_SQL = r"""
+WITH v AS (""" + VANISHED_TRIPS_SQL + r"""),
+a AS (SELECT *, TRY_CAST(regexp_extract(split_part(trip_id, '-', 1), '[0-9]+$') AS BIGINT) AS num_id
+      FROM (""" + CLASSIFIED_ATTEMPTS_SQL + r""") WHERE status IN ('ok', 'deleted')),
+j AS (SELECT v.num_id, last_seen, departure, arg_max(status, attempt_seq) AS last_status,
+             arg_max_null(CASE WHEN json_valid(ride_body)
+                               THEN TRY_CAST(json_extract(ride_body, '$.seats.remaining') AS INT) END,
+                          attempt_seq) FILTER (WHERE status = 'ok'
+                            AND web_scrape_time > epoch_us(last_seen) / 1000000.0) AS seats
+      FROM v LEFT JOIN a ON a.num_id = v.num_id GROUP BY 1, 2, 3)
+SELECT num_id, last_seen, departure,
+       CASE WHEN last_status = 'deleted' THEN 'deleted' WHEN seats <= 0 THEN 'full'
+            WHEN seats > 0 THEN 'bookable' ELSE 'unknown' END AS fate,
+       CASE WHEN last_status IS DISTINCT FROM 'deleted' THEN seats END AS seats_remaining
+FROM j
+"""

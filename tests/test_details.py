@@ -110,3 +110,10 @@ def test_ride_table_keeps_earlier_runs(spark, sf_dir, tmp_folder):
     assert back.count() == 2 * n
     assert back.where("run_id = 'run1'").drop("run_id").select(*rides.columns).exceptAll(
         rides).count() == 0
+
+
+def test_no_body_crosses_a_shuffle(spark, sf_dir):
+    for job in (D.run_rejected_rides, D.run_ride_details, D.run_driver_rating_summary):
+        plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan()
+        aggregates = [line for line in plan.toString().splitlines() if "Aggregate [" in line]
+        assert aggregates and not any("body" in line for line in aggregates)

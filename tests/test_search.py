@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,24 @@ def test_snapshot_store_round_trip(spark, sf_dir, tmp_folder):
     day = snap.agg(F.min("scrape_date")).first()[0]
     one = Q.run_search_snapshot(spark, sf_dir, day=day)
     assert one.count() == snap.where(F.col("scrape_date") == day).count()
+
+
+def test_older_pages_match_a_plain_json_reading(spark, sf_dir):
+    from ridesnap.sources.tables import read_table
+
+    expected = {}
+    for page in read_table(spark, sf_dir, "legacy_pages").collect():
+        try:
+            trips = json.loads(page.body).get("trips") or []
+        except ValueError:
+            continue
+        for pos, t in enumerate(trips):
+            car = t.get("car") or {}
+            expected[page.page_id, pos] = (
+                t["links"]["_front"], t["departure_place"]["latitude"], t["departure_place"]["longitude"],
+                t["arrival_place"]["latitude"], t["arrival_place"]["longitude"], car.get("comfort_nb_star"),
+                car.get("make"), t["departure_date"], t["distance"]["value"], t["duration"]["value"],
+                t["price_with_commission"]["value"], t["seats"])
+    rows = Q.run_legacy_trip_rows(spark, sf_dir).collect()
+    assert len(rows) == len(expected) > 0
+    assert {(r.page_id, r.pos): tuple(r)[2:] for r in rows} == expected

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridesnap.plans import snapshots as S
 from ridesnap.plans import trips as T
+from ridesnap.sources.schemas import SCHEMAS
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -18,6 +20,8 @@ CASES = [
     (T.run_top_routes_by_supply, T.TOP_ROUTES_BY_SUPPLY_SQL),
     (T.run_trip_visibility_span, T.TRIP_VISIBILITY_SPAN_SQL),
     (T.run_vanished_trips, T.VANISHED_TRIPS_SQL),
+    (T.run_vanished_trip_fates, T.VANISHED_TRIP_FATES_SQL),
+    (T.run_attempt_latency, T.ATTEMPT_LATENCY_SQL),
     (T.run_multi_route_trips, T.MULTI_ROUTE_TRIPS_SQL),
     (T.run_departure_hour_profile, T.DEPARTURE_HOUR_PROFILE_SQL),
     (T.run_new_listings_per_poll, T.NEW_LISTINGS_PER_POLL_SQL),
@@ -76,3 +80,44 @@ def test_route_price_trend_percentiles(spark, sf_dir):
         target = math.ceil(0.5 * len(values))
         ranks = [i + 1 for i, x in enumerate(values) if x == r.p50]
         assert min(abs(k - target) for k in ranks) <= math.ceil(0.01 * len(values))
+
+
+DAY = dt.date(2024, 3, 1)
+
+
+def listed(seq, num_id, hour, departure, counter=0):
+    """A made-up snapshot row of trip ``num_id`` seen at ``hour``; no trip when it is None."""
+    trip_id = None if num_id is None else f"{num_id}-a-b"
+    return (seq, DAY, counter, 1, "P", "c", 2, dt.datetime(2024, 3, 1, hour), None, trip_id, num_id,
+            departure, None, 10.0)
+
+
+def fetched(seq, trip_id, hour, status=200, seats=None):
+    """A made-up fetch attempt at ``hour`` that found ``seats`` seats left."""
+    body = None if seats is None else f'{{"seats": {{"remaining": {seats}}}}}'
+    seconds = None if hour is None else int(dt.datetime(2024, 3, 1, hour, tzinfo=dt.timezone.utc).timestamp())
+    return (seq, DAY, trip_id, 1, True, 200, status, None, body, seconds)
+
+
+def test_fates_of_vanished_trips(spark):
+    late = "2024-03-01T20:00:00"
+    snaps = spark.createDataFrame(
+        [listed(i, i, 6, late) for i in range(1, 6)] + [listed(6, 6, 6, "9999-12-31T20:00:00")]
+        + [listed(9, None, 12, None, counter=1)], SCHEMAS["snapshots"])
+    attempts = spark.createDataFrame([
+        fetched(1, "1-a-b", 7, seats=0), fetched(2, "2-a-b", 7, seats=3), fetched(3, "2-a-c", 8, seats=2),
+        fetched(4, "3-a-b", 7, seats=1), fetched(5, "3-a-b", None, status=404),
+        fetched(6, "4-a-b", 5, seats=4), fetched(7, "6-a-b", 9, status=500)], SCHEMAS["attempts"])
+    assert {r.num_id: r.missed_polls for r in T.vanished_trips(snaps).collect()} == dict.fromkeys(range(1, 7), 1)
+    got = {r.num_id: (r.fate, r.seats_remaining) for r in T.vanished_trip_fates(snaps, attempts).collect()}
+    assert got == {1: ("full", 0), 2: ("bookable", 2), 3: ("deleted", None), 4: ("unknown", None),
+                   5: ("unknown", None), 6: ("unknown", None)}
+
+
+def test_latency_counts_only_listed_and_timed_trips(spark):
+    snaps = spark.createDataFrame([listed(1, 1, 6, None), listed(2, 1, 4, None), listed(3, 2, 9, None)],
+                                  SCHEMAS["snapshots"])
+    attempts = spark.createDataFrame([
+        fetched(1, "1-a-b", 7), fetched(2, "2-a-b", 8), fetched(3, "3-a-b", 8), fetched(4, "1-x-y", None, 404)],
+        SCHEMAS["attempts"])
+    assert [tuple(r) for r in T.attempt_latency(snaps, attempts).collect()] == [(DAY, 4, 2, 1.0, 1.0, 3.0)]
