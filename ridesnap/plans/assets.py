@@ -24,7 +24,7 @@ from ridesnap.plans.people import (
 )
 from ridesnap.session import run_folder
 from ridesnap.sources.schemas import schema_of
-from ridesnap.sources.tables import read_or_empty, read_table, table_path
+from ridesnap.sources.tables import read_or_empty, read_table, table_path, write_run
 
 ROLES = ("drivers", "passengers", "ratings")
 FETCH_SCHEMA = ("user_id STRING, thumbnail STRING, http_status INT, content BINARY, "
@@ -74,9 +74,8 @@ def asset_worklist(rides: DataFrame, stored_users: DataFrame, blocked_users: Dat
 
 
 def write_asset_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
-    """Append the worklist for the download step under its ``run_id``."""
-    worklist.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy(
-        "run_id").parquet(path)
+    """Store the worklist for the download step under its ``run_id``."""
+    write_run(worklist, path, run_id)
 
 
 def thumbnail_coverage(rides: DataFrame, stored_users: DataFrame) -> DataFrame:
@@ -134,8 +133,7 @@ def write_assets(assets: DataFrame, path: str, run_id: str) -> None:
     are kept on disk; :func:`read_assets` returns each user's latest image,
     so a newer image replaces the older one for readers.
     """
-    (assets.withColumn("run_id", F.lit(run_id)).repartition("user_id")
-     .write.mode("append").partitionBy("run_id").parquet(path))
+    write_run(assets, path, run_id)
 
 
 def read_assets(spark: SparkSession, path: str) -> DataFrame:
@@ -212,7 +210,9 @@ def _fetch_batches(fetcher: Fetcher, concurrency: int
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for batch in batches:
+            # A few downloads at a time, so that a task never holds a whole batch of images.
+            for batch in (rows[i:i + 4 * concurrency] for rows in batches
+                          for i in range(0, len(rows), 4 * concurrency)):
                 results = list(pool.map(one, batch["thumbnail"]))
                 out = [(user, url, *res) for user, url, res in
                        zip(batch["user_id"], batch["thumbnail"], results)]

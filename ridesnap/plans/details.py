@@ -26,7 +26,7 @@ from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.filters import REQUIRED_PARTS, filter_settled
 from ridesnap.plans.snapshots import daily_worklist
 from ridesnap.session import run_folder
-from ridesnap.sources.tables import read_table
+from ridesnap.sources.tables import read_table, write_run
 
 SETTLED = ("ok", "deleted")
 
@@ -225,12 +225,8 @@ def ride_details(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
 
 
 def write_rides(rides: DataFrame, path: str, run_id: str) -> None:
-    """Append one run's ride table partitioned by ``scrape_date`` and ``run_id``.
-
-    Earlier runs stay as they are; give every run its own ``run_id``.
-    """
-    (rides.withColumn("run_id", F.lit(run_id)).write.mode("append")
-     .partitionBy("scrape_date", "run_id").parquet(path))
+    """Store one run's ride table by ``scrape_date``; see :func:`ridesnap.sources.tables.write_run`."""
+    write_run(rides, path, run_id, by=["scrape_date"])
 
 
 def write_rejected(rejected: DataFrame, path: str) -> None:

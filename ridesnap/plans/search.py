@@ -30,7 +30,7 @@ from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.filters import filter_numeric_dept, filter_origin_cities
 from ridesnap.operators.joins import attach_origin, route_pairs
 from ridesnap.session import run_folder
-from ridesnap.sources.tables import read_table
+from ridesnap.sources.tables import read_table, write_run
 
 # The ten origin cities that are polled, as written after ASCII folding.
 ORIGIN_CITIES = ("Paris", "Marseille", "Lyon", "Toulouse", "Nice", "Rennes", "Lille",
@@ -125,27 +125,18 @@ def search_page_outcomes(search_pages: DataFrame) -> DataFrame:
     return parse_search_pages(search_pages).select(*OUTCOME_COLUMNS).distinct()
 
 
-def assembled_requests(search_pages: DataFrame, content: str | None = "trips") -> DataFrame:
+def assembled_requests(search_pages: DataFrame, links: bool = False) -> DataFrame:
     """One row per request: envelope, ``ok`` (every page ok), ``n_pages``,
     ``finished_at`` and ``pages`` (distinct parsed pages sorted by page_no).
 
-    Pages are grouped by request with ``collect_set`` of compact parsed
-    pages, which drops landed copies and pre-aggregates in every map task;
-    bodies never cross the shuffle.  ``content`` says what each page
-    carries besides its outcome and counts: ``"trips"`` (the snapshot
-    fields of every trip), ``"links"`` (trip links only) or None, so jobs
-    that only count never shuffle trip data.  A request is one cursor chain
-    of one route and poll, so a group is bounded by the API's result list
-    for one search, not by the data volume.
+    A page carries its outcome, fetch time and number of trips, and with
+    ``links`` the trip links too.  ``collect_set`` drops landed copies and
+    pre-aggregates in every map task; bodies never cross the shuffle.
     """
     parsed = parse_search_pages(search_pages)
     fields = [F.col("page_no"), F.col("outcome"), F.col("fetched_at"), F.col("n_trips")]
-    if content == "trips":
-        fields.append(F.col("trips"))
-    elif content == "links":
+    if links:
         fields.append(F.transform("trips", lambda t: t["link"]).alias("links"))
-    elif content is not None:
-        raise ValueError("content must be 'trips', 'links' or None")
     page = F.struct(*fields)
     grouped = parsed.groupBy("request_id").agg(
         *[F.any_value(c).alias(c) for c in ENVELOPE[1:]],
@@ -160,7 +151,7 @@ def assembled_requests(search_pages: DataFrame, content: str | None = "trips") -
 
 def search_request_results(search_pages: DataFrame) -> DataFrame:
     """Each request's trip links in page order, and whether every page was ok."""
-    req = assembled_requests(search_pages, content="links")
+    req = assembled_requests(search_pages, links=True)
     links = F.flatten(F.transform("pages", lambda p: p["links"]))
     trip_links = F.when(F.col("ok"), links)
     return req.select(*ENVELOPE, F.when(F.col("ok"), "ok").otherwise("failed").alias("outcome"),
@@ -170,7 +161,7 @@ def search_request_results(search_pages: DataFrame) -> DataFrame:
 
 def request_outcomes(search_pages: DataFrame) -> DataFrame:
     """Each request's envelope and ``outcome`` (ok when every page is ok), without trips."""
-    req = assembled_requests(search_pages, content=None)
+    req = assembled_requests(search_pages)
     return req.select(*ENVELOPE, F.when(F.col("ok"), "ok").otherwise("failed").alias("outcome"))
 
 
@@ -185,11 +176,19 @@ def poll_run_counters(search_pages: DataFrame) -> DataFrame:
 
 
 def _snapshot_rows(places: DataFrame, search_pages: DataFrame) -> DataFrame:
-    req = assembled_requests(search_pages)
-    trips = F.flatten(F.transform("pages", lambda p: p["trips"]))
-    listed = F.when(F.col("ok") & (F.size(trips) > 0), trips)
-    rows = req.select(*ENVELOPE, "finished_at",
-                      F.posexplode_outer(listed).alias("pos", "t"))
+    # Requests are put together from page numbers and counts alone; trips stay
+    # one row each and get their position from the trips on earlier pages.
+    with_trips = F.filter("pages", lambda p: p["n_trips"] > 0)
+    earlier = (Window.partitionBy("request_id").orderBy("page_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    pages = (assembled_requests(search_pages)
+             .select(*ENVELOPE, "finished_at", F.explode_outer(F.when(F.col("ok"), with_trips)).alias("p"))
+             .select(*ENVELOPE, "finished_at", "p.page_no", "p.n_trips")
+             .withColumn("first_pos", F.coalesce(F.sum("n_trips").over(earlier), F.lit(0))))
+    trips = (parse_search_pages(search_pages)
+             .select("request_id", "page_no", F.posexplode("trips").alias("i", "t")).distinct())
+    rows = (pages.join(trips, ["request_id", "page_no"], "left")
+            .withColumn("pos", F.col("first_pos") + F.col("i")))
     counters = poll_run_counters(search_pages).select("scrape_date", "run_ts", "day_counter")
     clean = places_clean(places).select(F.col("dept_num").alias("origin_dept"), "commune",
                                         "coord")
@@ -228,13 +227,8 @@ def search_snapshot(places: DataFrame, search_pages: DataFrame,
 
 
 def write_snapshot(snapshot: DataFrame, path: str, run_id: str) -> None:
-    """Append one run's snapshot partitioned by ``scrape_date`` and ``run_id``.
-
-    No row index column is written and nothing already stored is replaced;
-    readers take the latest run of a day.
-    """
-    (snapshot.withColumn("run_id", F.lit(run_id)).write.mode("append")
-     .partitionBy("scrape_date", "run_id").parquet(path))
+    """Store one run's snapshot by ``scrape_date``; see :func:`ridesnap.sources.tables.write_run`."""
+    write_run(snapshot, path, run_id, by=["scrape_date"])
 
 
 def search_worklist(places: DataFrame, search_pages: DataFrame) -> DataFrame:
@@ -295,7 +289,7 @@ def search_retry_progress(search_pages: DataFrame) -> DataFrame:
 
 def poll_coverage(search_pages: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Per poll: routes asked, answered and only failed, pages, trips, late pages."""
-    req = assembled_requests(search_pages, content=None)
+    req = assembled_requests(search_pages)
     cutoff = F.col("run_ts") + F.expr(f"INTERVAL {late_after_hours} HOURS")
     per_request = req.select(
         "scrape_date", "run_ts", "origin_dept", "dest_dept", "ok", "n_pages",

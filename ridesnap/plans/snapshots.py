@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridesnap.functions.times import local_date, parse_local_datetime
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.operators.filters import filter_departing_on
-from ridesnap.sources.tables import read_table
+from ridesnap.sources.tables import read_table, write_run
 
 DAY_KEY = ["scrape_date", "num_id"]
 LATEST_ORDER = ["day_counter", "seq"]
@@ -155,13 +155,8 @@ def write_route_sightings(sightings: DataFrame, base_dir: str, run_ts: dt.dateti
 
 
 def write_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
-    """Append one run's worklist partitioned by ``scrape_date`` and ``run_id``.
-
-    Nothing already stored is replaced; the detail fetcher reads the
-    latest run of its day.
-    """
-    (worklist.withColumn("run_id", F.lit(run_id)).write.mode("append")
-     .partitionBy("scrape_date", "run_id").parquet(path))
+    """Store one run's worklist by ``scrape_date``; see :func:`ridesnap.sources.tables.write_run`."""
+    write_run(worklist, path, run_id, by=["scrape_date"])
 
 
 def reconcile_day(snapshots: DataFrame, day: dt.date | str, out_dir: str,

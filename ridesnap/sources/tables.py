@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridesnap.sources.schemas import SCHEMAS
@@ -35,14 +38,40 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
+def _matches(spark: SparkSession, pattern: str) -> list:
+    """Hadoop paths that match a glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath() for found in store.globStatus(path) or []]
+
+
 def folder_numbers(spark: SparkSession, parent: str, name: str, finished: bool = False) -> list[int]:
     """The numbers N of the ``<name>=N`` folders in ``parent``.
 
     With ``finished``, only folders whose write was committed count.
     """
-    marker = "/_SUCCESS" if finished else ""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/{name}=*{marker}")
-    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    folders = [s.getPath().getParent() if finished else s.getPath()
-               for s in store.globStatus(pattern) or []]
-    return sorted(int(f.getName().split("=")[1]) for f in folders)
+    if finished:
+        folders = [marker.getParent() for marker in _matches(spark, f"{parent}/{name}=*/_SUCCESS")]
+    else:
+        folders = _matches(spark, f"{parent}/{name}=*")
+    return sorted(int(folder.getName().split("=")[1]) for folder in folders)
+
+
+def write_run(rows: DataFrame, path: str, run_id: str, by: Sequence[str] = ()) -> None:
+    """Append one run's rows, partitioned by the columns ``by`` and ``run_id``.
+
+    Earlier runs stay as they are.  A ``run_id`` that is already stored is
+    refused, because writing it again would double its rows.
+    """
+    if _matches(rows.sparkSession, "/".join([path.rstrip("/"), *["*" for _ in by], f"run_id={run_id}"])):
+        raise FileExistsError(f"run {run_id} is already stored in {path}")
+    (rows.withColumn("run_id", F.lit(run_id)).write.mode("append")
+     .partitionBy(*by, "run_id").parquet(path))
+
+
+def read_latest_run(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of the largest ``run_id``, for each value of the partition columns ``by``."""
+    stored = spark.read.parquet(path)
+    # One row per stored partition at most.
+    latest = stored.groupBy(*by).agg(F.max("run_id").alias("run_id"))
+    return stored.join(F.broadcast(latest), [*by, "run_id"], "left_semi").drop("run_id")

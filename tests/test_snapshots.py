@@ -141,3 +141,15 @@ def test_reconcile_day_writes_both_outputs(spark, sf_dir, tmp_folder):
     assert {r.scrape_date for r in worklist.select("scrape_date").distinct().collect()} == {day}
     sightings = spark.read.option("header", True).csv(out["route_sightings"])
     assert sightings.count() == S.route_first_sightings(snaps, day=day).count()
+
+
+def test_latest_run_of_each_day_is_read_and_a_repeated_run_refused(spark, tmp_folder):
+    from ridesnap.sources.tables import read_latest_run, write_run
+
+    path = f"{tmp_folder}/runs"
+    both = spark.createDataFrame([("a", 1), ("b", 2)], "day string, n int")
+    write_run(both, path, "r1", by=["day"])
+    write_run(spark.createDataFrame([("b", 3)], "day string, n int"), path, "r2", by=["day"])
+    with pytest.raises(FileExistsError):
+        write_run(both, path, "r1", by=["day"])
+    assert sorted((r.day, r.n) for r in read_latest_run(spark, path, by=["day"]).collect()) == [("a", 1), ("b", 3)]
