@@ -17,16 +17,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridesnap.functions.ids import num_id_before_dash
 from ridesnap.functions.jsonbody import get_path, has_value, is_json_object, parse_json
+from ridesnap.functions.times import file_date_of
 from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.filters import REQUIRED_PARTS, filter_settled
 from ridesnap.plans.snapshots import daily_worklist
 from ridesnap.session import run_folder
-from ridesnap.sources.tables import read_table, write_run
+from ridesnap.sources.files import scan_detail_dump
+from ridesnap.sources.tables import read_latest_run, read_table, write_run
 
 SETTLED = ("ok", "deleted")
 
@@ -185,20 +187,25 @@ RIDE_FIELDS = {
 
 def chosen_attempts(attempts: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Per trip, the settled attempt with the highest ``attempt_seq``, with the
-    reason it yields no ride row (NULL when it does) and the named ``RIDE_FIELDS``.
-
-    Each body is parsed once, before the choice, so bodies are never shuffled.
-    """
+    reason it yields no ride row (NULL when it does) and the named ``RIDE_FIELDS``."""
     kept = ["trip_id", "scrape_date", "attempt_seq", "web_scrape_time"]
     settled = filter_settled(classify_attempts(attempts, [*kept, "ride_body"], distinct=False))
+    return latest_per_key(_read_bodies(settled, kept, fields), ["trip_id"], ["attempt_seq"])
+
+
+def _read_bodies(settled: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, ``reason`` and ``fields`` of settled attempts.
+
+    Each body is parsed once, before the latest attempt of a trip is chosen,
+    so bodies are never shuffled.
+    """
     v = F.col("_v")
     reason = F.when(F.col("status") == "deleted", "deleted").when(
         ~is_json_object("ride_body", v), "unreadable")
     for part, label in zip(REQUIRED_PARTS, ("no_id", "no_driver", "no_vehicle", "no_seats")):
         reason = reason.when(~has_value(v, f"$.{part}"), label)
-    parsed = settled.withColumn("_v", parse_json("ride_body")).select(
+    return settled.withColumn("_v", parse_json("ride_body")).select(
         *kept, reason.alias("reason"), *[get_path(v, *RIDE_FIELDS[name]).alias(name) for name in fields])
-    return latest_per_key(parsed, ["trip_id"], ["attempt_seq"])
 
 
 def rejected_rides(attempts: DataFrame) -> DataFrame:
@@ -262,6 +269,53 @@ def read_detail_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DUMP_SCHEMA).json(path)
 
 
+def write_day_dumps(attempts: DataFrame, rating_pages: DataFrame, path: str) -> None:
+    """Write every attempt, failures included, to its day's dump file.
+
+    A dump is one JSON array in attempt order of ``{trip_id: {ride, rating,
+    status, web_scrape_time}}``, in a folder named after the day; ``status`` is
+    true, false or "Deleted".  The format asks for one file per day, so one
+    task writes each day, streaming its sorted attempts.
+    """
+    pages = (rating_pages.where(F.col("http_status") == 200).groupBy("attempt_seq")
+             .agg(F.array_sort(F.collect_set(F.struct("page_no", "body"))).alias("pages")))
+    status = F.when(F.col("status") == "ok", "true").when(F.col("status") == "deleted", '"Deleted"')
+    entry = F.struct(F.col("ride_body").alias("ride"),
+                     F.coalesce(F.col("pages.body"), F.array().cast("array<string>")).alias("rating"),
+                     F.parse_json(status.otherwise("false")).alias("status"), "web_scrape_time")
+    day = Window.partitionBy("scrape_date").orderBy("attempt_seq")
+    (attempt_outcomes_full(attempts).join(pages, "attempt_seq", "left")
+     .select("scrape_date", "attempt_seq", F.to_json(F.create_map("trip_id", entry)).alias("entry"))
+     .select("scrape_date", F.concat(
+         F.when(F.lag("attempt_seq").over(day).isNull(), "[").otherwise(","), "entry",
+         F.when(F.lead("attempt_seq").over(day).isNull(), "]").otherwise("")).alias("value"))
+     .write.partitionBy("scrape_date").text(path))
+
+
+def rides_from_dump(dump: DataFrame) -> DataFrame:
+    """The ride table of each dump file, from rows of :func:`ridesnap.sources.files.scan_detail_dump`.
+
+    One row per file date and trip with a usable ride, as in :func:`ride_details`.
+    """
+    def reviewers(page: Column) -> Column:
+        parsed = parse_json(page)
+        ratings = F.when(is_json_object(page, parsed), get_path(parsed, "$.ratings", RATING_TYPE))
+        return F.coalesce(F.transform(ratings, lambda r: r["sender_uuid"]), F.array().cast("array<string>"))
+
+    kept = ["file_date", "trip_id", "attempt_seq", "web_scrape_time", "reviewer_ids"]
+    settled = filter_settled(dump.withColumnRenamed("ride", "ride_body")
+                             # The day stands in the dump's own folder name; folders above may hold other dates.
+                             .withColumn("file_date", file_date_of(F.regexp_extract("file", "[^/]*/[^/]*$", 0)))
+                             .withColumn("reviewer_ids", F.flatten(F.transform("rating", reviewers))))
+    rides = latest_per_key(_read_bodies(settled, kept, list(RIDE_FIELDS)), ["file_date", "trip_id"],
+                           ["attempt_seq"]).where(F.col("reason").isNull())
+    passengers = F.transform("passengers", lambda p: p["id"])
+    return rides.select("file_date", "trip_id", "web_scrape_time",
+                        *[name for name in RIDE_FIELDS if name != "passengers"],
+                        F.coalesce(passengers, F.array().cast("array<string>")).alias("passenger_ids"),
+                        "reviewer_ids", F.size("reviewer_ids").alias("n_ratings"))
+
+
 # ----------------------------------------------------------------- coverage
 
 def detail_coverage(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -376,6 +430,15 @@ def run_detail_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detail_dump(spark, path)
 
 
+def run_rides_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the landed attempts by day, build the rides from the dumps alone, store and return them."""
+    path = run_folder(spark, "rides_from_dump")
+    write_day_dumps(_attempts(spark, data_dir), _pages(spark, data_dir), f"{path}/dumps")
+    rides = rides_from_dump(scan_detail_dump(spark, f"{path}/dumps"))
+    write_run(rides, f"{path}/rides", "first", by=["file_date"])
+    return read_latest_run(spark, f"{path}/rides", by=["file_date"], schema=rides.schema)
+
+
 def run_detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`detail_coverage`."""
     return detail_coverage(read_table(spark, data_dir, "snapshots"), _attempts(spark, data_dir))

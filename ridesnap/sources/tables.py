@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridesnap.sources.schemas import SCHEMAS
 
@@ -69,9 +69,17 @@ def write_run(rows: DataFrame, path: str, run_id: str, by: Sequence[str] = ()) -
      .partitionBy(*by, "run_id").parquet(path))
 
 
-def read_latest_run(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of the largest ``run_id``, for each value of the partition columns ``by``."""
-    stored = spark.read.parquet(path)
+def read_latest_run(spark: SparkSession, path: str, by: Sequence[str] = (),
+                    schema: StructType | None = None) -> DataFrame:
+    """The rows of the largest ``run_id``, for each value of the partition columns ``by``.
+
+    ``schema`` (without ``run_id``) is needed where no run may have had any rows.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("run_id", StringType())]))
+    stored = reader.parquet(path)
     # One row per stored partition at most.
     latest = stored.groupBy(*by).agg(F.max("run_id").alias("run_id"))
-    return stored.join(F.broadcast(latest), [*by, "run_id"], "left_semi").drop("run_id")
+    return stored.join(F.broadcast(latest), [*by, "run_id"], "left_semi").select(
+        *(schema.names if schema is not None else [c for c in stored.columns if c != "run_id"]))

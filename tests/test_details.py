@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridesnap.plans import details as D
 from tests.compare import assert_same_rows
@@ -117,3 +118,15 @@ def test_no_body_crosses_a_shuffle(spark, sf_dir):
         plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan()
         aggregates = [line for line in plan.toString().splitlines() if "Aggregate [" in line]
         assert aggregates and not any("body" in line for line in aggregates)
+
+
+def test_rides_from_day_dumps_equal_the_rides_of_each_day(spark, small_dir):
+    attempts, pages = D._attempts(spark, small_dir), D._pages(spark, small_dir)
+    got = D.run_rides_from_dump(spark, small_dir)
+    days = [r[0] for r in attempts.select("scrape_date").distinct().collect()]
+    expected = []
+    for day in days[:4]:
+        rides = D.ride_details(attempts.where(F.col("scrape_date") == day), pages)
+        expected += rides.withColumnRenamed("scrape_date", "file_date").select(*got.columns).collect()
+    assert expected
+    assert sorted(map(str, got.where(F.col("file_date").isin(days[:4])).collect())) == sorted(map(str, expected))
