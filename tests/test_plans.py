@@ -54,8 +54,11 @@ def test_no_python_outside_the_place_list_and_downloads(spark, sf_dir, job):
 def test_snapshot_python_only_on_the_place_list(spark, sf_dir):
     plan = physical_plan(spark, search.run_search_snapshot(spark, sf_dir))
     assert nodes(plan, "ArrowEvalPython") == 1
-    # The landed bodies cross exactly one shuffle: pages grouped by request.
-    assert shuffles(plan, "request_id") == 1
+    # Two shuffles by request: page counts, and single trip rows.  No body crosses any.
+    assert shuffles(plan, "request_id") == 2
+    lines = plan.splitlines()
+    moved = [below for line, below in zip(lines, lines[1:]) if line.startswith("(") and line.endswith(") Exchange")]
+    assert moved and not any("body#" in line for line in moved)
 
 
 def test_growing_id_sets_are_not_force_broadcast(spark, sf_dir):
