@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from ridesnap.functions.times import local_date, parse_local_datetime
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.operators.filters import filter_departing_on
+from ridesnap.session import run_folder
+from ridesnap.sources.files import scan_snapshot_csvs, write_poll_archive
 from ridesnap.sources.tables import read_table, write_run
 
 DAY_KEY = ["scrape_date", "num_id"]
@@ -302,6 +304,14 @@ def run_snapshots_for_day(spark: SparkSession, data_dir: str,
     return snapshots_for_day(snaps, day)
 
 
+def run_poll_file_archive(spark: SparkSession, data_dir: str,
+                          day: dt.date | str | None = None) -> DataFrame:
+    """Store every landed poll as CSV files and read the archive, or one day of it, back."""
+    path = run_folder(spark, "poll_archive")
+    write_poll_archive(_snapshots(spark, data_dir), path)
+    return scan_snapshot_csvs(spark, path, day)
+
+
 def run_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`snapshot_validation`."""
     return snapshot_validation(_snapshots(spark, data_dir))
@@ -383,6 +393,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY scrape_date, num_id, origin_dept
 WHERE rn = 1
 """
 
+POLL_FILE_ARCHIVE_SQL = "SELECT * FROM snapshots"
+
 SNAPSHOTS_FOR_DAY_SQL = r"""
 SELECT * FROM snapshots WHERE scrape_date = (SELECT max(scrape_date) FROM snapshots)
 """

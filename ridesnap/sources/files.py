@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ridesnap.functions.ids import num_id_before_dash
 from ridesnap.functions.times import file_date_of
+from ridesnap.operators.reshape import union_by_name
 from ridesnap.sources.schemas import schema_of
 
-PLACES_CSV_SCHEMA = ("dept_code STRING, dept_name STRING, commune STRING, site_name STRING, "
-                     "lat DOUBLE, lon DOUBLE")
+# How text survives CSV files: quotes are doubled, outer spaces are kept, and an
+# empty field (NULL) differs from a quoted empty text.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+# Text may hold line breaks; no text equals this stand-in for NULL.
+CSV_READ = {**CSV_TEXT, "multiLine": True, "nullValue": "\x00null"}
 
+# Header names in the published prefecture file, by column of the place table.
+PUBLISHED_PLACE_COLUMNS = {"dept_code": "DeptNum", "dept_name": "DeptNom", "commune": "Commune",
+                           "site_name": "Nom", "lat": "LatDD", "lon": "LonDD"}
 
-def scan_places_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read the ``;``-separated place list with a header; codes stay text.
 
-    ``enforceSchema`` is off so a header that does not match the declared
-    columns is reported instead of silently shifting values.
+def scan_places_csv(spark: SparkSession, path: str, sep: str = ";",
+                    columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Read the place list from a CSV file with a header; codes stay text.
+
+    ``columns`` maps columns of the place table to header names (by default
+    they are the same), for example ``PUBLISHED_PLACE_COLUMNS``.  Their order
+    is free and further columns are ignored; a missing one is an error.
     """
-    return (spark.read.schema(PLACES_CSV_SCHEMA).option("header", True)
-            .option("sep", sep).option("enforceSchema", False).csv(path))
+    found = spark.read.options(**CSV_READ, sep=sep).csv(path)
+    fields = schema_of("places").fields
+    names = columns or {f.name: f.name for f in fields}
+    missing = sorted(set(names.values()) - set(found.columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return found.select(*[F.col(f"`{names[f.name]}`").try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def scan_snapshots_for_day(spark: SparkSession, path: str,
@@ -47,36 +65,49 @@ def scan_snapshots_for_day(spark: SparkSession, path: str,
 def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read snapshot CSV files whose headers may name columns in any order.
 
-    Spark's CSV reader binds columns by position, so each file is read with
-    its own header and the frames are combined by name; values are then
-    cast to the declared snapshot schema.  ``paths`` is a list of file
-    names, not data.
+    Spark's CSV reader binds columns by position, so files are read together
+    with all others of the same header, and the frames are combined by name.
+    A column that a file lacks comes from a ``name=value`` folder above it,
+    or is NULL.  ``paths`` is a list of file names, not data.
     """
-    from ridesnap.operators.reshape import union_by_name
+    if not paths:
+        return spark.createDataFrame([], schema_of("snapshots"))
+    lines = (spark.read.text(list(paths)).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .where(F.col("file_block_start") == 0).withColumn("line", F.monotonically_increasing_id()))
+    headers = (lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.collect_list("file_path").alias("files")))
+    # One row per distinct header, with the names of its files.
+    frames = [_read_csv_layout(spark, next(csv.reader([r["header"]])), [unquote(f) for f in r["files"]])
+              for r in headers.collect()]
+    return union_by_name(frames)
+
+
+def _read_csv_layout(spark: SparkSession, header: list[str], files: list[str]) -> DataFrame:
+    layout = StructType([StructField(name, StringType()) for name in header])
+    rows = (spark.read.schema(layout).options(**CSV_READ).csv(files)
+            .select("*", F.col("_metadata.file_path").alias("_path")))
+
+    def value(name: str) -> Column:
+        return F.col(name) if name in header else F.nullif(
+            F.regexp_extract("_path", f"/{name}=([^/]*)/", 1), F.lit(""))
 
-    frames = [spark.read.option("header", True).csv(p) for p in paths]
-    merged = union_by_name(frames)
-    return merged.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
-                           if f.name in merged.columns
-                           else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in schema_of("snapshots").fields])
+    return rows.select(*[value(f.name).try_cast(f.dataType).alias(f.name)
+                         for f in schema_of("snapshots").fields])
 
 
-def scan_snapshot_csvs_for_day(spark: SparkSession, folder: str,
-                               day: dt.date | str) -> DataFrame:
-    """Read the snapshot CSV files of one day: those whose name holds the date.
+def scan_snapshot_csvs(spark: SparkSession, folder: str, day: dt.date | str | None = None) -> DataFrame:
+    """Read all snapshot CSV files below ``folder``, or those of one day.
 
-    The file names are listed with the binary-file source (paths only, no
-    contents); a day has one file per poll, so the list is small.  The
-    files are then read with their own headers and aligned by name.
+    A file belongs to a day if its name, or a folder between it and
+    ``folder``, holds the date.  Files are listed with the binary-file source
+    (paths only, no contents); a day has few files per poll, so the list is
+    small.
     """
-    stamp = str(day)
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-               .option("pathGlobFilter", f"*{stamp}*.csv").load(folder).select("path"))
+               .option("pathGlobFilter", "*.csv").load(folder).select("path"))
+    top = folder.rstrip("/") + "/"
     paths = sorted(r.path for r in listing.collect())
-    if not paths:
-        return spark.createDataFrame([], schema_of("snapshots"))
-    return read_snapshot_csvs(spark, paths)
+    return read_snapshot_csvs(spark, [p for p in paths if day is None or str(day) in p.split(top)[-1]])
 
 
 DUMP_ENTRY = ("array<map<string, struct<ride: string, rating: array<string>, status: string, "
@@ -147,8 +178,20 @@ def write_snapshots_csv(df: DataFrame, path: str, partition_by: Sequence[str] =
     No row index column is written; an existing folder is an error rather
     than replaced.
     """
-    writer = (_csv_safe(df).write.mode("errorifexists").option("header", True)
+    writer = (_csv_safe(df).write.mode("errorifexists").options(**CSV_TEXT)
               .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def write_poll_archive(snapshots: DataFrame, path: str) -> None:
+    """Store every poll as CSV files in a folder named after its day and number, rows shuffled.
+
+    Read it back with :func:`scan_snapshot_csvs`.  A large poll is split over
+    several files.
+    """
+    poll = ["scrape_date", "day_counter"]
+    mixed = (snapshots.hint("rebalance", *[F.col(c) for c in poll])
+             .sortWithinPartitions(*poll, F.rand()))
+    write_snapshots_csv(mixed, path, partition_by=poll)

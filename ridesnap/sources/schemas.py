@@ -44,6 +44,8 @@ SCHEMAS: dict[str, str] = {
         "error STRING, fetched_at TIMESTAMP_NTZ"),
     "legacy_pages": "page_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING",
 }
+# Parsed rides whose pictures are data: URLs.
+SCHEMAS["inline_rides"] = SCHEMAS["rides"]
 
 
 def schema_of(name: str) -> StructType:

@@ -220,7 +220,7 @@ def test_day_csv_files_found_by_name_and_aligned(spark, tmp_folder):
         f.write("price,trip_id,seq,num_id\n11.5,8-a-b,2,8\n")
     with open(f"{folder}/2024-03-02_snapshot_0.csv", "w") as f:
         f.write("seq,trip_id\n3,9-a-b\n")
-    out = files.scan_snapshot_csvs_for_day(spark, folder, "2024-03-01")
+    out = files.scan_snapshot_csvs(spark, folder, "2024-03-01")
     assert sorted((r.seq, r.trip_id, r.price, r.num_id) for r in out.collect()) == [
         (1, "7-a-b", 10.5, None), (2, "8-a-b", 11.5, 8)]
-    assert files.scan_snapshot_csvs_for_day(spark, folder, "2024-03-05").count() == 0
+    assert files.scan_snapshot_csvs(spark, folder, "2024-03-05").count() == 0
