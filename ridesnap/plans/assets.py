@@ -10,7 +10,10 @@ second action never fetches again.
 
 from __future__ import annotations
 
+import base64
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import unquote_to_bytes
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -180,13 +183,31 @@ def asset_fetch_outcomes(fetches: DataFrame) -> DataFrame:
 Fetcher = Callable[[str], tuple[int | None, bytes | None, str | None]]
 
 
+# A data: URL: media type, parameters, ";base64" if the data is in that form, data.
+DATA_URL = re.compile(r"""data:(?:[^\s/;,]+/[^\s/;,]+)?(?:;[^\s=;,]+=(?:"[^"]*"|[^\s;,"]*))*(;base64)?,(\S*)""", re.I)
+
+
+def data_url_bytes(url: str) -> bytes:
+    """The bytes that a data: URL carries; a malformed one is a ValueError."""
+    match = DATA_URL.fullmatch(url)
+    if not match or re.search("%(?![0-9A-Fa-f]{2})", match[2]):
+        raise ValueError("malformed data URL")
+    data = unquote_to_bytes(match[2])
+    return base64.b64decode(data, validate=True) if match[1] else data
+
+
 def http_fetcher(timeout: float = 10.0) -> Fetcher:
-    """A fetcher that downloads a URL; returns (status, bytes on 200, error name)."""
+    """A fetcher for http, https and data URLs; returns (status, bytes on 200, error name)."""
     import urllib.error
     import urllib.request
 
     def fetch(url: str):
         try:
+            scheme = url.partition(":")[0].lower()
+            if scheme == "data":
+                return 200, data_url_bytes(url), None
+            if scheme not in ("http", "https"):
+                return None, None, "ValueError"
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 body = resp.read()
                 return resp.status, body if resp.status == 200 else None, None
@@ -239,6 +260,42 @@ def fetch_assets(worklist: DataFrame, fetcher: Fetcher, partitions: int | None =
     return rows.mapInPandas(_fetch_batches(fetcher, max(1, concurrency)), FETCH_SCHEMA)
 
 
+def thumbnail_round(rides: DataFrame, inventory: DataFrame, blocklist: DataFrame, store: str, run_id: str,
+                    fetcher: Fetcher) -> DataFrame:
+    """Find users without a picture, download theirs, store the images and block refused users.
+
+    ``inventory`` and ``blocklist`` (user_id) add to what earlier rounds left in
+    ``store``, where this round appends its images and newly refused users.
+    Returns one row per user on the worklist: state is stored, blocked or
+    pending, and content holds the image bytes if stored.  Each distinct picture is
+    fetched once; everything else reads the written outcomes.
+    """
+    spark = rides.sparkSession
+    images = read_or_empty(spark, f"{store}/images", "user_id STRING, n_bytes INT")
+    refused = read_or_empty(spark, f"{store}/blocklist", "user_id STRING")
+    blocked = blocklist.select("user_id").unionByName(refused)
+    held = inventory.select("user_id").unionByName(images.where("n_bytes > 0").select("user_id"))
+    found = asset_worklist(rides, held, blocked)
+    write_asset_worklist(found, f"{store}/worklist", run_id)
+    # A round without users to fetch leaves no folder behind.
+    worklist = read_or_empty(spark, f"{store}/worklist/run_id={run_id}", found.schema)
+
+    pictures = worklist.groupBy("thumbnail").agg(F.min("user_id").alias("user_id"))
+    write_run(fetch_assets(pictures, fetcher, partitions=spark.sparkContext.defaultParallelism),
+              f"{store}/fetches", run_id)
+    fetched = read_or_empty(spark, f"{store}/fetches/run_id={run_id}", FETCH_SCHEMA).drop("user_id")
+    outcomes = worklist.join(fetched, "thumbnail")
+    write_assets(stored_assets(outcomes), f"{store}/images", run_id)
+    append_new_blocked(spark, f"{store}/blocklist", blocklist_update(blocked, outcomes))
+
+    status = F.col("http_status")
+    content = F.when(status == 200, F.col("content"))
+    return outcomes.select(
+        "user_id", "thumbnail", "role", "file_date",
+        F.when(status == 200, "stored").when(status == 403, "blocked").otherwise("pending").alias("state"),
+        F.length(content).alias("n_bytes"), content.alias("content"))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +312,14 @@ def run_asset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return asset_inventory(read_table(spark, data_dir, "asset_files"))
 
 
+def run_thumbnail_round(spark: SparkSession, data_dir: str, store: str | None = None,
+                        run_id: str = "first", fetcher: Fetcher | None = None) -> DataFrame:
+    """A thumbnail round for the landed rides with inline pictures; ``store`` is a new folder by default."""
+    return thumbnail_round(read_table(spark, data_dir, "inline_rides"), _inventory(spark, data_dir),
+                           _blocklist(spark, data_dir), store or run_folder(spark, "thumbnails"), run_id,
+                           fetcher or http_fetcher())
+
+
 def run_asset_worklist(spark: SparkSession, data_dir: str,
                        roles: Sequence[str] | None = None) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`asset_worklist`."""

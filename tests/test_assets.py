@@ -92,3 +92,39 @@ def test_store_listing_skips_contents(spark, tmp_folder):
     listing = scan_asset_inventory(spark, f"{tmp_folder}/store")
     inv = {r.user_id: (r.n_files, r.total_bytes) for r in A.asset_inventory(listing).collect()}
     assert inv == {"u1": (2, 3)}
+
+
+def test_data_urls():
+    # Made-up data: URLs, good and malformed.
+    good = {"data:image/jpeg;base64,AQID": b"\1\2\3", "DATA:,a%20b": b"a b", "data:text/plain;charset=utf-8,": b""}
+    fetch = A.http_fetcher()
+    assert {url: fetch(url) for url in good} == {url: (200, content, None) for url, content in good.items()}
+    for url in ("data:image/jpeg;base64", "data:;base64,AQI", "data:,%zz", "no address", "", "file:///etc/hosts"):
+        assert fetch(url)[:2] == (None, None) and fetch(url)[2]
+
+
+def test_thumbnail_rounds(spark, tmp_folder):
+    from ridesnap.sources.schemas import schema_of
+
+    # Made-up drivers; two of them share a picture.
+    urls = {"a": "https://img.example/a", "b": "https://img.example/a", "c": "https://img.example/403",
+            "d": "https://img.example/boom", "held": "https://img.example/h"}
+    rides = spark.createDataFrame(
+        [{"trip_id": f"{i}-a-b", "source_file": "2024-03-01.csv", "row_no": i, "driver_id": user,
+          "driver_thumbnail": url} for i, (user, url) in enumerate(urls.items())], schema_of("rides"))
+    held = spark.createDataFrame([("held",)], "user_id string")
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(url):
+        calls.add(1)
+        return offline_fetcher(url)
+
+    def round_of(run_id):
+        found = A.thumbnail_round(rides, held, held.limit(0), tmp_folder, run_id, counted)
+        return {r.user_id: (r.state, r.n_bytes) for r in found.collect()}
+
+    assert round_of("1") == {"a": ("stored", 17), "b": ("stored", 17), "c": ("blocked", None), "d": ("pending", None)}
+    assert calls.value == 3
+    assert round_of("2") == {"d": ("pending", None)} and calls.value == 4
+    assert {r.user_id for r in A.read_assets(spark, f"{tmp_folder}/images").collect()} == {"a", "b"}
+    assert [r.user_id for r in spark.read.parquet(f"{tmp_folder}/blocklist").collect()] == ["c"]
