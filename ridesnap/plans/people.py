@@ -11,7 +11,9 @@ pre-aggregated in every map task.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from ridesnap.sources.tables import read_table
 from ridesnap.streaming.keyed_table import append_batch, newest_batch, read_keyed_table
 
 
+PROCESS_SECRET = secrets.token_hex(32)
+
+
 def with_file_date(rides: DataFrame) -> DataFrame:
     """Rides tagged with ``file_date`` and the numeric trip number ``num_id``."""
     return (rides.withColumn("file_date", file_date_of("source_file"))
@@ -265,6 +270,41 @@ def driver_repeat_routes(rides: DataFrame, snapshots: DataFrame) -> DataFrame:
     return per_route.where(F.col("n_departure_days") >= 2)
 
 
+def pseudonym(kind: str, value: Column, secret: str) -> Column:
+    """A keyed hash (HMAC-SHA256) of ``kind`` and an id, in the letters g to v.
+
+    Without digits, a pseudonym can never hold a trip number by chance.  The
+    keys made from ``secret`` are part of the query plan, so plans and event
+    logs of such a job must stay as private as the secret.
+    """
+    key = sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    message = F.concat(inner, F.lit(bytearray(kind.encode() + b":")), value.cast("binary"))
+    digest = F.sha2(F.concat(outer, F.unhex(F.sha2(message, 256))), 256)
+    return F.translate(digest, "0123456789abcdef", "ghijklmnopqrstuv")
+
+
+def pseudonymised_rides(rides: DataFrame, secret: str) -> DataFrame:
+    """The current ride table for sharing: no names, pictures, comments or real ids.
+
+    A user has the same pseudonym in every role and ride.
+    """
+    def users(ids: Column) -> Column:
+        known = F.filter(ids, lambda i: i.isNotNull())
+        return F.coalesce(F.transform(known, lambda i: pseudonym("user", i, secret)),
+                          F.array().cast("array<string>"))
+
+    shared = current_rides(rides).select(
+        pseudonym("trip", F.col("trip_id"), secret).alias("ride_key"), "file_date",
+        pseudonym("user", F.col("driver_id"), secret).alias("driver_key"), "driver_gender",
+        "vehicle_make", "seats_total", users(F.col("passengers.id")).alias("passenger_keys"),
+        users(F.col("ratings.sender_uuid")).alias("reviewer_keys"))
+    return shared.select(
+        "ride_key", "file_date", "driver_key", "driver_gender", "vehicle_make", "seats_total",
+        "passenger_keys", F.size("passenger_keys").alias("n_passengers"),
+        "reviewer_keys", F.size("reviewer_keys").alias("n_reviewers"))
+
+
 def role_candidates(rides: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Thumbnail candidates of the chosen roles (see :mod:`ridesnap.plans.assets`)."""
     frames = []
@@ -295,6 +335,17 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rides")
 
 
+def run_pseudonymised_rides(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The landed rides under pseudonyms made with ``secret``.
+
+    By default the secret is the session setting ``spark.ridesnap.secret``.
+    Without one, a random secret is made up that lasts as long as the process,
+    so tables of different runs cannot be linked.
+    """
+    return pseudonymised_rides(_rides(spark, data_dir),
+                               secret or spark.conf.get("spark.ridesnap.secret", None) or PROCESS_SECRET)
+
+
 def run_rides_with_file_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`rides_with_file_date`."""
     return rides_with_file_date(_rides(spark, data_dir))

@@ -119,3 +119,23 @@ def test_worklist_prefers_driver_role(spark):
     stored = spark.createDataFrame([("u1",)], "user_id string")
     again = {r.user_id for r in asset_worklist(df, stored, none).collect()}
     assert again == {"d2"}
+
+
+def test_pseudonyms(spark, sf_dir):
+    import hmac
+    from hashlib import sha256
+
+    rides = P._rides(spark, sf_dir)
+    shared = P.pseudonymised_rides(rides, "made-up secret").collect()
+    letters = str.maketrans("0123456789abcdef", "ghijklmnopqrstuv")
+
+    def key(kind, value):
+        inner = hmac.new(sha256(b"made-up secret").digest(), f"{kind}:{value}".encode(), sha256)
+        return inner.hexdigest().translate(letters)
+
+    expected = {key("trip", r.trip_id): (
+        key("user", r.driver_id), [key("user", p.id) for p in r.passengers or [] if p and p.id is not None],
+        [key("user", s.sender_uuid) for s in r.ratings or [] if s and s.sender_uuid is not None])
+        for r in P.current_rides(rides).collect()}
+    assert {r.ride_key: (r.driver_key, r.passenger_keys, r.reviewer_keys) for r in shared} == expected
+    assert len(shared) == len(expected)
