@@ -24,8 +24,10 @@ from ridesnap.functions.ids import num_id_before_dash
 from ridesnap.functions.jsonbody import get_path, has_value, is_json_object, parse_json
 from ridesnap.functions.times import file_date_of
 from ridesnap.operators.dedup import latest_per_key
-from ridesnap.operators.filters import REQUIRED_PARTS, filter_settled
-from ridesnap.plans.snapshots import daily_worklist
+from ridesnap.operators.filters import REQUIRED_PARTS, filter_departing_on, filter_settled
+from ridesnap.plans.snapshots import (
+    DAILY_WORKLIST_SQL, LATEST_TRIP_VERSIONS_SQL, daily_worklist, latest_trip_versions,
+)
 from ridesnap.session import run_folder
 from ridesnap.sources.files import scan_detail_dump
 from ridesnap.sources.tables import read_latest_run, read_table, write_run
@@ -347,16 +349,7 @@ def detail_coverage(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def driver_rating_summary(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
     """Each driver's ratings from their latest ok attempt that has rating pages."""
-    rated = F.filter("ratings", lambda r: r["global_rating"].isNotNull())
-    # Pages are reduced to numbers before copies are dropped, so no rating is shuffled.
-    pages = parse_rating_pages(rating_pages, distinct=False).where("counted").select(
-        "attempt_seq", "page_no", "total", F.size("ratings").alias("n"), F.size(rated).alias("n_rated"),
-        F.aggregate(rated, F.lit(0.0), lambda acc, r: acc + r["global_rating"]).alias("sum"),
-        F.size(F.filter(rated, lambda r: r["global_rating"] == 5)).alias("five")).distinct()
-    per_attempt = pages.groupBy("attempt_seq").agg(
-        F.sum("n").cast("int").alias("n_ratings"), F.sum("sum").alias("_sum"),
-        F.sum("n_rated").alias("_n"), F.sum("five").cast("int").alias("five_star"),
-        F.min_by("total", "page_no").alias("reported_total"))
+    per_attempt = attempt_ratings(rating_pages)
     v = parse_json("ride_body")
     drivers = (classify_attempts(attempts, ["attempt_seq", "ride_body"], distinct=False)
                .where(F.col("status") == "ok")
@@ -366,11 +359,55 @@ def driver_rating_summary(attempts: DataFrame, rating_pages: DataFrame) -> DataF
                .where(F.col("driver_id").isNotNull()))
     joined = drivers.join(per_attempt, "attempt_seq")
     latest = latest_per_key(joined, ["driver_id"], ["attempt_seq"],
-                            payload=["attempt_seq", "n_ratings", "_sum", "_n", "five_star",
+                            payload=["attempt_seq", "n_ratings", "avg_rating", "five_star",
                                      "reported_total"])
-    return latest.select("driver_id", "attempt_seq", "n_ratings",
-                         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("avg_rating"),
-                         "five_star", "reported_total")
+    return latest.select("driver_id", "attempt_seq", "n_ratings", "avg_rating", "five_star",
+                         "reported_total")
+
+
+def attempt_ratings(rating_pages: DataFrame) -> DataFrame:
+    """Per attempt with counted rating pages: number, mean and five-star count of its ratings."""
+    rated = F.filter("ratings", lambda r: r["global_rating"].isNotNull())
+    # Pages are reduced to numbers before copies are dropped, so no rating is shuffled.
+    pages = parse_rating_pages(rating_pages, distinct=False).where("counted").select(
+        "attempt_seq", "page_no", "total", F.size("ratings").alias("n"), F.size(rated).alias("n_rated"),
+        F.aggregate(rated, F.lit(0.0), lambda acc, r: acc + r["global_rating"]).alias("sum"),
+        F.size(F.filter(rated, lambda r: r["global_rating"] == 5)).alias("five")).distinct()
+    summed = pages.groupBy("attempt_seq").agg(
+        F.sum("n").cast("int").alias("n_ratings"), F.sum("sum").alias("_sum"),
+        F.sum("n_rated").alias("_n"), F.sum("five").cast("int").alias("five_star"),
+        F.min_by("total", "page_no").alias("reported_total"))
+    return summed.withColumn("avg_rating", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))).drop("_sum", "_n")
+
+
+# -------------------------------------------------------------- study table
+
+def trip_study_table(snapshots: DataFrame, attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
+    """Every trip departing on its poll day, with what its detail fetches found.
+
+    ``detail`` is ok or deleted by the trip's last settled attempt of that day,
+    ``failed`` if none settled and ``untried`` without attempts.  Driver,
+    seats, passengers and ratings are NULL unless the ride was fetched whole.
+    """
+    listed = filter_departing_on(latest_trip_versions(snapshots)).select(
+        "scrape_date", "num_id", "origin_dept", "dest_dept", "iter_found", "price")
+    kept = ["scrape_date", "trip_id", "attempt_seq", "status"]
+    fields = ["driver_id", "driver_gender", "vehicle_make", "seats_total", "seats_remaining"]
+    tried = classify_attempts(attempts, ["scrape_date", "trip_id", "attempt_seq", "ride_body"], distinct=False)
+    known = F.size(F.filter("passengers", lambda p: p.isNotNull()))
+    read = (_read_bodies(tried, kept, [*fields, "passengers"])
+            .withColumn("num_id", num_id_before_dash("trip_id")).where(F.col("num_id").isNotNull())
+            .withColumn("settled", F.col("status").isin(*SETTLED))
+            .withColumn("n_passengers", F.coalesce(known, F.lit(0))))
+    last = latest_per_key(read, ["scrape_date", "num_id"], ["settled", "attempt_seq"],
+                          payload=["attempt_seq", "status", "reason", *fields, "n_passengers"])
+    ratings = attempt_ratings(rating_pages).select("attempt_seq", "n_ratings", "avg_rating")
+    usable = (F.col("status") == "ok") & F.col("reason").isNull()
+    return (listed.join(last, ["scrape_date", "num_id"], "left").join(ratings, "attempt_seq", "left")
+            .withColumn("n_ratings", F.coalesce("n_ratings", F.lit(0)))
+            .select(*listed.columns, F.coalesce("status", F.lit("untried")).alias("detail"),
+                    *[F.when(usable, F.col(c)).alias(c) for c in
+                      [*fields, "n_passengers", "n_ratings", "avg_rating"]]))
 
 
 # ---------------------------------------------------------------- entry points
@@ -430,6 +467,16 @@ def run_detail_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detail_dump(spark, path)
 
 
+def run_trip_study_table(spark: SparkSession, data_dir: str, path: str | None = None,
+                         run_id: str = "first") -> DataFrame:
+    """Add a run of the study table to the store at ``path`` (by default a new one) and read it back."""
+    path = path or run_folder(spark, "trip_study_table")
+    table = trip_study_table(read_table(spark, data_dir, "snapshots"), _attempts(spark, data_dir),
+                             _pages(spark, data_dir))
+    write_run(table, path, run_id, by=["scrape_date"])
+    return read_latest_run(spark, path, by=["scrape_date"], schema=table.schema)
+
+
 def run_rides_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the landed attempts by day, build the rides from the dumps alone, store and return them."""
     path = run_folder(spark, "rides_from_dump")
@@ -593,6 +640,37 @@ SELECT c.*, coalesce(u.unmatched_trips, 0) AS unmatched_trips
 FROM c LEFT JOIN u USING (scrape_date)
 """
 
+TRIP_STUDY_TABLE_SQL = r"""
+WITH w AS (SELECT scrape_date, num_id, v.origin_dept, v.dest_dept, w.iter_found, w.price
+           FROM (""" + DAILY_WORKLIST_SQL + r""") w
+           JOIN (""" + LATEST_TRIP_VERSIONS_SQL + r""") v USING (scrape_date, num_id)),
+a AS (SELECT *, TRY_CAST(nullif(regexp_extract(trip_id, '^[^-]*?([0-9]+)-', 1), '') AS BIGINT) AS num_id
+      FROM (""" + CLASSIFIED_ATTEMPTS_SQL + r""")),
+last AS (SELECT * FROM a QUALIFY row_number() OVER (
+           PARTITION BY scrape_date, num_id ORDER BY status = 'failed', attempt_seq DESC) = 1),
+read AS (SELECT *, CASE WHEN status = 'ok' AND json_valid(ride_body) THEN ride_body END AS body FROM last),
+good AS (SELECT * FROM read WHERE json_type(body) = 'OBJECT'
+           AND list_bool_and([coalesce(json_type(body, p), 'NULL') <> 'NULL'
+                              FOR p IN ['$.multimodal_id', '$.driver', '$.vehicle', '$.seats']])),
+stars AS (SELECT attempt_seq, avg(r.global_rating) AS avg_rating FROM (
+            SELECT attempt_seq, unnest(from_json(json_extract(body, '$.ratings'),
+                                                 '[{"global_rating":"DOUBLE"}]')) AS r
+            FROM (""" + COUNTED_RATING_PAGES_SQL + r""") WHERE counted) GROUP BY ALL)
+SELECT w.*, coalesce(last.status, 'untried') AS detail,
+       json_extract_string(good.body, '$.driver.id') AS driver_id,
+       json_extract_string(good.body, '$.driver.gender') AS driver_gender,
+       json_extract_string(good.body, '$.vehicle.make') AS vehicle_make,
+       CAST(json_extract(good.body, '$.seats.total') AS INT) AS seats_total,
+       CAST(json_extract(good.body, '$.seats.remaining') AS INT) AS seats_remaining,
+       CASE WHEN good.body IS NOT NULL THEN coalesce(len(list_filter(
+         CAST(json_extract(good.body, '$.passengers') AS JSON[]), lambda p: json_type(p) <> 'NULL')), 0)
+         END AS n_passengers,
+       CASE WHEN good.body IS NOT NULL THEN coalesce(l.n_ratings, 0) END AS n_ratings, stars.avg_rating
+FROM w LEFT JOIN last USING (scrape_date, num_id) LEFT JOIN good USING (scrape_date, num_id)
+LEFT JOIN (""" + RATING_LISTS_SQL + r""") l ON l.attempt_seq = good.attempt_seq
+LEFT JOIN stars ON stars.attempt_seq = good.attempt_seq
+"""
+
 DRIVER_RATING_SUMMARY_SQL = r"""
 WITH p AS (SELECT attempt_seq, page_no,
              from_json(json_extract(body, '$.ratings'), '[{"global_rating":"DOUBLE"}]') AS rs,

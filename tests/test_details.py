@@ -20,6 +20,7 @@ CASES = [
     (D.run_detail_dump, D.DETAIL_DUMP_SQL),
     (D.run_detail_coverage, D.DETAIL_COVERAGE_SQL),
     (D.run_driver_rating_summary, D.DRIVER_RATING_SUMMARY_SQL),
+    (D.run_trip_study_table, D.TRIP_STUDY_TABLE_SQL),
 ]
 
 
