@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridesnap.llm.shared import bound, read_table, stored
+from ridesnap.llm.shared import bound, read_table, stored, unused
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
 LETTERS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -112,14 +112,15 @@ def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     Texts without hits stay as they are.
     """
-    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id"), "spans")
+    spans = unused("spans", docs)
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("spans").alias(spans))
     gap = LETTERS.replace("[^", "[")
     pieces = F.regexp_extract_all("text", F.lit(f"{LETTERS}+{gap}*"), F.lit(0))
     kept = F.filter(pieces, lambda _, i: ~F.exists(
-        "spans", lambda s: (s["start"] <= i) & (i < s["end"])))
+        spans, lambda s: (s["start"] <= i) & (i < s["end"])))
     cut = F.concat(F.regexp_extract("text", f"^{gap}*", 0), F.array_join(kept, ""))
     joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left")
-    return joined.select(*[F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut).alias("text")
+    return joined.select(*[F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut).alias("text")
                            if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -91,6 +91,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5,
     the smallest doc_id that links lead to, the document itself included.
     Letters A to Z count as small.  A text with fewer words is one shingle;
     null and empty texts, and texts without words, are linked with nothing.
+    Rows without a doc_id are left out.
     Clusters are compared in blocks of about ``block`` documents.
     """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,7 +103,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5,
                              list_keys(items, percent) if len(items) else []))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "set_key", "keys"])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = stored(texts.mapInPandas(
         describe, "doc_id long, n long, set_key long, keys array<long>"), "shingle-sets")
     # Equal sets are one node, named after their smallest doc_id.
@@ -152,7 +153,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5,
 
 
 def keep_one(docs: DataFrame, **settings: int) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
+
+    Rows without a doc_id all stay.
+    """
     found = near_duplicates(docs, **settings).filter("doc_id <> component_id").select(
         F.col("doc_id").alias("_copy"))
     return docs.join(found, docs["doc_id"] == found["_copy"], "left_anti")

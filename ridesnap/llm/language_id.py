@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridesnap.llm.shared import read_table
+from ridesnap.llm.shared import read_table, unused
 
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3)
@@ -96,6 +96,7 @@ def identify(docs: DataFrame, langs: list[str], logs: np.ndarray) -> DataFrame:
 
     Texts that are null or have no letter are ``und`` with score 0, and so is
     every text if the model has no language.  Only the text is looked at.
+    Columns of ``docs`` named like a result column are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast((langs, logs))
 
@@ -116,9 +117,10 @@ def identify(docs: DataFrame, langs: list[str], logs: np.ndarray) -> DataFrame:
             yield pd.DataFrame({"lang_pred": np.where(known, np.array([*names, "und"], object)[best], "und"),
                                 "score": np.where(known, score, 0.0)})
 
-    found = docs.withColumn("_lang", predict(F.coalesce("text", F.lit(""))))
+    lang = unused("_lang", docs)
+    found = docs.withColumn(lang, predict(F.coalesce("text", F.lit(""))))
     return found.select(*[docs[c] for c in docs.columns if c not in ("lang_pred", "score")],
-                        "_lang.lang_pred", "_lang.score")
+                        f"{lang}.lang_pred", f"{lang}.score")
 
 
 def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridesnap.llm.shared import read_table, stored
+from ridesnap.llm.shared import read_table, stored, unused
 
 SHARD_BYTES = 64 << 20
 
@@ -72,9 +72,10 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     keyed = stored(docs.select(key.alias("hash"), n_bytes.alias("n_bytes")), "shard-keys")
     directory, bits = build_directory(keyed, max_bytes)
     added = ["shard", "depth", "shard_bytes", "shard_rows"]
-    own = docs.drop(*added).withColumn("_cell", _prefix(key, bits))
-    found = own.join(directory.withColumnRenamed("cell", "_key"), F.col("_cell") == F.col("_key"))
-    return found.select(*[c for c in own.columns if c != "_cell"], *added)
+    own = docs.drop(*added)
+    cell = unused("_cell", docs)
+    found = own.withColumn(cell, _prefix(key, bits)).join(directory.withColumnRenamed("cell", cell), cell)
+    return found.select(*own.columns, *added)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
