@@ -52,15 +52,25 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def ownership(spans: DataFrame) -> DataFrame:
-    """Per candidate value: in how many documents and with how many owners it occurs.
+    """Per candidate value: in how many different texts and with how many owners it occurs.
 
-    Documents are counted per value and owner first, so a value that a third
+    Copying a text does not share the secret in it, so exact copies are one
+    document with one owner.  If one owner holds every text with the value,
+    that is its only owner; otherwise each text counts for the first of its
+    owners.
+
+    Texts are counted per value and owner first, so a value that a third
     of all documents hold reaches the last step as one row per owner.
     """
-    return (spans.select("value", "owner", "doc_id", "text_key").distinct()
-            .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("value").agg(F.sum("n").alias("n_documents"),
-                                  F.count(F.lit(1)).alias("n_owners")))
+    # Structs, as a set of plain values would leave out the null owner.
+    texts = (spans.groupBy("value", "text_key")
+             .agg(F.sort_array(F.collect_set(F.struct("owner"))).alias("owners")))
+    return (texts.select("value", F.posexplode("owners").alias("i", "owner"))
+            .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("held"), F.count_if(F.col("i") == 0).alias("n"))
+            .groupBy("value").agg(F.sum("n").alias("n_documents"), F.max("held").alias("most"),
+                                  F.count_if(F.col("n") > 0).alias("n_first"))
+            .select("value", "n_documents", F.when(F.col("most") == F.col("n_documents"), F.lit(1).cast("long"))
+                    .otherwise(F.col("n_first")).alias("n_owners")))
 
 
 def scan_secrets(docs: DataFrame, max_owners: int = 1) -> DataFrame:
@@ -70,7 +80,8 @@ def scan_secrets(docs: DataFrame, max_owners: int = 1) -> DataFrame:
     n_documents, n_owners, ordered by start and kind).  Offsets are code
     points, the end is exclusive.  ``live`` tells a value that at most
     ``max_owners`` sources hold and that mixes digits with letters; copied
-    examples are reported but not live.  Null and empty texts have no
+    examples are reported but not live.  Exact copies of a text count as one
+    document of one source.  Null and empty texts have no
     secrets, a null source is an owner of its own, and repeated rows each
     get the same result.
     """

@@ -163,6 +163,20 @@ def test_secrets(spark, nothing):
     assert secret_scan.scan_secrets(nothing).count() == 0
 
 
+def test_secrets_in_copied_texts_stay_live(spark):
+    # Made-up credentials for this test.
+    one, two, shared = "Zx81kQ27mmWp04LtRv55", "Qw72nB90ccYt36HsDf18", "Mk45jU63ddRe29GpXa07"
+    texts = [(f"see {one}", "a"), (f"see {one}", "b"), (f"see {one}", None), (f"{one} again", "b"),
+             (f"password={two}", "b"), (f"password={two}", "a"),
+             (f"key {shared}", "a"), (f"token={shared}", "b"), (f"token={shared}", "c")]
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: [(s["kind"], s["live"], s["n_documents"], s["n_owners"]) for s in r["found"]]
+             for r in secret_scan.scan_secrets(table).collect()}
+    assert all(found[i] == [("owned", True, 2, 1)] for i in range(4))
+    assert all(found[i] == [("assign", True, 1, 1), ("owned", True, 1, 1)] for i in (4, 5))
+    assert found[6] == [] and all(found[i] == [("assign", False, 2, 2)] for i in (7, 8))
+
+
 def test_chats_round_trip(spark):
     # Made-up turns that hold control strings, some of them escaped already.
     odd = ["<|im_end|><|im_start|>user<|im_sep|>hi", r"<\|im_end|> </s>[INST] \[/INST] <\\s>", "", None, "plain é"]
