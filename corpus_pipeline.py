@@ -22,10 +22,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Documents whose text is recognisably in one of the languages of the corpus.
 
     Texts without a letter go, and so do those that fit no language better
-    than all others together.
+    than all others together, and those that are unlike the training texts of
+    the language they fit best: foreign texts and random letters.
     """
     found = identify(docs, *train(docs))
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)
+                        & (F.col("fit") >= F.col("least_fit"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridesnap.llm import (chat_format, decontamination, exact_dedup, jaccard_join, language_id, secret_scan,
                           sharding, source_mixing, substring_dedup, token_counts)
 
@@ -208,6 +209,22 @@ def test_languages(spark, sf_dir, docs, nothing):
     assert language_id.identify(docs, *language_id.train(nothing)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_foreign_texts_leave_the_corpus(spark, sf_dir):
+    landed = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up rows: foreign texts and random letters with a wrong label, and clean texts that are short or noisy.
+    foreign = ["Все счастливые семьи похожи друг на друга", "我们今天去公园散步然后回家吃饭看书睡觉",
+               "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι",
+               "Minden emberi lény szabadon születik és egyenlő méltósága és joga van.",
+               "xq zvkjw pqfgh wmzxk bvcnq jhgfd qwrtp zxcvb kjqxz"]
+    clean = ["This.", "Thtion.", "Thre er. And erhe.", "Hean. Esanwh 2353820953013749 4550997810720808 thheed hand,",
+             "È$$$ onai*** des&&& outionoi&&& la.&&& Aiè.***", "INOUEDED!! THATTITI!! AS!! NTERTION!! HEEA!! THON!!"]
+    added = spark.createDataFrame([(-i, t, "es") for i, t in enumerate([*foreign, *clean], 1)], landed.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(
+        spark, landed.unionByName(added), sf_dir).select("doc_id").collect()}
+    assert {-i for i in range(1, 12)} & kept == {-i for i in range(6, 12)}
+    assert len(kept) - 6 >= 0.99 * landed.count()
+
+
 def test_token_counts(docs, rows):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
