@@ -304,13 +304,14 @@ def rides_from_dump(dump: DataFrame) -> DataFrame:
         ratings = F.when(is_json_object(page, parsed), get_path(parsed, "$.ratings", RATING_TYPE))
         return F.coalesce(F.transform(ratings, lambda r: r["sender_uuid"]), F.array().cast("array<string>"))
 
-    kept = ["file_date", "trip_id", "attempt_seq", "web_scrape_time", "reviewer_ids"]
+    order = ["block", "line", "attempt_seq"]
+    kept = ["file_date", "trip_id", *order, "web_scrape_time", "reviewer_ids"]
     settled = filter_settled(dump.withColumnRenamed("ride", "ride_body")
                              # The day stands in the dump's own folder name; folders above may hold other dates.
                              .withColumn("file_date", file_date_of(F.regexp_extract("file", "[^/]*/[^/]*$", 0)))
                              .withColumn("reviewer_ids", F.flatten(F.transform("rating", reviewers))))
     rides = latest_per_key(_read_bodies(settled, kept, list(RIDE_FIELDS)), ["file_date", "trip_id"],
-                           ["attempt_seq"]).where(F.col("reason").isNull())
+                           order).where(F.col("reason").isNull())
     passengers = F.transform("passengers", lambda p: p["id"])
     return rides.select("file_date", "trip_id", "web_scrape_time",
                         *[name for name in RIDE_FIELDS if name != "passengers"],

@@ -117,21 +117,36 @@ DUMP_ENTRY = ("array<map<string, struct<ride: string, rating: array<string>, sta
 def scan_detail_dump(spark: SparkSession, path: str) -> DataFrame:
     """Read detail dumps stored as one JSON array of ``{trip_id: entry}`` objects.
 
-    One row per attempt in file order (``file``, ``attempt_seq`` = position
-    in the array).  The mixed ``status`` (true, false, "Deleted", null)
+    One row per attempt; ``block``, ``line`` and ``attempt_seq`` (position in
+    the line's part of the array) give the order within a ``file``.  The mixed ``status`` (true, false, "Deleted", null)
     becomes ``ok``, ``failed``, ``deleted`` or NULL; ``ride`` and each
-    ``rating`` page stay raw JSON text.  Such a file cannot be split, so a
-    whole file is one task; new dumps are written as JSON Lines instead.
+    ``rating`` page stay raw JSON text.
+
+    Files whose lines hold whole elements are split over several tasks.  A
+    file that breaks lines inside elements is read in one piece.
     """
-    text = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value")
-    entries = text.select("file", F.posexplode(F.from_json("value", DUMP_ENTRY))
+    place = ["file", "block", "line"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    # The first line tells the layout; only file names are collected.
+    whole = F.col("value").startswith("[{") & (F.col("value").endswith("}") | F.col("value").endswith("}]"))
+    broken = [r["file"] for r in lines.where(F.col("block") == 0).groupBy("file")
+              .agg(F.min_by(whole, "line").alias("whole")).where(~F.col("whole")).collect()]
+    part = F.concat(F.lit("["), F.regexp_replace("value", r"^[\[,]|\]$", ""), F.lit("]"))
+    text = lines.select(*place, part.alias("value"))
+    if broken:
+        text = text.where(~F.col("file").isin(broken)).unionByName(
+            spark.read.text([unquote(f) for f in broken], wholetext=True).select(
+                F.col("_metadata.file_path").alias("file"), F.lit(0).cast("bigint").alias("block"),
+                F.lit(0).cast("bigint").alias("line"), "value"))
+    entries = text.select(*place, F.posexplode(F.from_json("value", DUMP_ENTRY))
                           .alias("attempt_seq", "entry"))
-    rows = entries.select("file", F.col("attempt_seq").cast("bigint"),
+    rows = entries.select(*place, F.col("attempt_seq").cast("bigint"),
                           F.explode("entry").alias("trip_id", "e"))
     status = F.lower(F.col("e.status"))
     return rows.select(
-        "file", "attempt_seq", "trip_id", F.col("e.ride").alias("ride"),
+        *place, "attempt_seq", "trip_id", F.col("e.ride").alias("ride"),
         F.col("e.rating").alias("rating"),
         F.when(status == "true", "ok").when(status == "false", "failed")
         .when(status == "deleted", "deleted").alias("status"),

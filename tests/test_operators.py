@@ -168,6 +168,26 @@ def test_detail_dump_array_format(spark, tmp_folder):
     assert rows[0].rating[1] == "No Ratings" and json.loads(rows[0].rating[0]) == {"ratings": []}
 
 
+def test_detail_dump_is_split_by_line(spark, tmp_folder):
+    # Made-up dumps: one element a line, and one with line breaks inside elements.
+    dump = [{f"{i}-a-b": {"ride": {"n": i}, "rating": [], "status": True, "web_scrape_time": i}} for i in range(300)]
+    with open(f"{tmp_folder}/lines.json", "w") as f:
+        f.write("[" + "\n,".join(json.dumps(e) for e in dump) + "]\n")
+    with open(f"{tmp_folder}/broken lines.json", "w") as f:
+        json.dump(dump, f, indent=1)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = files.scan_detail_dump(spark, tmp_folder).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name in ("/lines.json", "lines.json"):
+        own = sorted((r for r in rows if r.file.endswith(name) and (name[0] == "/" or "broken" in r.file)),
+                     key=lambda r: (r.block, r.line, r.attempt_seq))
+        assert [(r.trip_id, r.status, json.loads(r.ride)["n"]) for r in own] == [(f"{i}-a-b", "ok", i) for i in range(300)]
+        assert (len({r.task for r in own}) > 1) == (name[0] == "/")
+
+
 def test_rides_with_path_dates(spark, tmp_folder):
     df = spark.createDataFrame([("12-a-b", 0)], "trip_id string, row_no int")
     df.write.parquet(f"{tmp_folder}/archive/2024-02-09/2024-02-07_parsed_trip_results")
