@@ -49,11 +49,16 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
             .withColumn("key", F.xxhash64("ngram")))
 
 
+def _text_key(text: Column) -> Column:
+    """Hash that tells texts with the same doc_id, or without one, apart."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                        max_broadcast: int = 200_000) -> DataFrame:
-    """Hits of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text), one row per doc_id.
+    """Hits of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text), one row per doc_id and text.
 
-    Columns: doc_id, n_words, n_hit (words inside any verified window), items
+    Columns: doc_id, text_key (hash of the text), n_words, n_hit (words inside any verified window), items
     (ids of the items found, as sorted strings), spans (start and end of the
     hit windows, in words), contaminated (hit words are at least 5 % of all).
 
@@ -68,8 +73,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     keys = F.concat(*[_windows(F.col("w"), n) for n in lengths or [window]])
     # Position p of the joined key lists is word p % n_words of list p / n_words.
     sizes = F.array(*[F.lit(n) for n in lengths or [window]])
-    scanned = docs.select("doc_id", words(F.col("text")).alias("w"))
-    scanned = scanned.select("doc_id", "w", F.size("w").alias("n_words"),
+    scanned = docs.select("doc_id", _text_key(F.col("text")).alias("text_key"), words(F.col("text")).alias("w"))
+    scanned = scanned.select("doc_id", "text_key", "w", F.size("w").alias("n_words"),
                              F.posexplode_outer(keys).alias("p", "key"))
 
     def hits(part: int) -> DataFrame:
@@ -80,13 +85,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         # The first position stays without a hit, so that every document is counted.
         return (scanned.join(F.broadcast(own), same, "left")
                 .filter(F.col("length").isNotNull() | (F.coalesce("p", F.lit(0)) == 0))
-                .select("doc_id", "n_words", "items",
+                .select("doc_id", "text_key", "n_words", "items",
                         F.when(F.col("length").isNotNull(),
                                F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
                         .alias("span")))
 
     found = reduce(DataFrame.unionByName, [hits(k) for k in range(passes)])
-    merged = found.groupBy("doc_id").agg(
+    merged = found.groupBy("doc_id", "text_key").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
@@ -101,10 +106,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                              & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
+def _same(docs: DataFrame, found: DataFrame) -> Column:
+    """Whether a row of ``docs`` is the text that a row of ``found`` (hit_id, hit_key) judges."""
+    return docs["doc_id"].eqNullSafe(found["hit_id"]) & (_text_key(docs["text"]) == found["hit_key"])
+
+
 def remove_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` without the documents that ``found`` marks as contaminated."""
-    bad = found.filter("contaminated").select(F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    bad = found.filter("contaminated").select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+    return docs.join(bad, _same(docs, bad), "left_anti")
 
 
 def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -113,13 +123,14 @@ def remove_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     Texts without hits stay as they are.
     """
     spans = unused("spans", docs)
-    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("spans").alias(spans))
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit_id"),
+                                           F.col("text_key").alias("hit_key"), F.col("spans").alias(spans))
     gap = LETTERS.replace("[^", "[")
     pieces = F.regexp_extract_all("text", F.lit(f"{LETTERS}+{gap}*"), F.lit(0))
     kept = F.filter(pieces, lambda _, i: ~F.exists(
         spans, lambda s: (s["start"] <= i) & (i < s["end"])))
     cut = F.concat(F.regexp_extract("text", f"^{gap}*", 0), F.array_join(kept, ""))
-    joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left")
+    joined = docs.join(hit, _same(docs, hit), "left")
     return joined.select(*[F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut).alias("text")
                            if c == "text" else docs[c] for c in docs.columns])
 

@@ -43,6 +43,17 @@ def test_operators(spark, odd):
     assert ids(sharded) == all_ids and sharded.filter("shard = 'own' or cell <> 'own'").count() == 0
 
 
+def test_rows_without_ids_are_judged_one_by_one(spark):
+    rows = [(None, "one plain text"), (None, "quite another story"), (None, None), (7, "plain text"), (7, "other words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("i", "plain text")], "item_id string, text string")
+    hits = decontamination.find_contamination(table, items)
+    left = decontamination.remove_contaminated(table, hits).collect()
+    assert {tuple(r) for r in left} == {rows[1], rows[2], rows[4]}
+    cut = decontamination.remove_spans(table, hits).collect()
+    assert {tuple(r) for r in cut} == {(None, "one "), rows[1], rows[2], (7, ""), rows[4]}
+
+
 def test_pipeline_stages(spark, odd, sf_dir):
     for docs in (odd, odd.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
