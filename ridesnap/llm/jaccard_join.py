@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridesnap.llm.components import connected_components
-from ridesnap.llm.shared import read_table, stored
+from ridesnap.llm.shared import read_table, stored, unused
 from ridesnap.llm.word_hashing import mixed, shingles
 
 ROWS = 5
@@ -155,11 +155,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5,
 def keep_one(docs: DataFrame, **settings: int) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest doc_id.
 
-    Rows without a doc_id all stay.
+    Rows with the same doc_id and text are one document.  Rows without a
+    doc_id are compared like all others and stay if no document of their
+    group has one.
     """
-    found = near_duplicates(docs, **settings).filter("doc_id <> component_id").select(
-        F.col("doc_id").alias("_copy"))
-    return docs.join(found, docs["doc_id"] == found["_copy"], "left_anti")
+    # Ids may be missing or repeated, so documents are compared under a key of their own.
+    name = unused("_key", docs)
+    keyed = docs.withColumn(name, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.coalesce("text", F.lit(""))))
+    groups = near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"), **settings)
+    ids = keyed.select(F.col(name).alias("doc_id"), F.col("doc_id").alias("id")).distinct()
+    best = (groups.join(ids, "doc_id").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first"))
+            .select(F.col("first.doc_id").alias(name)))
+    return keyed.dropDuplicates([name]).join(best, name, "left_semi").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_operators(spark, odd):
     hits = decontamination.find_contamination(odd, items)
     assert ids(exact_dedup.exact_duplicates(odd)) == all_ids
     assert ids(jaccard_join.near_duplicates(odd)) == all_ids[2:]
-    assert ids(jaccard_join.keep_one(odd)) == all_ids
+    assert ids(jaccard_join.keep_one(odd)) == all_ids[:-1]
     assert ids(substring_dedup.remove_repeats(odd)) == all_ids
     assert ids(decontamination.remove_contaminated(odd, hits)) == [0, 0, 2, BIG, BIG]
     cut = decontamination.remove_spans(odd, hits)
@@ -54,6 +54,15 @@ def test_rows_without_ids_are_judged_one_by_one(spark):
     assert {tuple(r) for r in cut} == {(None, "one "), rows[1], rows[2], (7, ""), rows[4]}
 
 
+def test_one_of_each_group_stays(spark):
+    story = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, story), (None, story), (5, f"{story} end"), (3, story), (3, story), (None, "a b c"), (None, "a b c"),
+            (None, "A B C"), (9, "something else")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].lower()) for r in jaccard_join.keep_one(table).collect()]
+    assert sorted(kept, key=str) == sorted([(3, story), (None, "a b c"), (9, "something else")], key=str)
+
+
 def test_pipeline_stages(spark, odd, sf_dir):
     for docs in (odd, odd.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
