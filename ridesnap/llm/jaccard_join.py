@@ -2,8 +2,9 @@
 
 A size-aware join: small sets are matched by enumerating their subsets of the
 size that two similar sets must share; large sets, which have too many
-subsets, are matched by inverted lists.  The boundary is the size at which the
-subsets outnumber the lists.  A list holds the sets whose minima under the
+subsets, are matched by inverted lists.  The threshold fixes the boundary: it
+is the size up to which similar sets differ by at most one item on each side,
+so that leaving out one item at a time is enough.  A list holds the sets whose minima under the
 same few random orders agree, that is, the sets that share one random subset.
 
 Sets that share a list are gathered into clusters, and within a cluster each
