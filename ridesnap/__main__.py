@@ -15,7 +15,8 @@ import importlib
 from collections.abc import Callable, Sequence
 
 MODULES = ["ridesnap.plans.snapshots", "ridesnap.plans.trips", "ridesnap.plans.search",
-           "ridesnap.plans.demand", "ridesnap.plans.details", "ridesnap.plans.people", "ridesnap.plans.assets",
+           "ridesnap.plans.demand", "ridesnap.plans.details", "ridesnap.plans.ride_fields", "ridesnap.plans.people",
+           "ridesnap.plans.assets", "ridesnap.plans.trip_store",
            "ridesnap.streaming.jobs"]
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.joins import skip_ids
+from ridesnap.operators.ordering import shuffle_rows
 from ridesnap.plans.people import (
     DRIVER_PROFILES_SQL, PASSENGER_MANIFEST_SQL, REVIEWER_PROFILES_SQL, TAGGED_RIDES_SQL,
     role_candidates, with_file_date,
@@ -128,6 +129,16 @@ def stored_assets(fetches: DataFrame) -> DataFrame:
     return best.select("user_id", "r.thumbnail", "r.fetched_at", "r.n_bytes", "r.content")
 
 
+def picture_coding_order(fetches: DataFrame, seed: str | int = 0) -> DataFrame:
+    """The stored pictures in a random order for coding by hand.
+
+    ``pos`` depends on the seed and the set of users alone, so several people
+    can code the same sequence and stop anywhere with a fair sample.
+    """
+    pictures = stored_assets(fetches).select("user_id", "thumbnail", "n_bytes")
+    return shuffle_rows(pictures, "user_id", seed).select("user_id", "pos", "thumbnail", "n_bytes")
+
+
 def write_assets(assets: DataFrame, path: str, run_id: str) -> None:
     """Append one run's images as the ``run_id`` version of the image table.
 
@@ -346,6 +357,11 @@ def run_stored_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_assets(read_table(spark, data_dir, "thumb_fetches"))
 
 
+def run_picture_coding_order(spark: SparkSession, data_dir: str, seed: str | int = 0) -> DataFrame:
+    """Read the landed tables in ``data_dir`` and run :func:`picture_coding_order`."""
+    return picture_coding_order(read_table(spark, data_dir, "thumb_fetches"), seed)
+
+
 def run_blocklist_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed tables in ``data_dir`` and run :func:`blocklist_update`."""
     return blocklist_update(_blocklist(spark, data_dir),
@@ -418,6 +434,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY fetched_at DESC
       FROM thumb_fetches WHERE http_status = 200) WHERE rn = 1
 """
 
+# With seed 0.
+PICTURE_CODING_ORDER_SQL = f"""
+SELECT user_id, row_number() OVER (ORDER BY sha256('0:' || user_id)) - 1 AS pos, thumbnail, n_bytes
+FROM ({STORED_ASSETS_SQL})
+"""
+
 BLOCKLIST_UPDATE_SQL = r"""
 SELECT user_id, bool_and(NOT listed) AS is_new
 FROM (SELECT user_id, true AS listed FROM blocklist

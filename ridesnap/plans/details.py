@@ -185,11 +185,14 @@ RIDE_FIELDS = {
     "seats_remaining": ("$.seats.remaining", "int"),
     "passengers": ("$.passengers", "array<struct<id: string>>"),
 }
+# The whole body, for tables that keep more than these fields.
+WHOLE_BODY = {"body": ("$", "variant")}
 
 
 def chosen_attempts(attempts: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Per trip, the settled attempt with the highest ``attempt_seq``, with the
-    reason it yields no ride row (NULL when it does) and the named ``RIDE_FIELDS``."""
+    reason it yields no ride row (NULL when it does) and the named ``RIDE_FIELDS``
+    (or ``body``, the parsed body itself)."""
     kept = ["trip_id", "scrape_date", "attempt_seq", "web_scrape_time"]
     settled = filter_settled(classify_attempts(attempts, [*kept, "ride_body"], distinct=False))
     return latest_per_key(_read_bodies(settled, kept, fields), ["trip_id"], ["attempt_seq"])
@@ -207,7 +210,8 @@ def _read_bodies(settled: DataFrame, kept: Sequence[str], fields: Sequence[str])
     for part, label in zip(REQUIRED_PARTS, ("no_id", "no_driver", "no_vehicle", "no_seats")):
         reason = reason.when(~has_value(v, f"$.{part}"), label)
     return settled.withColumn("_v", parse_json("ride_body")).select(
-        *kept, reason.alias("reason"), *[get_path(v, *RIDE_FIELDS[name]).alias(name) for name in fields])
+        *kept, reason.alias("reason"),
+        *[get_path(v, *(RIDE_FIELDS | WHOLE_BODY)[name]).alias(name) for name in fields])
 
 
 def rejected_rides(attempts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ CASES = [
     (A.run_asset_worklist, A.ASSET_WORKLIST_SQL),
     (A.run_asset_worklist_after_fetch, A.ASSET_WORKLIST_AFTER_FETCH_SQL),
     (A.run_stored_assets, A.STORED_ASSETS_SQL),
+    (A.run_picture_coding_order, A.PICTURE_CODING_ORDER_SQL),
     (A.run_blocklist_update, A.BLOCKLIST_UPDATE_SQL),
     (A.run_asset_fetch_outcomes, A.ASSET_FETCH_OUTCOMES_SQL),
     (A.run_thumbnail_coverage, A.THUMBNAIL_COVERAGE_SQL),

@@ -79,10 +79,24 @@ def test_keep_latest_and_first(spark):
 def test_sort_nulls_last_and_reproducible_shuffle(spark):
     df = spark.createDataFrame([(None, 1), (2, 0), (1, 3)], "num_id bigint, day_counter int")
     assert [r.num_id for r in sort_snapshots(df).collect()] == [1, 2, None]
-    big = spark.range(200).withColumnRenamed("id", "seq")
-    a = [r.seq for r in shuffle_rows(big, "seq", 7).collect()]
-    b = [r.seq for r in shuffle_rows(big.repartition(5), "seq", 7).collect()]
-    assert a == b and sorted(a) == list(range(200)) and a != list(range(200))
+    wide = spark.range(1000).select(F.when(F.col("id") > 9, F.col("id") % 300).alias("num_id"),
+                                    (F.col("id") % 7).alias("day_counter"))
+    ordered = sort_snapshots(wide.repartition(3), partitions=5)
+    assert ordered.rdd.getNumPartitions() == 5
+    rows = [(r.num_id is None, r.num_id or 0, r.day_counter) for r in ordered.collect()]
+    assert rows == sorted(rows)
+
+
+def test_shuffled_rows_know_their_place(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "seq")
+    places = {r.seq: r.pos for r in shuffle_rows(rows, "seq", 7).collect()}
+    assert sorted(places.values()) == list(range(5000))
+    assert places == {r.seq: r.pos for r in shuffle_rows(rows.repartition(5), "seq", 7).collect()}
+    other = {r.seq: r.pos for r in shuffle_rows(rows, "seq", 8).collect()}
+    # In unrelated orders, places differ by a third of the rows on average.
+    for order in (other, {i: i for i in range(5000)}):
+        assert 0.3 < sum(abs(places[i] - order[i]) for i in range(5000)) / 5000 ** 2 < 0.37
+    assert shuffle_rows(rows.limit(0), "seq").count() == 0
 
 
 def test_reshape_helpers(spark):
