@@ -16,8 +16,8 @@ def _col(c: Column | str) -> Column:
 
 
 def extract_trip_id(link: Column | str) -> Column:
-    """All text after the first ``id=`` of a link; NULL when absent or empty."""
-    extracted = F.regexp_extract(_col(link), r"id=(.*)", 1)
+    """All text after the first ``id=`` of a link, line breaks included; NULL when absent or empty."""
+    extracted = F.regexp_extract(_col(link), r"(?s)id=(.*)", 1)
     return F.when(extracted != "", extracted)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridesnap.functions.ids import extract_num_id, extract_trip_id
-from ridesnap.functions.jsonbody import get_path, parse_json
 from ridesnap.operators.dedup import latest_per_key
-from ridesnap.plans.search import SEARCH_REQUEST_RESULTS_SQL, request_outcomes
+from ridesnap.plans.search import SEARCH_REQUEST_RESULTS_SQL, request_pages
 from ridesnap.sources.tables import read_table
 
 SERIES = ["origin_dept", "dest_dept", "num_id"]
 POLL = ["scrape_date", "run_ts"]
+SEAT_FIELDS = {"link": ("$.link", "string"), "seats_left": ("$.seats_left", "int"), "price": ("$.price", "double")}
 
 
 def seat_states(search_pages: DataFrame) -> DataFrame:
@@ -28,17 +28,11 @@ def seat_states(search_pages: DataFrame) -> DataFrame:
     columns ``prev_seats`` and ``prev_price`` are NULL in a series' first state,
     and ``first`` marks that state.
     """
-    trips = search_pages.select("request_id", "page_no", *POLL, "origin_dept", "dest_dept", F.posexplode(
-        get_path(parse_json("body"), "$.trips", "array<variant>")).alias("pos", "t"))
-    trip_id = extract_trip_id(get_path(F.col("t"), "$.link", "string"))
-    listings = (trips.select("request_id", "page_no", "pos", *POLL, "origin_dept", "dest_dept",
-                             extract_num_id(trip_id).alias("num_id"),
-                             get_path(F.col("t"), "$.seats_left", "int").alias("seats_left"),
-                             get_path(F.col("t"), "$.price", "double").alias("price"))
-                .where(F.col("num_id").isNotNull() & F.col("seats_left").isNotNull()))
-    good = request_outcomes(search_pages).where(F.col("outcome") == "ok")
-    states = latest_per_key(listings.join(good, "request_id", "left_semi"), [*SERIES, *POLL],
-                            ["request_id", "page_no", "pos"], payload=["seats_left", "price"])
+    trips = (request_pages(search_pages, SEAT_FIELDS).where("ok")
+             .select("request_id", "page_no", *POLL, "origin_dept", "dest_dept", F.posexplode("trips").alias("pos", "t"))
+             .select("*", "t.*").withColumn("num_id", extract_num_id(extract_trip_id("link"))))
+    states = latest_per_key(trips.where(F.col("num_id").isNotNull() & F.col("seats_left").isNotNull()),
+                            [*SERIES, *POLL], ["request_id", "page_no", "pos"], payload=["seats_left", "price"])
     # A series has one row per poll that lists the trip, so it stays small.
     order = Window.partitionBy(*SERIES).orderBy(*POLL)
     return (states.withColumn("prev_seats", F.lag("seats_left").over(order))
@@ -112,7 +106,7 @@ lists AS (SELECT * EXCLUDE (body), from_json(json_extract(body, '$.trips'),
                  '[{"link":"VARCHAR","seats_left":"INT","price":"DOUBLE"}]') AS ts FROM pages),
 trips AS (SELECT * EXCLUDE (ts), unnest(ts) AS t, generate_subscripts(ts, 1) AS pos FROM lists),
 listed AS (SELECT *, t.seats_left AS seats, t.price AS price, TRY_CAST(nullif(regexp_extract(
-                  regexp_extract(t.link, 'id=(.*)', 1), '([0-9]+)', 1), '') AS BIGINT) AS num_id FROM trips),
+                  regexp_extract(t.link, 'id=(.*)', 1, 's'), '([0-9]+)', 1), '') AS BIGINT) AS num_id FROM trips),
 states AS (SELECT * FROM listed WHERE num_id IS NOT NULL AND seats IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY num_id, origin_dept, dest_dept, scrape_date, run_ts
                                       ORDER BY request_id DESC, page_no DESC, pos DESC) = 1)

@@ -8,16 +8,14 @@ classify them, assemble each request in page order and flatten the trips
 into the poll snapshot, then report coverage and what must be retried.
 
 Bodies are parsed once with ``try_parse_json`` and read with
-``try_variant_get`` (see :mod:`ridesnap.functions.jsonbody`).  Heavy trip
-data is exploded page by page; only small per-page metadata is grouped by
-request, so a request with very many pages never gathers its trips in one
-task.
+``try_variant_get`` (see :mod:`ridesnap.functions.jsonbody`).  Trips are
+exploded page by page, so no row ever holds all trips of a request.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,22 +81,24 @@ def build_search_requests(pairs: DataFrame, day: dt.date | str,
 ENVELOPE = ["request_id", "scrape_date", "run_ts", "origin_dept", "dest_dept", "try_no"]
 
 
-def _trip_struct(t: Column) -> Column:
-    return F.struct(
-        get_path(t, "$.link", "string").alias("link"),
-        get_path(t, "$.waypoints[0].date_time", "string").alias("start_date_time"),
-        get_path(t, "$.waypoints[1].date_time", "string").alias("end_date_time"),
-        get_path(t, "$.price", "double").alias("price"))
+# Trip fields of the poll snapshot: JSON path and type.
+TRIP_FIELDS = {
+    "link": ("$.link", "string"),
+    "start_date_time": ("$.waypoints[0].date_time", "string"),
+    "end_date_time": ("$.waypoints[1].date_time", "string"),
+    "price": ("$.price", "double"),
+}
 
 
-def parse_search_pages(search_pages: DataFrame) -> DataFrame:
+def parse_search_pages(search_pages: DataFrame,
+                       trip_fields: Mapping[str, tuple[str, str]] = TRIP_FIELDS) -> DataFrame:
     """Every landed page parsed once: ``outcome``, ``n_trips``, ``has_next``, ``trips``.
 
     ``ok``: a JSON object whose ``trips`` is an array (empty counts);
     ``api_error``: valid JSON without a trips array (quota errors);
     ``decode_error``: not JSON at all (HTML error pages).  The body is
-    dropped after parsing; ``trips`` keeps only the fields the snapshot
-    needs.  Copies of a landed page are identical, so they stay identical
+    dropped after parsing; ``trips`` keeps only ``trip_fields``, by default
+    those that the snapshot needs.  Copies of a landed page are identical, so they stay identical
     after parsing and are removed by the consumers on these compact rows.
     """
     v = F.col("_v")
@@ -112,7 +112,8 @@ def parse_search_pages(search_pages: DataFrame) -> DataFrame:
     return (parsed
             .withColumn("n_trips", F.when(ok, F.size("_t")))
             .withColumn("has_next", F.when(ok, has_value(v, "$.next_cursor")))
-            .withColumn("trips", F.transform("_t", _trip_struct))
+            .withColumn("trips", F.transform("_t", lambda t: F.struct(
+                *[get_path(t, *at).alias(name) for name, at in trip_fields.items()])))
             .drop("_v", "_t", "body"))
 
 
@@ -175,37 +176,51 @@ def poll_run_counters(search_pages: DataFrame) -> DataFrame:
                         "n_requests")
 
 
+def request_pages(search_pages: DataFrame,
+                  trip_fields: Mapping[str, tuple[str, str]] = TRIP_FIELDS) -> DataFrame:
+    """Every page once, with what its whole request says.
+
+    ``ok`` (every page of the request is ok), ``finished_at``, ``total`` and
+    ``earlier`` (trips on all and on earlier pages) and ``first`` (the request's first page).
+    Bodies are parsed once; a page keeps its own trips, so that no row holds
+    all trips of a request.
+    """
+    request = Window.partitionBy("request_id")
+    pages = request.orderBy("page_no")
+    copy = F.coalesce(F.lag("page_no").over(pages) == F.col("page_no"), F.lit(False))
+    return (parse_search_pages(search_pages, trip_fields).withColumn("_copy", copy).where(~F.col("_copy"))
+            .withColumn("ok", F.min(F.col("outcome") == "ok").over(request))
+            .withColumn("finished_at", F.max("fetched_at").over(request))
+            .withColumn("total", F.coalesce(F.sum("n_trips").over(request), F.lit(0)))
+            .withColumn("earlier", F.coalesce(F.sum("n_trips").over(
+                pages.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("first", F.row_number().over(pages) == 1).drop("_copy"))
+
+
 def _snapshot_rows(places: DataFrame, search_pages: DataFrame) -> DataFrame:
-    # Requests are put together from page numbers and counts alone; trips stay
-    # one row each and get their position from the trips on earlier pages.
-    with_trips = F.filter("pages", lambda p: p["n_trips"] > 0)
-    earlier = (Window.partitionBy("request_id").orderBy("page_no")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    pages = (assembled_requests(search_pages)
-             .select(*ENVELOPE, "finished_at", F.explode_outer(F.when(F.col("ok"), with_trips)).alias("p"))
-             .select(*ENVELOPE, "finished_at", "p.page_no", "p.n_trips")
-             .withColumn("first_pos", F.coalesce(F.sum("n_trips").over(earlier), F.lit(0))))
-    trips = (parse_search_pages(search_pages)
-             .select("request_id", "page_no", F.posexplode("trips").alias("i", "t")).distinct())
-    rows = (pages.join(trips, ["request_id", "page_no"], "left")
-            .withColumn("pos", F.col("first_pos") + F.col("i")))
-    counters = poll_run_counters(search_pages).select("scrape_date", "run_ts", "day_counter")
-    clean = places_clean(places).select(F.col("dept_num").alias("origin_dept"), "commune",
-                                        "coord")
-    trip_id = extract_trip_id(F.col("t.link"))
+    listed = F.col("ok") & (F.col("n_trips") > 0)
+    # A request without trips, or a failed one, keeps one row.
+    nothing = F.col("first") & (~F.col("ok") | (F.col("total") == 0))
+    rows = (request_pages(search_pages).where(listed | nothing)
+            .select(*ENVELOPE, "finished_at", "earlier", F.posexplode_outer(F.when(listed, F.col("trips"))).alias("i", "t"))
+            .select(*ENVELOPE, "finished_at", (F.col("earlier") + F.col("i")).alias("pos"), "t.*"))
+    return describe_rows(places, poll_run_counters(search_pages), rows)
+
+
+def describe_rows(places: DataFrame, counters: DataFrame, rows: DataFrame) -> DataFrame:
+    """Listed trips with the poll's number, the origin's name and place, and the trip's ids."""
+    clean = places_clean(places).select(F.col("dept_num").alias("origin_dept"), "commune", "coord")
+    trip_id = extract_trip_id("link")
     # Both lookups are small dimension tables: one row per poll, and the
     # place list (about a hundred departments); they are broadcast so the
     # trip rows are never shuffled for them.
-    with_counter = rows.join(F.broadcast(counters), ["scrape_date", "run_ts"], "left")
+    with_counter = rows.join(F.broadcast(counters.select("scrape_date", "run_ts", "day_counter")),
+                             ["scrape_date", "run_ts"], "left")
     return (attach_origin(F.broadcast(clean), with_counter)
             .select("request_id", F.col("pos").cast("int").alias("pos"), "scrape_date", "run_ts",
                     "day_counter", "origin_dept", "commune", "coord", "dest_dept", "try_no",
-                    F.col("finished_at").alias("api_scrape_time"),
-                    F.col("t.link").alias("link"), trip_id.alias("trip_id"),
-                    extract_num_id(trip_id).alias("num_id"),
-                    F.col("t.start_date_time").alias("start_date_time"),
-                    F.col("t.end_date_time").alias("end_date_time"),
-                    F.col("t.price").alias("price")))
+                    F.col("finished_at").alias("api_scrape_time"), "link", trip_id.alias("trip_id"),
+                    extract_num_id(trip_id).alias("num_id"), "start_date_time", "end_date_time", "price"))
 
 
 SNAPSHOT_COLUMNS = ["request_id", "pos", "scrape_date", "day_counter", "origin_dept", "commune",
@@ -561,7 +576,7 @@ e AS (SELECT request_id, scrape_date, run_ts, origin_dept, dest_dept, try_no, fi
              NULL, NULL FROM r WHERE trips IS NULL OR len(trips) = 0),
 c AS (""" + POLL_RUN_COUNTERS_SQL + r"""),
 pl AS (""" + PLACES_CLEAN_SQL + r"""),
-x AS (SELECT e.*, nullif(regexp_extract(tr.link, 'id=(.*)', 1), '') AS trip_id FROM e)
+x AS (SELECT e.*, nullif(regexp_extract(tr.link, 'id=(.*)', 1, 's'), '') AS trip_id FROM e)
 SELECT x.request_id, x.pos, x.scrape_date, x.run_ts, c.day_counter, x.origin_dept, pl.commune,
        pl.coord, x.dest_dept, x.try_no, x.finished_at AS api_scrape_time, tr.link AS link,
        x.trip_id, TRY_CAST(nullif(regexp_extract(x.trip_id, '([0-9]+)', 1), '') AS BIGINT) AS num_id,

@@ -54,8 +54,9 @@ def test_no_python_outside_the_place_list_and_downloads(spark, sf_dir, job):
 def test_snapshot_python_only_on_the_place_list(spark, sf_dir):
     plan = physical_plan(spark, search.run_search_snapshot(spark, sf_dir))
     assert nodes(plan, "ArrowEvalPython") == 1
-    # Two shuffles by request: page counts, and single trip rows.  No body crosses any.
-    assert shuffles(plan, "request_id") == 2
+    # Bodies are parsed once, and pages are shuffled once by request, without their bodies.
+    assert shuffles(plan, "request_id") == 1
+    assert sum("body:string" in line for line in plan.splitlines() if line.startswith("ReadSchema")) == 1
     lines = plan.splitlines()
     moved = [below for line, below in zip(lines, lines[1:]) if line.startswith("(") and line.endswith(") Exchange")]
     assert moved and not any("body#" in line for line in moved)
