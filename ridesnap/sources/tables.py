@@ -45,6 +45,11 @@ def _matches(spark: SparkSession, pattern: str) -> list:
     return [found.getPath() for found in store.globStatus(path) or []]
 
 
+def folder_names(spark: SparkSession, parent: str) -> list[str]:
+    """What lies in ``parent``; nothing if it does not exist."""
+    return sorted(path.getName() for path in _matches(spark, f"{parent}/*"))
+
+
 def folder_numbers(spark: SparkSession, parent: str, name: str, finished: bool = False) -> list[int]:
     """The numbers N of the ``<name>=N`` folders in ``parent``.
 
