@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridesnap.functions.jsonbody import get_path, is_json_object, parse_json
 from ridesnap.operators.dedup import latest_per_key
-from ridesnap.plans.details import attempt_status
+from ridesnap.plans.details import RATING_TYPE, attempt_status
 from ridesnap.plans.people import with_file_date
 from ridesnap.plans.search import parse_search_pages
 from ridesnap.plans.snapshots import trip_rows
@@ -155,6 +156,58 @@ def rides_stream_upsert(spark: SparkSession, source: str, work_dir: str,
     return _bring_up_to_date(landed, ride_rows, merge_rides, work_dir)
 
 
+# ----------------------------------------------------- ride fetches and ratings
+
+def fetch_rows(attempts: DataFrame) -> DataFrame:
+    """Attempts that fetched their ride."""
+    return (attempts.select("attempt_seq", "trip_id", "scrape_date", attempt_status().alias("status"))
+            .where(F.col("status") == "ok").drop("status"))
+
+
+def rating_page_rows(rating_pages: DataFrame) -> DataFrame:
+    """Rating pages without their texts: whether they answered and count, and the number of ratings and pages."""
+    body = parse_json("body")
+    pages = rating_pages.select(
+        "attempt_seq", "page_no", "http_status", is_json_object("body", body).alias("readable"),
+        F.size(get_path(body, "$.ratings", RATING_TYPE)).alias("n"), get_path(body, "$.pager.pages", "int").alias("pages"))
+    answered = F.coalesce((F.col("http_status") == 200) & F.col("readable"), F.lit(False))
+    return pages.select("attempt_seq", "page_no", answered.alias("answered"),
+                        F.when(answered, F.col("n")).alias("n_ratings"),
+                        F.when(answered & F.col("n").isNotNull(), F.col("pages")).alias("pages"))
+
+
+def match_ratings(fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every fetched ride with its number of ratings and the rating pages that are still missing.
+
+    The newest page that tells how many pages there are counts; a ride without
+    such a page has one.
+    """
+    per_attempt = pages.groupBy("attempt_seq").agg(
+        F.sum("n_ratings").cast("int").alias("n_ratings"),
+        F.max_by("pages", F.when(F.col("pages").isNotNull(), F.col("page_no"))).alias("pages"),
+        F.collect_set(F.when(F.col("answered"), F.col("page_no"))).alias("answered"))
+    expected = F.coalesce("pages", F.lit(1))
+    numbers = F.when(expected > 0, F.sequence(F.lit(1), expected)).otherwise(F.array().cast("array<int>"))
+    return fetches.join(per_attempt, "attempt_seq", "left").select(
+        *fetches.columns, F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), expected.alias("pages_expected"),
+        F.array_sort(F.array_except(numbers, F.coalesce("answered", F.array().cast("array<int>")))).alias("missing_pages"))
+
+
+def streaming_ride_ratings(spark: SparkSession, attempts: str, rating_pages: str, work_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Match ride fetches with their rating pages as files of both land, whichever lands first.
+
+    Each stream has a checkpoint and a keyed table of its own, of one compact
+    row per attempt or page; they are joined when the result is read, so a page
+    may arrive at any time before or after its attempt.
+    """
+    fetches = _bring_up_to_date(read_landing(spark, "attempts", attempts, max_files_per_trigger),
+                                fetch_rows, DataFrame.distinct, f"{work_dir}/attempts")
+    pages = _bring_up_to_date(read_landing(spark, "rating_pages", rating_pages, max_files_per_trigger),
+                              rating_page_rows, DataFrame.distinct, f"{work_dir}/rating_pages")
+    return match_ratings(fetches, pages)
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_incremental_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +238,12 @@ def run_rides_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                run_folder(spark, "rides_stream_upsert"))
 
 
+def run_streaming_ride_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed tables of ``data_dir`` through :func:`streaming_ride_ratings` with fresh
+    checkpoints under the shared folder, and return the final matches."""
+    return streaming_ride_ratings(spark, landing_source(spark, data_dir, "attempts"),
+                                  landing_source(spark, data_dir, "rating_pages"),
+                                  run_folder(spark, "streaming_ride_ratings"))
 
 
 # ---------------------------------------------------------------- result SQL
@@ -232,3 +291,25 @@ FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY web_scrape_time
             FROM rides))
 WHERE rn = 1
 """
+
+STREAMING_RIDE_RATINGS_SQL = r"""
+WITH fetched AS (
+  SELECT DISTINCT attempt_seq, trip_id, scrape_date FROM attempts
+  WHERE session_ok IS DISTINCT FROM false AND coalesce(landing_status, 0) NOT IN (403, 502)
+    AND ride_status < 400 AND error IS NULL),
+pages AS (
+  SELECT attempt_seq, page_no, coalesce(http_status = 200 AND json_type(body) = 'OBJECT', false) AS answered,
+         CASE WHEN http_status = 200 AND json_type(body) = 'OBJECT' AND json_type(body, '$.ratings') = 'ARRAY'
+              THEN json_array_length(body, '$.ratings') END AS n,
+         CAST(json_extract(body, '$.pager.pages') AS INT) AS pages
+  FROM (SELECT DISTINCT attempt_seq, page_no, http_status, CASE WHEN json_valid(body) THEN body END AS body
+        FROM rating_pages)),
+known AS (
+  SELECT attempt_seq, sum(n) AS n_ratings, arg_max(pages, page_no) FILTER (n IS NOT NULL AND pages IS NOT NULL) AS pages,
+         list(page_no) FILTER (answered) AS answered
+  FROM pages GROUP BY 1)
+SELECT attempt_seq, trip_id, scrape_date, CAST(coalesce(n_ratings, 0) AS INT) AS n_ratings,
+       coalesce(pages, 1) AS pages_expected,
+       list_filter(range(1, coalesce(pages, 1) + 1), lambda p: NOT list_contains(coalesce(answered, []), p)) AS missing_pages
+FROM fetched LEFT JOIN known USING (attempt_seq)
+"""

@@ -23,6 +23,7 @@ CASES = [
     (J.run_streaming_attempt_status, J.STREAMING_ATTEMPT_STATUS_SQL),
     (J.run_streaming_search_outcomes, J.STREAMING_SEARCH_OUTCOMES_SQL),
     (J.run_rides_stream_upsert, J.RIDES_STREAM_UPSERT_SQL),
+    (J.run_streaming_ride_ratings, J.STREAMING_RIDE_RATINGS_SQL),
 ]
 
 
@@ -216,3 +217,32 @@ def test_streams_keep_no_state_and_count_copies_once(spark, small_dir, tmp_folde
         got = J.streaming_attempt_status(spark, landing, work)
         assert sorted(got.collect()) == once
     assert not os.path.exists(f"{work}/checkpoint/state")
+
+
+def test_ratings_match_whichever_lands_first(spark, small_dir, tmp_folder):
+    expected = J.run_streaming_ride_ratings(spark, small_dir)
+    attempts, pages = (read_table(spark, small_dir, t) for t in ("attempts", "rating_pages"))
+    numbers = D.rating_lists(pages).join(D.attempt_outcomes(attempts).where("status = 'ok'"), "attempt_seq")
+    assert (expected.where("n_ratings > 0").select("attempt_seq", "n_ratings")
+            .exceptAll(numbers.select("attempt_seq", "n_ratings")).count() == 0)
+    folders = [f"{tmp_folder}/{t}" for t in ("attempts", "rating_pages")]
+    # Pages land before their attempts in the first half and after them in the second.
+    for wave in ("attempt_seq % 2 = 0", "attempt_seq % 2 = 1"):
+        early = wave.endswith("0")
+        attempts.where(wave if not early else "false").repartition(3).write.mode("append").parquet(folders[0])
+        pages.where(wave if early else "true").repartition(3).write.mode("append").parquet(folders[1])
+        J.streaming_ride_ratings(spark, *folders, f"{tmp_folder}/work", max_files_per_trigger=1)
+    attempts.repartition(2).write.mode("append").parquet(folders[0])
+    found = J.streaming_ride_ratings(spark, *folders, f"{tmp_folder}/work")
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
+def test_missing_rating_pages(spark):
+    fetches = spark.createDataFrame([(i, f"{i}-a-b") for i in (1, 2, 3, 4)], "attempt_seq bigint, trip_id string")
+    # Made-up pages: one of three failed, none rated, no page at all, a page number beyond the last.
+    bodies = [(1, 1, 200, '{"ratings":[{},{}],"pager":{"pages":3}}'), (1, 2, 500, "<html>"),
+              (1, 3, 200, '{"ratings":[{}],"pager":{"pages":3}}'), (2, 1, 200, "{}"),
+              (4, 1, 503, None), (4, 2, 200, '{"ratings":[{}]}')]
+    pages = spark.createDataFrame(bodies, "attempt_seq bigint, page_no int, http_status int, body string")
+    found = J.match_ratings(fetches, J.rating_page_rows(pages)).orderBy("attempt_seq").drop("trip_id").collect()
+    assert [tuple(r) for r in found] == [(1, 3, 3, [2]), (2, 0, 1, []), (3, 0, 1, [1]), (4, 1, 1, [1])]
