@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from ridesnap.plans.snapshots import (
 )
 from ridesnap.session import run_folder
 from ridesnap.sources.files import scan_detail_dump
-from ridesnap.sources.tables import read_latest_run, read_table, write_run
+from ridesnap.sources.tables import read_table, stored_run, write_run
 
 SETTLED = ("ok", "deleted")
 
@@ -216,8 +217,12 @@ def _read_bodies(settled: DataFrame, kept: Sequence[str], fields: Sequence[str])
 
 def rejected_rides(attempts: DataFrame) -> DataFrame:
     """Settled trips that give no ride row, with the first reason that applies."""
-    return (chosen_attempts(attempts).where(F.col("reason").isNotNull())
-            .select("trip_id", "attempt_seq", "reason"))
+    return without_ride(chosen_attempts(attempts))
+
+
+def without_ride(chosen: DataFrame) -> DataFrame:
+    """The chosen attempts that give no ride row."""
+    return chosen.where(F.col("reason").isNotNull()).select("trip_id", "attempt_seq", "reason")
 
 
 def ride_details(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
@@ -226,8 +231,13 @@ def ride_details(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
     Driver, vehicle, seats and passenger ids come from the ride body of the
     chosen attempt; reviewer ids from that attempt's rating pages.
     """
+    return with_ratings(chosen_attempts(attempts, list(RIDE_FIELDS)), rating_pages)
+
+
+def with_ratings(chosen: DataFrame, rating_pages: DataFrame) -> DataFrame:
+    """The ride rows of the chosen attempts, which hold all ``RIDE_FIELDS``, with their reviewers."""
     none = F.array().cast("array<string>")
-    rides = chosen_attempts(attempts, list(RIDE_FIELDS)).where(F.col("reason").isNull())
+    rides = chosen.where(F.col("reason").isNull())
     lists = rating_lists(rating_pages).select("attempt_seq", "reviewer_ids", "n_ratings")
     return (rides.join(lists, "attempt_seq", "left")
             .select("trip_id", "scrape_date", "attempt_seq", "web_scrape_time",
@@ -242,9 +252,9 @@ def write_rides(rides: DataFrame, path: str, run_id: str) -> None:
     write_run(rides, path, run_id, by=["scrape_date"])
 
 
-def write_rejected(rejected: DataFrame, path: str) -> None:
-    """Append rejected rides to a quarantine table."""
-    rejected.write.mode("append").parquet(path)
+def write_rejected(rejected: DataFrame, path: str, run_id: str) -> None:
+    """Store one run's rejected rides in a quarantine table."""
+    write_run(rejected, path, run_id)
 
 
 # -------------------------------------------------------------- detail dump
@@ -303,6 +313,11 @@ def rides_from_dump(dump: DataFrame) -> DataFrame:
 
     One row per file date and trip with a usable ride, as in :func:`ride_details`.
     """
+    return settled_in_dump(dump).where(F.col("reason").isNull()).drop("reason")
+
+
+def settled_in_dump(dump: DataFrame) -> DataFrame:
+    """Every trip that a dump file settles, with its ride fields or the ``reason`` it has no usable ride."""
     def reviewers(page: Column) -> Column:
         parsed = parse_json(page)
         ratings = F.when(is_json_object(page, parsed), get_path(parsed, "$.ratings", RATING_TYPE))
@@ -314,13 +329,12 @@ def rides_from_dump(dump: DataFrame) -> DataFrame:
                              # The day stands in the dump's own folder name; folders above may hold other dates.
                              .withColumn("file_date", file_date_of(F.regexp_extract("file", "[^/]*/[^/]*$", 0)))
                              .withColumn("reviewer_ids", F.flatten(F.transform("rating", reviewers))))
-    rides = latest_per_key(_read_bodies(settled, kept, list(RIDE_FIELDS)), ["file_date", "trip_id"],
-                           order).where(F.col("reason").isNull())
+    rides = latest_per_key(_read_bodies(settled, kept, list(RIDE_FIELDS)), ["file_date", "trip_id"], order)
     passengers = F.transform("passengers", lambda p: p["id"])
     return rides.select("file_date", "trip_id", "web_scrape_time",
                         *[name for name in RIDE_FIELDS if name != "passengers"],
                         F.coalesce(passengers, F.array().cast("array<string>")).alias("passenger_ids"),
-                        "reviewer_ids", F.size("reviewer_ids").alias("n_ratings"))
+                        "reviewer_ids", F.size("reviewer_ids").alias("n_ratings"), "reason")
 
 
 # ----------------------------------------------------------------- coverage
@@ -456,13 +470,19 @@ def run_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ride_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed tables in ``data_dir`` and run :func:`ride_details`."""
-    return ride_details(_attempts(spark, data_dir), _pages(spark, data_dir))
+    """Store the ride table, and the settled trips without a ride row beside it; return the ride table."""
+    path = run_folder(spark, "ride_details")
+    chosen = chosen_attempts(_attempts(spark, data_dir), list(RIDE_FIELDS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_rejected(without_ride(chosen), f"{path}/rejected", "first")
+        return stored_run(with_ratings(chosen, _pages(spark, data_dir)), f"{path}/rides")
+    finally:
+        chosen.unpersist()
 
 
 def run_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed tables in ``data_dir`` and run :func:`rejected_rides`."""
-    return rejected_rides(_attempts(spark, data_dir))
+    """Set aside the settled trips without a ride row in a quarantine table and read it back."""
+    return stored_run(rejected_rides(_attempts(spark, data_dir)), run_folder(spark, "rejected_rides"), by=[])
 
 
 def run_detail_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,17 +498,14 @@ def run_trip_study_table(spark: SparkSession, data_dir: str, path: str | None =
     path = path or run_folder(spark, "trip_study_table")
     table = trip_study_table(read_table(spark, data_dir, "snapshots"), _attempts(spark, data_dir),
                              _pages(spark, data_dir))
-    write_run(table, path, run_id, by=["scrape_date"])
-    return read_latest_run(spark, path, by=["scrape_date"], schema=table.schema)
+    return stored_run(table, path, run_id)
 
 
 def run_rides_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the landed attempts by day, build the rides from the dumps alone, store and return them."""
     path = run_folder(spark, "rides_from_dump")
     write_day_dumps(_attempts(spark, data_dir), _pages(spark, data_dir), f"{path}/dumps")
-    rides = rides_from_dump(scan_detail_dump(spark, f"{path}/dumps"))
-    write_run(rides, f"{path}/rides", "first", by=["file_date"])
-    return read_latest_run(spark, f"{path}/rides", by=["file_date"], schema=rides.schema)
+    return stored_run(rides_from_dump(scan_detail_dump(spark, f"{path}/dumps")), f"{path}/rides", by=["file_date"])
 
 
 def run_detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from ridesnap.functions.times import file_date_of, local_date
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.operators.sequence import previous_in_key
 from ridesnap.plans.snapshots import trip_rows
+from ridesnap.session import run_folder
 from ridesnap.sources.schemas import column_names
 from ridesnap.sources.tables import read_table
 from ridesnap.streaming.keyed_table import append_batch, newest_batch, read_keyed_table
@@ -367,8 +368,8 @@ def run_reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rides_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed tables in ``data_dir`` and run :func:`rides_upsert`."""
-    return rides_upsert(_rides(spark, data_dir))
+    """Merge the landed rides into a new keyed table and read the current rides from it."""
+    return rides_upsert(merge_rides(spark, run_folder(spark, "rides_upsert"), _rides(spark, data_dir)))
 
 
 def run_passenger_additions(spark: SparkSession, data_dir: str) -> DataFrame:

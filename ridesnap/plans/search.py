@@ -28,7 +28,7 @@ from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.filters import filter_numeric_dept, filter_origin_cities
 from ridesnap.operators.joins import attach_origin, route_pairs
 from ridesnap.session import run_folder
-from ridesnap.sources.tables import read_table, write_run
+from ridesnap.sources.tables import read_table, stored_run, write_run
 
 # The ten origin cities that are polled, as written after ASCII folding.
 ORIGIN_CITIES = ("Paris", "Marseille", "Lyon", "Toulouse", "Nice", "Rennes", "Lille",
@@ -450,8 +450,9 @@ def run_poll_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_search_snapshot(spark: SparkSession, data_dir: str,
                         day: dt.date | str | None = None) -> DataFrame:
-    """The snapshot of one landed day, or of every landed day when ``day`` is None."""
-    return search_snapshot(_places(spark, data_dir), _pages(spark, data_dir), day=day)
+    """Store the snapshot of one landed day, or of every landed day when ``day`` is None, and read it back."""
+    return stored_run(search_snapshot(_places(spark, data_dir), _pages(spark, data_dir), day=day),
+                      run_folder(spark, "search_snapshot"))
 
 
 def run_search_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from ridesnap.functions.times import local_date, parse_local_datetime
 from ridesnap.operators.dedup import first_per_key, latest_per_key
 from ridesnap.operators.filters import filter_departing_on
 from ridesnap.session import run_folder
-from ridesnap.sources.files import scan_snapshot_csvs, write_poll_archive
-from ridesnap.sources.tables import read_table, write_run
+from ridesnap.sources.files import CSV_READ, scan_snapshot_csvs, write_poll_archive, write_snapshots_csv
+from ridesnap.sources.tables import read_table, stored_run, write_run
 
 DAY_KEY = ["scrape_date", "num_id"]
 LATEST_ORDER = ["day_counter", "seq"]
@@ -151,11 +151,20 @@ def write_route_sightings(sightings: DataFrame, base_dir: str, run_ts: dt.dateti
     existing folder for the same hour is an error rather than replaced.
     """
     path = f"{base_dir.rstrip('/')}/route_sightings_{run_ts.strftime('%Y%m%d_%H')}"
-    (sightings.write.mode("errorifexists").option("header", True)
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+    write_snapshots_csv(sightings, path)
     return path
 
 
+SIGHTING_COLUMNS = ("scrape_date date, num_id bigint, origin_dept int, dest_dept int, seq bigint, trip_id string, "
+                    "day_counter int, api_scrape_time timestamp_ntz, start_date_time string, end_date_time string, "
+                    "price double")
+
+
+def read_route_sightings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a route table written by :func:`write_route_sightings`."""
+    return spark.read.schema(SIGHTING_COLUMNS).options(**CSV_READ).csv(path)
+
+
 def write_worklist(worklist: DataFrame, path: str, run_id: str) -> None:
     """Store one run's worklist by ``scrape_date``; see :func:`ridesnap.sources.tables.write_run`."""
     write_run(worklist, path, run_id, by=["scrape_date"])
@@ -226,9 +235,9 @@ def quarantine_rows(snapshots: DataFrame) -> DataFrame:
             .where((F.col("n_rows") > 0) & (F.col("reason") != "ok")))
 
 
-def write_quarantine(snapshots: DataFrame, path: str) -> None:
-    """Append the problem rows (with reason and copy count) to a quarantine table."""
-    quarantine_rows(snapshots).write.mode("append").partitionBy("scrape_date").parquet(path)
+def write_quarantine(snapshots: DataFrame, path: str, run_id: str) -> None:
+    """Store one run's problem rows (with reason and copy count) in a quarantine table."""
+    write_run(quarantine_rows(snapshots), path, run_id, by=["scrape_date"])
 
 
 def late_snapshot_rows(snapshots: DataFrame) -> DataFrame:
@@ -261,8 +270,8 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_worklist(spark: SparkSession, data_dir: str,
                        day: dt.date | str | None = None) -> DataFrame:
-    """The worklist of one scrape date, or of every landed date when ``day`` is None."""
-    return daily_worklist(_snapshots(spark, data_dir), day=day)
+    """Store the worklist of one scrape date, or of every landed date when ``day`` is None, and read it back."""
+    return stored_run(daily_worklist(_snapshots(spark, data_dir), day=day), run_folder(spark, "daily_worklist"))
 
 
 def run_daily_worklist_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,9 +294,12 @@ def run_iter_found_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return iter_found_distribution(daily_worklist(_snapshots(spark, data_dir)))
 
 
-def run_route_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed tables in ``data_dir`` and run :func:`route_first_sightings`."""
-    return route_first_sightings(_snapshots(spark, data_dir))
+def run_route_first_sightings(spark: SparkSession, data_dir: str,
+                              run_ts: dt.datetime | None = None) -> DataFrame:
+    """Store the route table as CSV under the hour of the run (by default now) and read it back."""
+    sightings = route_first_sightings(_snapshots(spark, data_dir))
+    path = write_route_sightings(sightings, run_folder(spark, "route_first_sightings"), run_ts or dt.datetime.now())
+    return read_route_sightings(spark, path)
 
 
 def latest_day(df: DataFrame) -> dt.date | None:
@@ -313,8 +325,10 @@ def run_poll_file_archive(spark: SparkSession, data_dir: str,
 
 
 def run_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed tables in ``data_dir`` and run :func:`snapshot_validation`."""
-    return snapshot_validation(_snapshots(spark, data_dir))
+    """Set aside the unusable snapshot rows in a quarantine table and count all rows by problem."""
+    snapshots = _snapshots(spark, data_dir)
+    write_quarantine(snapshots, run_folder(spark, "snapshot_quarantine"), "first")
+    return snapshot_validation(snapshots)
 
 
 def run_late_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:

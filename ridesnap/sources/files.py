@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ridesnap.functions.ids import num_id_before_dash
+from ridesnap.functions.jsonbody import parse_json
 from ridesnap.functions.times import file_date_of
 from ridesnap.operators.reshape import union_by_name
 from ridesnap.sources.schemas import schema_of
@@ -123,32 +124,34 @@ def scan_detail_dump(spark: SparkSession, path: str) -> DataFrame:
     ``rating`` page stay raw JSON text.
 
     Files whose lines hold whole elements are split over several tasks.  A
-    file that breaks lines inside elements is read in one piece.
+    file with a line that does not is read in one piece.  Elements that are no
+    such objects, and files that are no JSON array, give a row without a
+    trip_id whose status is ``unreadable``.
     """
     place = ["file", "block", "line"]
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), "value")
-    # The first line tells the layout; only file names are collected.
-    whole = F.col("value").startswith("[{") & (F.col("value").endswith("}") | F.col("value").endswith("}]"))
-    broken = [r["file"] for r in lines.where(F.col("block") == 0).groupBy("file")
-              .agg(F.min_by(whole, "line").alias("whole")).where(~F.col("whole")).collect()]
-    part = F.concat(F.lit("["), F.regexp_replace("value", r"^[\[,]|\]$", ""), F.lit("]"))
+    part = F.concat(F.lit("["), F.regexp_replace("value", r"^\s*[\[,]|[\],]\s*$", ""), F.lit("]"))
+    # A break inside an element leaves brackets open on its line.  Only file names are collected.
+    broken = [r["file"] for r in lines.where(parse_json(part).isNull()).select("file").distinct().collect()]
     text = lines.select(*place, part.alias("value"))
     if broken:
         text = text.where(~F.col("file").isin(broken)).unionByName(
             spark.read.text([unquote(f) for f in broken], wholetext=True).select(
                 F.col("_metadata.file_path").alias("file"), F.lit(0).cast("bigint").alias("block"),
                 F.lit(0).cast("bigint").alias("line"), "value"))
-    entries = text.select(*place, F.posexplode(F.from_json("value", DUMP_ENTRY))
-                          .alias("attempt_seq", "entry"))
-    rows = entries.select(*place, F.col("attempt_seq").cast("bigint"),
-                          F.explode("entry").alias("trip_id", "e"))
+    # An empty array is a whole dump; anything else that gives no entries is unreadable.
+    entries = (text.where(~F.col("value").rlike(r"^\s*\[\s*\]\s*$"))
+               .select(*place, F.posexplode_outer(F.from_json("value", DUMP_ENTRY)).alias("attempt_seq", "entry")))
+    rows = entries.select(*place, F.coalesce("attempt_seq", F.lit(0)).cast("bigint").alias("attempt_seq"),
+                          F.explode_outer("entry").alias("trip_id", "e"))
     status = F.lower(F.col("e.status"))
     return rows.select(
         *place, "attempt_seq", "trip_id", F.col("e.ride").alias("ride"),
         F.col("e.rating").alias("rating"),
-        F.when(status == "true", "ok").when(status == "false", "failed")
+        F.when(F.col("trip_id").isNull() | F.col("e").isNull(), "unreadable")
+        .when(status == "true", "ok").when(status == "false", "failed")
         .when(status == "deleted", "deleted").alias("status"),
         F.col("e.web_scrape_time").alias("web_scrape_time"))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,25 @@ def write_run(rows: DataFrame, path: str, run_id: str, by: Sequence[str] = ()) -
      .partitionBy(*by, "run_id").parquet(path))
 
 
+def stored_run(rows: DataFrame, path: str, run_id: str = "first", by: Sequence[str] = ("scrape_date",)) -> DataFrame:
+    """Store one run's rows in the table at ``path`` and read them back from there."""
+    write_run(rows, path, run_id, by)
+    return read_latest_run(rows.sparkSession, path, by, rows.schema)
+
+
+def stored_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Where the result of ``write`` lies below ``folder``; it is made only if it is not there yet.
+
+    Every try writes a folder of its own.  One that stopped halfway has no end
+    marker and is never read.
+    """
+    done = sorted(marker.getParent().toString() for marker in _matches(spark, f"{folder}/*/_SUCCESS"))
+    if not done:
+        done = [f"{folder}/{uuid.uuid4().hex}"]
+        write(done[0])
+    return done[0]
+
+
 def read_latest_run(spark: SparkSession, path: str, by: Sequence[str] = (),
                     schema: StructType | None = None) -> DataFrame:
     """The rows of the largest ``run_id``, for each value of the partition columns ``by``.

@@ -182,6 +182,23 @@ def test_detail_dump_array_format(spark, tmp_folder):
     assert rows[0].rating[1] == "No Ratings" and json.loads(rows[0].rating[0]) == {"ratings": []}
 
 
+def test_every_element_of_a_dump_is_read_or_reported(spark, tmp_folder):
+    # Made-up dumps: a line break inside the second of three elements, elements of another kind, no JSON at all.
+    entry = '{"%d-a-b": {"ride": {"people": [{"id": 1}%s,{"id": 2}]}, "rating": [], "status": true}}'
+    dumps = {"mixed": "[" + "\n,".join(entry % (i, "\n" if i == 1 else "") for i in range(3)) + "]\n",
+             "trailing": "[\n" + ",\n".join(entry % (i, "") for i in range(3)) + "\n]",
+             "other": '[{"0-a-b": {"status": false}}\n,17\n,{"2-a-b": 5}]', "cut": '[{"0-a-b": {"status"', "empty": "[]"}
+    for name, text in dumps.items():
+        with open(f"{tmp_folder}/{name}.json", "w") as f:
+            f.write(text)
+    found = {name: [] for name in dumps}
+    for r in files.scan_detail_dump(spark, tmp_folder).orderBy("file", "block", "line", "attempt_seq").collect():
+        found[r.file.split("/")[-1][:-5]].append((r.trip_id, r.status))
+    whole = [(f"{i}-a-b", "ok") for i in range(3)]
+    assert found == {"mixed": whole, "trailing": whole, "cut": [(None, "unreadable")], "empty": [],
+                     "other": [("0-a-b", "failed"), (None, "unreadable"), (None, "unreadable")]}
+
+
 def test_detail_dump_is_split_by_line(spark, tmp_folder):
     # Made-up dumps: one element a line, and one with line breaks inside elements.
     dump = [{f"{i}-a-b": {"ride": {"n": i}, "rating": [], "status": True, "web_scrape_time": i}} for i in range(300)]

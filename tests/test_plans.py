@@ -25,7 +25,7 @@ def nodes(plan: str, name: str) -> int:
 
 
 def test_worklist_prunes_columns_pushes_filters_and_shuffles_once(spark, sf_dir):
-    plan = physical_plan(spark, snapshots.run_daily_worklist(spark, sf_dir))
+    plan = physical_plan(spark, snapshots.daily_worklist(snapshots._snapshots(spark, sf_dir)))
     assert "PushedFilters: [IsNotNull(trip_id), IsNotNull(num_id)" in plan
     assert "ReadSchema: struct<seq:bigint,scrape_date:date,day_counter:int,trip_id:string," \
            "num_id:bigint,start_date_time:string,price:double>" in plan
@@ -41,8 +41,8 @@ def test_one_day_reaches_the_scan(spark, sf_dir):
 
 @pytest.mark.parametrize("job", [
     snapshots.run_latest_trip_versions, trips.run_route_supply_daily,
-    trips.run_vanished_trips, details.run_ride_details, details.run_detail_coverage,
-    people.run_reviewer_roles, people.run_rides_upsert, assets.run_asset_fetch_outcomes,
+    trips.run_vanished_trips, details.run_rating_lists, details.run_detail_coverage,
+    people.run_reviewer_roles, people.run_ride_occupancy, assets.run_asset_fetch_outcomes,
     search.run_search_page_outcomes, search.run_poll_coverage,
 ])
 def test_no_python_outside_the_place_list_and_downloads(spark, sf_dir, job):
@@ -52,7 +52,7 @@ def test_no_python_outside_the_place_list_and_downloads(spark, sf_dir, job):
 
 
 def test_snapshot_python_only_on_the_place_list(spark, sf_dir):
-    plan = physical_plan(spark, search.run_search_snapshot(spark, sf_dir))
+    plan = physical_plan(spark, search.search_snapshot(search._places(spark, sf_dir), search._pages(spark, sf_dir)))
     assert nodes(plan, "ArrowEvalPython") == 1
     # Bodies are parsed once, and pages are shuffled once by request, without their bodies.
     assert shuffles(plan, "request_id") == 1

@@ -116,7 +116,7 @@ def test_route_sightings_csv_round_trip(spark, tmp_folder, sf_dir):
 
 def test_quarantine_counts_match_validation(spark, sf_dir, tmp_folder):
     snaps = S._snapshots(spark, sf_dir)
-    S.write_quarantine(snaps, f"{tmp_folder}/quarantine")
+    S.write_quarantine(snaps, f"{tmp_folder}/quarantine", "first")
     back = spark.read.parquet(f"{tmp_folder}/quarantine")
     got = {(r.scrape_date, r.reason): r.n for r in
            back.groupBy("scrape_date", "reason").agg(F.sum("n_rows").alias("n")).collect()}
