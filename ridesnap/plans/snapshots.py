@@ -262,6 +262,28 @@ def late_snapshot_rows(snapshots: DataFrame) -> DataFrame:
                  F.min(F.when(late, F.col("seq"))).alias("first_late_seq")))
 
 
+CLOSED_AFTER_DAYS = 2
+
+
+def closing_rows(days: DataFrame) -> DataFrame:
+    """``days`` (scrape_date, first_seq: a day's first landing number) with ``closed_by``.
+
+    A day is closed by the first row to land of a day at least
+    ``CLOSED_AFTER_DAYS`` later; rows of the day with a higher ``seq`` are late.
+    There is one row per calendar day, so a single window holds them all.
+    """
+    later = Window.orderBy(F.unix_date("scrape_date")).rangeBetween(CLOSED_AFTER_DAYS, Window.unboundedFollowing)
+    return days.withColumn("closed_by", F.min("first_seq").over(later))
+
+
+def with_lateness(snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows with ``late``: whether they landed after their day was closed."""
+    days = closing_rows(snapshots.groupBy("scrape_date").agg(F.min("seq").alias("first_seq")))
+    late = F.coalesce(F.col("seq") > F.col("closed_by"), F.lit(False))
+    return (snapshots.join(F.broadcast(days), "scrape_date")
+            .select(*[snapshots[c] for c in snapshots.columns], late.alias("late")))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

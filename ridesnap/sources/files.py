@@ -63,6 +63,15 @@ def scan_snapshots_for_day(spark: SparkSession, path: str,
                        for f in schema_of("snapshots").fields])
 
 
+def scan_snapshots_for_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """The rows of all ``days`` (scrape_date) in a snapshot store, such as days found by another job.
+
+    The days are one row per calendar day at most and are broadcast; Spark then
+    opens only their partition folders, although it learns the days at run time.
+    """
+    return scan_snapshots_for_day(spark, path).join(F.broadcast(days.select("scrape_date")), "scrape_date", "left_semi")
+
+
 def read_snapshot_csvs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read snapshot CSV files whose headers may name columns in any order.
 

@@ -14,15 +14,15 @@ Late rows stay in a table of their own and are counted when the result is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridesnap.plans.snapshots import CLOSED_AFTER_DAYS, closing_rows
 from ridesnap.session import run_folder
 from ridesnap.sources.tables import folder_names, read_or_empty
 from ridesnap.streaming.jobs import landing_source, read_landing
 from ridesnap.streaming.keyed_table import run_to_completion
 
-CLOSED_AFTER_DAYS = 2
 ROUTED = ("seq bigint, scrape_date date, num_id bigint, trip_id string, day_counter int, start_date_time string, "
           "price double, late boolean")
 VERSION = ["trip_id", "day_counter", "start_date_time", "price"]
@@ -41,9 +41,8 @@ def split_late(batch: DataFrame, batch_id: int, work_dir: str) -> None:
     days = (batch.groupBy("scrape_date").agg(F.min("seq").alias("first_seq")).unionByName(days)
             .groupBy("scrape_date").agg(F.min("first_seq").alias("first_seq")))
     days.coalesce(1).write.mode("append").parquet(f"{work_dir}/days/_batch={batch_id}")
-    later = Window.orderBy(F.unix_date("scrape_date")).rangeBetween(CLOSED_AFTER_DAYS, Window.unboundedFollowing)
-    closing = (spark.read.parquet(f"{work_dir}/days/_batch={batch_id}")
-               .select("scrape_date", F.min("first_seq").over(later).alias("closed_by")).distinct())
+    stored = spark.read.parquet(f"{work_dir}/days/_batch={batch_id}").distinct()
+    closing = closing_rows(stored).select("scrape_date", "closed_by")
     late = F.coalesce(F.col("seq") > F.col("closed_by"), F.lit(False))
     (batch.join(F.broadcast(closing), "scrape_date")
      .select("seq", "scrape_date", "num_id", *VERSION, late.alias("late"), F.lit(batch_id).alias("_batch"))
