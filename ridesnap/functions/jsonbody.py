@@ -9,8 +9,9 @@ and every field check stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 
 def _col(c: Column | str) -> Column:
@@ -41,6 +42,16 @@ def is_json_object(body: Column | str, parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & _col(body).rlike(r"^\s*\{"), F.lit(False))
 
 
+def with_object(df: DataFrame, body: str, name: str = "_v") -> DataFrame:
+    """``df`` with ``name``: the JSON object in column ``body`` as a VARIANT; NULL if it holds anything else.
+
+    A VARIANT column was parsed when it was stored and is taken as it is.
+    """
+    if isinstance(df.schema[body].dataType, VariantType):
+        return df.withColumn(name, F.col(body))
+    return df.withColumn(name, parse_json(body)).withColumn(name, F.when(is_json_object(body, F.col(name)), F.col(name)))
+
+
 def get_path(parsed: Column, path: str, type_ddl: str) -> Column:
     """The value at JSON ``path`` cast to ``type_ddl``; NULL when absent or of another type."""
     return F.try_variant_get(parsed, path, type_ddl)

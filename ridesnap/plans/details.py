@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from ridesnap.functions.ids import num_id_before_dash
-from ridesnap.functions.jsonbody import get_path, has_value, is_json_object, parse_json
+from ridesnap.functions.jsonbody import get_path, has_value, is_json_object, parse_json, with_object
 from ridesnap.functions.times import file_date_of
 from ridesnap.operators.dedup import latest_per_key
 from ridesnap.operators.filters import REQUIRED_PARTS, filter_departing_on, filter_settled
@@ -31,7 +32,8 @@ from ridesnap.plans.snapshots import (
 )
 from ridesnap.session import run_folder
 from ridesnap.sources.files import scan_detail_dump
-from ridesnap.sources.tables import read_table, stored_run, write_run
+from ridesnap.sources.schemas import schema_of
+from ridesnap.sources.tables import read_table, stored_run, table_path, write_run
 
 SETTLED = ("ok", "deleted")
 
@@ -136,9 +138,8 @@ def parse_rating_pages(rating_pages: DataFrame, distinct: bool = True) -> DataFr
     page adds nothing and never erases the other pages.  With ``distinct``
     landed copies are dropped on the compact parsed rows.
     """
-    pages = (rating_pages.withColumn("_v", parse_json("body"))
-             .withColumn("ratings", F.when(is_json_object("body", F.col("_v")),
-                                           get_path(F.col("_v"), "$.ratings", RATING_TYPE)))
+    pages = (with_object(rating_pages, "body")
+             .withColumn("ratings", get_path(F.col("_v"), "$.ratings", RATING_TYPE))
              .withColumn("counted", F.coalesce((F.col("http_status") == 200)
                                                & F.col("ratings").isNotNull(), F.lit(False)))
              .withColumn("total", get_path(F.col("_v"), "$.pager.total", "int"))
@@ -206,11 +207,10 @@ def _read_bodies(settled: DataFrame, kept: Sequence[str], fields: Sequence[str])
     so bodies are never shuffled.
     """
     v = F.col("_v")
-    reason = F.when(F.col("status") == "deleted", "deleted").when(
-        ~is_json_object("ride_body", v), "unreadable")
+    reason = F.when(F.col("status") == "deleted", "deleted").when(v.isNull(), "unreadable")
     for part, label in zip(REQUIRED_PARTS, ("no_id", "no_driver", "no_vehicle", "no_seats")):
         reason = reason.when(~has_value(v, f"$.{part}"), label)
-    return settled.withColumn("_v", parse_json("ride_body")).select(
+    return with_object(settled, "ride_body").select(
         *kept, reason.alias("reason"),
         *[get_path(v, *(RIDE_FIELDS | WHOLE_BODY)[name]).alias(name) for name in fields])
 
@@ -285,6 +285,27 @@ def read_detail_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DUMP_SCHEMA).json(path)
 
 
+def write_parsed(attempts: DataFrame, rating_pages: DataFrame, path: str) -> None:
+    """Store both tables with their bodies parsed, as VARIANT columns.
+
+    The tables keep their columns, so the jobs of this module run on them as
+    they do on landed ones, but read the fields they need by path and never
+    parse JSON text again.  Bodies that are no JSON object become NULL.
+    """
+    (with_object(attempts, "ride_body").withColumn("ride_body", F.col("_v")).drop("_v")
+     .write.partitionBy("scrape_date").parquet(table_path(path, "attempts")))
+    (with_object(rating_pages, "body").withColumn("body", F.col("_v")).drop("_v")
+     .write.parquet(table_path(path, "rating_pages")))
+
+
+def read_parsed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The attempts and rating pages stored by :func:`write_parsed`."""
+    def parsed(table: str, body: str) -> DataFrame:
+        fields = [StructField(f.name, VariantType() if f.name == body else f.dataType) for f in schema_of(table).fields]
+        return spark.read.schema(StructType(fields)).parquet(table_path(path, table))
+    return parsed("attempts", "ride_body"), parsed("rating_pages", "body")
+
+
 def write_day_dumps(attempts: DataFrame, rating_pages: DataFrame, path: str) -> None:
     """Write every attempt, failures included, to its day's dump file.
 
@@ -369,12 +390,9 @@ def detail_coverage(snapshots: DataFrame, attempts: DataFrame) -> DataFrame:
 def driver_rating_summary(attempts: DataFrame, rating_pages: DataFrame) -> DataFrame:
     """Each driver's ratings from their latest ok attempt that has rating pages."""
     per_attempt = attempt_ratings(rating_pages)
-    v = parse_json("ride_body")
-    drivers = (classify_attempts(attempts, ["attempt_seq", "ride_body"], distinct=False)
-               .where(F.col("status") == "ok")
-               .select("attempt_seq", F.when(is_json_object("ride_body", v),
-                                             get_path(v, "$.driver.id", "string"))
-                       .alias("driver_id"))
+    fetched = classify_attempts(attempts, ["attempt_seq", "ride_body"], distinct=False).where(F.col("status") == "ok")
+    drivers = (with_object(fetched, "ride_body")
+               .select("attempt_seq", get_path(F.col("_v"), "$.driver.id", "string").alias("driver_id"))
                .where(F.col("driver_id").isNotNull()))
     joined = drivers.join(per_attempt, "attempt_seq")
     latest = latest_per_key(joined, ["driver_id"], ["attempt_seq"],
@@ -480,6 +498,13 @@ def run_ride_details(spark: SparkSession, data_dir: str) -> DataFrame:
         chosen.unpersist()
 
 
+def run_ride_details_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed attempts and rating pages parsed, and build the ride table from that store."""
+    path = run_folder(spark, "parsed_details")
+    write_parsed(_attempts(spark, data_dir), _pages(spark, data_dir), path)
+    return ride_details(*read_parsed(spark, path))
+
+
 def run_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the settled trips without a ride row in a quarantine table and read it back."""
     return stored_run(rejected_rides(_attempts(spark, data_dir)), run_folder(spark, "rejected_rides"), by=[])

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridesnap.plans import details as D
+from ridesnap.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.test_plans import physical_plan
 
 CASES = [
     (D.run_attempt_outcomes, D.ATTEMPT_OUTCOMES_SQL),
@@ -17,6 +19,7 @@ CASES = [
     (D.run_rating_lists, D.RATING_LISTS_SQL),
     (D.run_rejected_rides, D.REJECTED_RIDES_SQL),
     (D.run_ride_details, D.RIDE_DETAILS_SQL),
+    (D.run_ride_details_from_store, D.RIDE_DETAILS_SQL),
     (D.run_detail_dump, D.DETAIL_DUMP_SQL),
     (D.run_detail_coverage, D.DETAIL_COVERAGE_SQL),
     (D.run_driver_rating_summary, D.DRIVER_RATING_SUMMARY_SQL),
@@ -131,3 +134,15 @@ def test_rides_from_day_dumps_equal_the_rides_of_each_day(spark, small_dir):
         expected += rides.withColumnRenamed("scrape_date", "file_date").select(*got.columns).collect()
     assert expected
     assert sorted(map(str, got.where(F.col("file_date").isin(days[:4])).collect())) == sorted(map(str, expected))
+
+
+def test_parsed_store_serves_all_jobs_without_json_text(spark, small_dir, tmp_folder):
+    landed = [read_table(spark, small_dir, t) for t in ("attempts", "rating_pages")]
+    D.write_parsed(*landed, tmp_folder)
+    stored = D.read_parsed(spark, tmp_folder)
+    for job in (D.ride_details, D.driver_rating_summary):
+        found, expected = job(*stored), job(*landed)
+        assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+        read = [line for line in physical_plan(spark, found).splitlines() if line.startswith("ReadSchema")]
+        assert read and not any("body:string" in line for line in read)
+    assert D.rejected_rides(stored[0]).exceptAll(D.rejected_rides(landed[0])).count() == 0
