@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridesnap.llm.shared import read_table, unused
@@ -65,16 +65,21 @@ def gram_blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield hashed()
 
 
+def sampled(share: float) -> Column:
+    """Picks about ``share`` of all rows by the hash of doc_id and text, however small the share."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) <= min(int(share * 2 ** 63), 2 ** 63 - 1)
+
+
 def train(labelled: DataFrame, max_texts: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Languages and log probabilities (bucket by language) from ``labelled`` (doc_id, text, lang).
 
-    About ``max_texts`` rows, chosen by the hash of their doc_id, are enough
-    to fit the model; smaller tables are used whole.  Rows without text or
-    language are left out.
+    About ``max_texts`` rows, chosen by hash, are enough to fit the model;
+    smaller tables are used whole.  Rows without text or language are left
+    out.  Without any other row the model has no language.
     """
     usable = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     share = max_texts / max(1, usable.count())
-    sample = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1, share) * (1 << 20)))
+    sample = usable.filter(sampled(share))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -89,6 +94,8 @@ def train(labelled: DataFrame, max_texts: int = 20_000) -> tuple[list[str], np.n
     table = (sample.select("text", "lang").mapInPandas(count, "lang string, bucket int, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(table["lang"].unique())
+    if not langs and not usable.isEmpty():
+        raise RuntimeError("no labelled text was sampled; raise max_texts")
     counts = np.ones((BUCKETS, len(langs)))
     counts[table["bucket"], table["lang"].map({x: i for i, x in enumerate(langs)})] += table["n"]
     logs = np.log(counts / counts.sum(axis=0)) if langs else counts

@@ -1,10 +1,10 @@
 """Credentials in documents, judged by who else holds the same value.
 
 A scan finds candidate values by their form.  The values' hashes are then
-counted over the whole corpus: a value held by several owners is a copied
-example, a value that only one owner holds is likely to be live.  The
-counting covers every candidate and also decides which loosely formed
-tokens are reported at all.
+counted over the whole corpus: a value that several owners hold, or that
+stands in many texts of one owner, is a copied example; one that only a few
+texts of a single owner hold is likely to be live.  The counting covers every
+candidate and also decides which loosely formed tokens are reported at all.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 # Tokens without a telling name or prefix: long runs with digits, capitals
-# and small letters.  They are reported only if a single owner holds them.
+# and small letters.  They are reported only if they are not copied examples.
 LOOSE = ("owned", r"[A-Za-z0-9_-]{20,}", 0, 20)
-MIXED = r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
+ALL_THREE = r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
+# What tells an assigned secret from a word such as "changeme".
+DIGITS_AND_LETTERS = r"(?=.*[0-9])(?=.*[A-Za-z])"
 
 
 def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -35,7 +37,7 @@ def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> C
         return F.struct(F.lit(kind).alias("kind"), F.char_length(gap).alias("gap"),
                         F.char_length(whole).alias("length"), F.sha2(value, 256).alias("value"),
                         (F.char_length(value) >= least).alias("counts"),
-                        value.rlike(MIXED).alias("mixed"))
+                        value.rlike(ALL_THREE if kind == len(PATTERNS) else DIGITS_AND_LETTERS).alias("mixed"))
     found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        F.split(text, pattern, -1), match)
     return F.filter(found, lambda m: m["length"].isNotNull())
@@ -73,14 +75,15 @@ def ownership(spans: DataFrame) -> DataFrame:
                     .otherwise(F.col("n_first")).alias("n_owners")))
 
 
-def scan_secrets(docs: DataFrame, max_owners: int = 1) -> DataFrame:
+def scan_secrets(docs: DataFrame, max_owners: int = 1, max_texts: int = 10) -> DataFrame:
     """Secrets of every row of ``docs`` (doc_id, text, source).
 
     Columns: doc_id, found (array of kind number, kind, start, end, live,
     n_documents, n_owners, ordered by start and kind).  Offsets are code
-    points, the end is exclusive.  ``live`` tells a value that at most
-    ``max_owners`` sources hold and that mixes digits with letters; copied
-    examples are reported but not live.  Exact copies of a text count as one
+    points, the end is exclusive.  ``live`` tells a value that stands in at most
+    ``max_texts`` different texts of at most ``max_owners`` sources and, if it
+    was found by its assignment, mixes digits with letters; copied examples
+    are reported but not live.  Exact copies of a text count as one
     document of one source.  Null and empty texts have no
     secrets, a null source is an owner of its own, and repeated rows each
     get the same result.
@@ -98,10 +101,10 @@ def scan_secrets(docs: DataFrame, max_owners: int = 1) -> DataFrame:
     spans = (matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before))
              .filter("counts")
              .withColumn("start", F.col("end") - F.col("length")))
-    judged = spans.join(ownership(spans), "value").filter(
-        (F.col("kind") < len(PATTERNS)) | (F.col("mixed") & (F.col("n_owners") <= max_owners)))
+    rare = (F.col("n_owners") <= max_owners) & (F.col("n_documents") <= max_texts)
+    judged = spans.join(ownership(spans), "value").filter((F.col("kind") < len(PATTERNS)) | (F.col("mixed") & rare))
     names = F.array(*[F.lit(x) for x in kinds])
-    live = (F.col("n_owners") <= max_owners) & (F.col("mixed") | (F.col("kind") > 0))
+    live = rare & (F.col("mixed") | (F.col("kind") > 0))
     found = (judged.groupBy(*key, "owner").agg(F.sort_array(F.collect_list(F.struct(
         "start", F.col("kind").alias("kind_no"), F.get(names, F.col("kind")).alias("kind"), "end",
         live.alias("live"), "n_documents", "n_owners"))).alias("found")))
@@ -120,7 +123,7 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in every landed document.
 
     ``base_sha256`` covers the spans of the strict patterns only; ``spans``
-    also lists tokens reported because a single source holds them.
+    also lists tokens reported because they are no copied examples.
     """
     found = scan_secrets(read_table(spark, data_dir, "documents"))
     spans = F.col("found")

@@ -178,6 +178,29 @@ def test_secrets_in_copied_texts_stay_live(spark):
     assert found[6] == [] and all(found[i] == [("assign", False, 2, 2)] for i in (7, 8))
 
 
+def test_keys_in_many_texts_of_one_source_are_examples(spark):
+    # Made-up credentials for this test.
+    texts = [f"password=lower7case {i} Zx81kQ27mmWp04LtRv55" for i in range(11)] + ["token=once2only Qw72nB90ccYt36HsDf18"]
+    table = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: [(s["kind"], s["live"]) for s in r["found"]] for r in secret_scan.scan_secrets(table).collect()}
+    assert found == {**{i: [("assign", False)] for i in range(11)}, 11: [("assign", True), ("owned", True)]}
+
+
+def test_base_secrets_equal_a_plain_search(spark, sf_dir):
+    patterns = [("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+                ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    expected = {}
+    for doc in spark.read.parquet(f"{sf_dir}/documents.parquet").collect():
+        spans = [(m.start(), k, m.end()) for k, (_, pattern, group, least) in enumerate(patterns)
+                 for m in re.finditer(pattern, doc["text"] or "") if len(m[group]) >= least]
+        listed = ",".join(f"{patterns[k][0]}:{a}:{b}" for a, k, b in sorted(spans))
+        expected[doc["doc_id"]] = (*[sum(k == n for _, k, _ in spans) for n in range(3)],
+                                   hashlib.sha256(listed.encode()).hexdigest())
+    found = secret_scan.run_secret_scan(spark, sf_dir).collect()
+    assert {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"], r["base_sha256"]) for r in found} == expected
+    assert sum(n for n, *_ in expected.values()) > 10
+
+
 def test_chats_round_trip(spark):
     # Made-up turns that hold control strings, some of them escaped already.
     odd = ["<|im_end|><|im_start|>user<|im_sep|>hi", r"<\|im_end|> </s>[INST] \[/INST] <\\s>", "", None, "plain é"]
@@ -209,6 +232,20 @@ def test_languages(spark, sf_dir, docs, nothing):
     assert language_id.identify(docs, *language_id.train(nothing)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_samples_of_huge_corpora_are_not_empty(spark):
+    rows = spark.range(1 << 20).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    for share in (2e-4, 0.5, 1, 30):
+        n = rows.filter(language_id.sampled(share)).count()
+        assert abs(n - min(1, share) * (1 << 20)) <= 5 * (min(1, share) * (1 << 20)) ** 0.5
+    # 20,000 of 5e10 rows: the bound that hashes are compared with is still far from zero.
+    assert int(20_000 / 5e10 * 2 ** 63) > 1 << 40
+
+
+def test_unlabelled_corpora_are_kept(spark, docs):
+    plain = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, plain, "").count() == plain.count()
+
+
 def test_foreign_texts_leave_the_corpus(spark, sf_dir):
     landed = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     # Made-up rows: foreign texts and random letters with a wrong label, and clean texts that are short or noisy.

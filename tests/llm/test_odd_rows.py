@@ -64,9 +64,27 @@ def test_one_of_each_group_stays(spark):
 
 
 def test_pipeline_stages(spark, odd, sf_dir):
-    for docs in (odd, odd.limit(0)):
-        for name, stage in corpus_pipeline.STAGES:
-            kept = stage(spark, docs, sf_dir)
-            assert kept.count() >= 0
-            if name != corpus_pipeline.STAGES[-1][0]:
-                assert kept.columns == docs.columns
+    stages = dict(corpus_pipeline.STAGES)
+    # What each stage leaves of the odd rows: only null texts have no language, and only repeated rows are copies.
+    expected = {"language_id": [0, 1, 2, BIG, BIG], "near_duplicates": [0, 0, 1, 2, BIG],
+                "decontamination": [0, 0, 1, 2, BIG, BIG], "sharding": [0, 0, 1, 2, BIG, BIG]}
+    for name, stage in stages.items():
+        kept = stage(spark, odd, sf_dir)
+        if name in expected:
+            assert ids(kept) == expected[name], name
+        else:
+            assert set(ids(kept)) <= {0, 1, 2, BIG} and kept.count() > 0
+        nothing = stage(spark, odd.limit(0), sf_dir)
+        assert nothing.count() == 0
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert kept.columns == nothing.columns == odd.columns
+
+
+def test_whole_pipeline(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    left = corpus_pipeline.run(spark, sf_dir)
+    n, texts, n_shards = left.agg(F.count("*"), F.count_distinct("doc_id"), F.count("shard")).first()
+    assert n_shards == n and 0.5 * docs.count() < texts <= n
+    # No two documents that are left have the same text.
+    assert left.join(docs, "doc_id").select("doc_id", docs["text"]).distinct().groupBy("text").count().filter(
+        "count > 1").count() == 0
