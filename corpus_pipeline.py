@@ -23,9 +23,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts without a letter go, and so do those that fit no language better
     than all others together, and those that are unlike the training texts of
-    the language they fit best: foreign texts and random letters.
+    the language they fit best: foreign texts and random letters.  Where no
+    document has a language label there is nothing to learn from, and all stay.
     """
-    found = identify(docs, *train(docs))
+    langs, model = train(docs)
+    if not langs:
+        return docs
+    found = identify(docs, langs, model)
     return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)
                         & (F.col("fit") >= F.col("least_fit"))).select(docs.columns)
 
