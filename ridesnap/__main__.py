@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 
 MODULES = ["ridesnap.plans.snapshots", "ridesnap.plans.trips", "ridesnap.plans.search",
            "ridesnap.plans.demand", "ridesnap.plans.details", "ridesnap.plans.ride_fields", "ridesnap.plans.people",
-           "ridesnap.plans.assets", "ridesnap.plans.trip_store", "ridesnap.plans.origin_results", "ridesnap.plans.daily_run",
+           "ridesnap.plans.assets", "ridesnap.plans.trip_store", "ridesnap.plans.origin_results", "ridesnap.plans.daily_run", "ridesnap.plans.users",
+           "ridesnap.plans.price_factors",
            "ridesnap.streaming.jobs", "ridesnap.streaming.closed_days"]
 
 

@@ -39,10 +39,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
+def file_system(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system of a location, and the location as its path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
     """Hadoop paths that match a glob pattern."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store, path = file_system(spark, pattern)
     return [found.getPath() for found in store.globStatus(path) or []]
 
 

@@ -7,10 +7,11 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is np.ma.masked:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -20,6 +21,8 @@ def _norm(v):
         return None if np.isnan(v) else round(float(v), 6)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
@@ -30,8 +33,6 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if v is pd.NaT:
-        return None
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     try:
