@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridesnap.llm.shared import read_table
 
+LONGEST_KEPT = 64
 # How a byte-level encoding splits text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -36,14 +37,20 @@ def byte_letters() -> dict[int, str]:
 class WordCounts(dict):
     """Token count of each word, worked out when first asked for.
 
-    At most ``keep`` words are remembered.
+    At most ``keep`` words of up to ``LONGEST_KEPT`` characters are remembered,
+    so memory is bounded whatever the texts hold.
     """
 
     def __init__(self, vocabulary_json: str, keep: int = 1_000_000):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary_json)
-        added = json.loads(vocabulary_json)["added_tokens"]
+        layout = json.loads(vocabulary_json)
+        splits = layout.get("pre_tokenizer") or {}
+        if (splits.get("type"), splits.get("add_prefix_space"), splits.get("use_regex", True),
+                layout.get("normalizer")) != ("ByteLevel", False, True, None):
+            raise ValueError("only byte-level encodings that split texts the usual way can be counted")
+        added = layout["added_tokens"]
         self.model = tokenizer.model
         self.tokens = set(tokenizer.get_vocab(with_added_tokens=False))
         self.longest = max(map(len, self.tokens))
@@ -80,11 +87,23 @@ class WordCounts(dict):
         return counts
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.keep:
-            self.clear()
-        count = self[word] = self.prefixes(word)[-1]
+        count = self.prefixes(word)[-1]
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self.keep:
+                self.clear()
+            self[word] = count
         return count
 
+    def fitting(self, word: str, tokens: int) -> int:
+        """Length of the longest prefix of a word that has at most ``tokens`` tokens."""
+        # A prefix must split off like the whole word: white space and endings such as 're do not.
+        if tokens < 1 or word.isspace() or self.words.fullmatch(word)[0].startswith("'"):
+            return 0
+        counts = self.prefixes(word)
+        ends = np.cumsum([0, *(len(c.encode("utf-8", "replace")) for c in word)])
+        fits = [i for i, end in enumerate(ends) if counts[end] <= tokens and word[:i].strip()]
+        return max(fits, default=0)
+
     def split(self, text: str) -> list[tuple[bool, str]]:
         """Parts of a text in order: special strings (True) and what lies between."""
         parts, at = [], 0
@@ -123,8 +142,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
     ``vocabulary`` is the path of a byte-level encoding in the JSON form of
     the tokenizers library; the file is read once and sent to the tasks.
     Columns: doc_id, n_bytes, n_tokens, over_limit (more than ``limit``
-    tokens), fit_chars (length of the longest prefix that ends with a word
-    and has at most ``limit`` tokens).  Null and empty texts have no tokens;
+    tokens), fit_chars (length of the longest prefix that has at most
+    ``limit`` tokens; it does not end inside white space or an ending such as
+    're).  Null and empty texts have no tokens;
     repeated rows each get the same result.
     """
     with open(vocabulary, encoding="utf-8") as file:
@@ -137,7 +157,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
             rows = []
             for text in texts:
                 ends, sums = words.table(text)
-                rows.append((sums[-1], ends[np.searchsorted(sums, limit, "right") - 1]))
+                last = np.searchsorted(sums, limit, "right") - 1
+                fit = ends[last]
+                if fit < len(text):
+                    fit += words.fitting(text[fit:ends[last + 1]], limit - sums[last])
+                rows.append((sums[-1], fit))
             yield pd.DataFrame(rows, columns=["n_tokens", "fit_chars"], dtype="int64")
 
     text = F.coalesce("text", F.lit(""))

@@ -277,7 +277,11 @@ def test_token_counts(docs, rows):
     found = {r["doc_id"]: r for r in token_counts.count_tokens(docs, path, limit=50).collect()}
     for doc_id, text, *_ in rows:
         assert found[doc_id]["n_tokens"] == length(text)
-        assert length((text or "")[:found[doc_id]["fit_chars"]]) <= 50
+        fit = found[doc_id]["fit_chars"]
+        assert length((text or "")[:fit]) <= 50
+        # No longer prefix fits, unless it ends in white space.
+        for more in range(fit + 1, min(fit + 9, len(text or "") + 1)):
+            assert text[:more][-1].isspace() or length(text[:more]) > 50
     with open(path, encoding="utf-8") as file:
         counts = token_counts.WordCounts(file.read())
     text = "They're  here<|endoftext|>\n\n  1234 déjà vu!  "
