@@ -20,7 +20,9 @@ from ridesnap.plans.snapshots import (
     daily_worklist, read_route_sightings, route_first_sightings, with_lateness,
 )
 from ridesnap.session import run_folder
-from ridesnap.sources.files import scan_detail_dump, scan_snapshots_for_days, write_snapshots_csv
+from ridesnap.sources.files import (
+    scan_detail_dump, scan_snapshots_for_day, scan_snapshots_for_days, write_snapshots_csv,
+)
 from ridesnap.sources.tables import folder_numbers, read_or_empty, read_table, stored_once
 
 
@@ -73,6 +75,8 @@ def daily_run(snapshots: DataFrame, attempts: DataFrame, rating_pages: DataFrame
 # ----------------------------------------------------------------- backfill
 
 WORKLIST = ("scrape_date date, num_id bigint, trip_id string, day_counter int, iter_found int, price double")
+CHANGES = "scrape_date date, num_id bigint, change string, " + ", ".join(
+    f"{stem}_trip_id string, {stem}_day_counter int, {stem}_iter_found int, {stem}_price double" for stem in ("old", "new"))
 COMPARED = ["trip_id", "day_counter", "iter_found", "price"]
 
 
@@ -105,7 +109,7 @@ def worklist_backfill(spark: SparkSession, snapshot_store: str, worklist_store:
     The changes are stored before the worklist is, so they survive a stop
     between the two; calling again then finds the same changes.
     """
-    landed = spark.read.parquet(snapshot_store).select("scrape_date", "seq")
+    landed = scan_snapshots_for_day(spark, snapshot_store).select("scrape_date", "seq")
     days = with_lateness(landed).where("late").select("scrape_date").distinct()
     new = daily_worklist(scan_snapshots_for_days(spark, snapshot_store, days))
     old = current_worklist(spark, worklist_store).join(F.broadcast(days), "scrape_date", "left_semi")
@@ -122,7 +126,7 @@ def worklist_backfill(spark: SparkSession, snapshot_store: str, worklist_store:
         F.col("old").isNull() | F.col("new").isNull() | ~same)
     changed.select(*key, change.alias("change"), *[f"{stem}_{c}" for stem in ("old", "new") for c in COMPARED]
                    ).write.parquet(changes_dir)
-    changes = spark.read.parquet(changes_dir)
+    changes = spark.read.schema(CHANGES).parquet(changes_dir)
     affected = changes.select("scrape_date").distinct()
     if not affected.isEmpty():
         replace_days(new.join(F.broadcast(affected), "scrape_date", "left_semi"), affected, worklist_store)

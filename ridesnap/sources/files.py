@@ -16,6 +16,7 @@ from ridesnap.functions.jsonbody import parse_json
 from ridesnap.functions.times import file_date_of
 from ridesnap.operators.reshape import union_by_name
 from ridesnap.sources.schemas import schema_of
+from ridesnap.sources.tables import folder_names
 
 # How text survives CSV files: quotes are doubled, outer spaces are kept, and an
 # empty field (NULL) differs from a quoted empty text.
@@ -53,8 +54,11 @@ def scan_snapshots_for_day(spark: SparkSession, path: str,
     Parquet binds columns by name and ``mergeSchema`` unions the file
     schemas, so files that order their columns differently line up and a
     column missing from a file is NULL for its rows.  A ``day`` filter
-    prunes the scan to that day's partition folder.
+    prunes the scan to that day's partition folder.  A store without days has
+    no rows.
     """
+    if not any(name.startswith("scrape_date=") for name in folder_names(spark, path)):
+        return spark.createDataFrame([], schema_of("snapshots"))
     df = spark.read.option("mergeSchema", True).parquet(path)
     if day is not None:
         df = df.where(F.col("scrape_date") == F.lit(day).cast("date"))
