@@ -299,10 +299,16 @@ def write_parsed(attempts: DataFrame, rating_pages: DataFrame, path: str) -> Non
 
 
 def read_parsed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The attempts and rating pages stored by :func:`write_parsed`."""
+    """The attempts and rating pages stored by :func:`write_parsed`.
+
+    Spark counts a parsed body as nearly all of a row, and so estimates the
+    fields read from it at a small part of their real size.  By that estimate
+    tables too large for the driver would be broadcast, so joins of these
+    tables are asked to merge.
+    """
     def parsed(table: str, body: str) -> DataFrame:
         fields = [StructField(f.name, VariantType() if f.name == body else f.dataType) for f in schema_of(table).fields]
-        return spark.read.schema(StructType(fields)).parquet(table_path(path, table))
+        return spark.read.schema(StructType(fields)).parquet(table_path(path, table)).hint("merge")
     return parsed("attempts", "ride_body"), parsed("rating_pages", "body")
 
 

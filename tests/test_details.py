@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +148,17 @@ def test_parsed_store_serves_all_jobs_without_json_text(spark, small_dir, tmp_fo
         read = [line for line in physical_plan(spark, found).splitlines() if line.startswith("ReadSchema")]
         assert read and not any("body:string" in line for line in read)
     assert D.rejected_rides(stored[0]).exceptAll(D.rejected_rides(landed[0])).count() == 0
+
+
+def test_fields_of_parsed_bodies_are_never_broadcast(spark, tmp_folder):
+    # One fetched ride and its rating page, made up for the test.
+    ride = '{"multimodal_id":{"id":"x"},"driver":{"id":"d"},"vehicle":{"make":"M"},"seats":{"total":3}}'
+    attempts = spark.createDataFrame([(1, dt.date(2024, 2, 19), "7-a-b", 1, True, 200, 200, None, ride, 9)], ATT)
+    pages = spark.createDataFrame([(1, "7-a-b", 1, 200, '{"ratings":[{"sender_uuid":"u","global_rating":5}]}')],
+                                  "attempt_seq bigint, trip_id string, page_no int, http_status int, body string")
+    D.write_parsed(attempts, pages, tmp_folder)
+    for job in (D.ride_details, D.driver_rating_summary):
+        found = job(*D.read_parsed(spark, tmp_folder))
+        plan = physical_plan(spark, found)
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert [(r.driver_id, r.n_ratings) for r in found.collect()] == [("d", 1)]
