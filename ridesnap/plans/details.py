@@ -446,7 +446,9 @@ def trip_study_table(snapshots: DataFrame, attempts: DataFrame, rating_pages: Da
                           payload=["attempt_seq", "status", "reason", *fields, "n_passengers"])
     ratings = attempt_ratings(rating_pages).select("attempt_seq", "n_ratings", "avg_rating")
     usable = (F.col("status") == "ok") & F.col("reason").isNull()
-    return (listed.join(last, ["scrape_date", "num_id"], "left").join(ratings, "attempt_seq", "left")
+    # Ratings are joined to the attempts before the listed trips are: trips never tried
+    # have no attempt_seq, so a join on it would bring them all into one task.
+    return (listed.join(last.join(ratings, "attempt_seq", "left"), ["scrape_date", "num_id"], "left")
             .withColumn("n_ratings", F.coalesce("n_ratings", F.lit(0)))
             .select(*listed.columns, F.coalesce("status", F.lit("untried")).alias("detail"),
                     *[F.when(usable, F.col(c)).alias(c) for c in

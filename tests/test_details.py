@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridesnap.plans import details as D
+from ridesnap.sources.schemas import schema_of
 from ridesnap.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.test_plans import physical_plan
@@ -162,3 +163,24 @@ def test_fields_of_parsed_bodies_are_never_broadcast(spark, tmp_folder):
         plan = physical_plan(spark, found)
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
         assert [(r.driver_id, r.n_ratings) for r in found.collect()] == [("d", 1)]
+
+
+def test_untried_trips_of_the_study_table_stay_spread_over_tasks(spark):
+    day, now = dt.date(2024, 2, 19), dt.datetime(2024, 2, 19, 6)
+    listed = [(n, day, 0, 31, "Toulouse", "1,1", 75, now, None, f"{n}-a-b", n, "2024-02-19T09:00:00", None, 5.0)
+              for n in range(1, 201)]
+    tables = (spark.createDataFrame(listed, schema_of("snapshots")),
+              spark.createDataFrame([(1, day, "1-a-b", 1, True, 200, 404, None, None, None)], ATT),
+              spark.createDataFrame([(1, "1-a-b", 1, 500, None)], schema_of("rating_pages")))
+    # Joins and partitions as for tables that are too large to broadcast or to merge into one task.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        study = D.trip_study_table(*tables).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tasks = [r.task for r in study if r.detail == "untried"]
+    assert len(tasks) == 199 and max(map(tasks.count, set(tasks))) < 100
